@@ -1,0 +1,19 @@
+"""Joins against dimension tables whose size is checked before broadcasting.
+
+A dimension is broadcast only when a cheap bounded count proves it holds at
+most ``max_rows`` rows; otherwise the join is left to a shuffle (sort-merge)
+plan, which works at any size. The count reads at most ``max_rows + 1`` rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
+
+
+def bounded_broadcast(dim: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(dim)`` if it has at most ``max_rows`` rows, else ``dim``."""
+    n = dim.limit(max_rows + 1).count()
+    return F.broadcast(dim) if n <= max_rows else dim
