@@ -97,7 +97,7 @@ def filter_by_date_range(expense: DataFrame, start: str | None = None,
     """Distinct expenses purchased between two ``dd.MM.yyyy`` days, the end
     day counted whole; deleted rows included."""
     lo = parse_day(start)
-    hi = None if end is None else F.timestampadd("DAY", F.lit(1), parse_day(end))
+    hi = None if end is None else F.timestamp_add("DAY", F.lit(1), parse_day(end))
     rows = expense.select("ex_id", "u_id", "dateofpurchase").where(purchase_window(lo, hi))
     return unique_expenses(rows, already_unique)
 
@@ -132,7 +132,7 @@ def filter_expenses(expense: DataFrame, category: DataFrame, u_id: int | None =
     if compat_end:
         rows = rows.where(purchase_window(lo, None, end_day))
     else:
-        hi = None if end_day is None else F.timestampadd("DAY", F.lit(1), end_day)
+        hi = None if end_day is None else F.timestamp_add("DAY", F.lit(1), end_day)
         rows = rows.where(purchase_window(lo, hi))
     rows = in_category(rows, category, category_id)
     return attach_category(unique_expenses(rows, already_unique), category).select(*VIEW_COLUMNS)

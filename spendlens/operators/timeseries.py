@@ -116,7 +116,7 @@ def _compat_selected(expense: DataFrame, category: DataFrame, start, end, catego
 
     rows = live_only(expense.select("ex_id", "u_id", "cat_id", "dateofpurchase", "price", "deleted"))
     dop = F.col("dateofpurchase")
-    last_second = F.timestampadd("SECOND", F.lit(-1), as_ts(next_month_start(dop)))
+    last_second = F.timestamp_add("SECOND", F.lit(-1), as_ts(next_month_start(dop)))
     rows = rows.where((dop >= ts_lit(start))
                       & (dop < as_ts(next_month_start(ts_lit(end))))
                       & (dop <= last_second))

@@ -247,7 +247,7 @@ def known_user_submissions(spark: SparkSession, base_dir: str) -> DataFrame:
     return users.known_user_submissions(t.expense_submissions, t.users)
 
 
-def dashboard_summary_report(spark: SparkSession, base_dir: str, as_of=D.AS_OF) -> DataFrame:
+def dashboard_summary(spark: SparkSession, base_dir: str, as_of=D.AS_OF) -> DataFrame:
     t = Ledger(spark, base_dir)
     return users.dashboard_summary(t.users, t.budget, t.expense, t.colors, as_of)
 

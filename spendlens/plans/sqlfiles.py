@@ -15,6 +15,12 @@ from spendlens.plans import defaults
 
 SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 
+def _iso_day(text: str) -> str:
+    """``dd.MM.yyyy`` to ``yyyy-MM-dd``."""
+    day, month, year = text.split(".")
+    return f"{year}-{month}-{day}"
+
+
 DEFAULT_PARAMS = {
     "start": defaults.START,
     "end": defaults.END,
@@ -22,6 +28,8 @@ DEFAULT_PARAMS = {
     "history_start_date": defaults.HISTORY_START_DATE,
     "history_end_date": defaults.HISTORY_END_DATE,
     "history_category_id": str(defaults.HISTORY_CATEGORY_ID),
+    "range_start_date": _iso_day(defaults.RANGE_START_TEXT),
+    "range_end_date": _iso_day(defaults.RANGE_END_TEXT),
 }
 
 
