@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendlens.operators import (aggregates, budgets, categories, expenses, timeseries,
-                                 users)
+from spendlens.operators import (aggregates, analytics, budgets, categories, expenses,
+                                 timeseries, users)
 from spendlens.plans import defaults as D
 from spendlens.sources.tables import Ledger, read_table
 
@@ -255,3 +255,40 @@ def dashboard_summary(spark: SparkSession, base_dir: str, as_of=D.AS_OF) -> Data
 def typed_expense_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole expense table with its declared schema, repeats included."""
     return read_table(spark, base_dir, "expense")
+
+
+# --- analytics ------------------------------------------------------------
+
+def approx_active_spenders_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.approx_active_spenders_by_month(read_table(spark, base_dir, "expense"))
+
+
+def approx_price_quantiles_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.approx_price_quantiles_by_category(read_table(spark, base_dir, "expense"))
+
+
+def top_expense_names(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    return analytics.top_expense_names(read_table(spark, base_dir, "expense"), k)
+
+
+def suggest_expense_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Suggested categories for the accepted submissions of the batch."""
+    from spendlens.operators.ingest import validate_expense_submissions
+
+    t = Ledger(spark, base_dir)
+    accepted = validate_expense_submissions(t.expense_submissions, t.users).where("accepted")
+    return analytics.suggest_expense_category(t.expense, t.category, accepted)
+
+
+def category_suggestion_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out accuracy of the category suggestions and of the exact-name baseline."""
+    t = Ledger(spark, base_dir)
+    return analytics.holdout_accuracy(t.expense, t.category)
+
+
+def forecast_next_month_spend(spark: SparkSession, base_dir: str, as_of=D.AS_OF) -> DataFrame:
+    return analytics.forecast_next_month_spend(read_table(spark, base_dir, "expense"), as_of)
+
+
+def unusual_expense_flags(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.unusual_expense_flags(read_table(spark, base_dir, "expense"))
