@@ -102,12 +102,27 @@ def expense_view(spark: SparkSession, base_dir: str) -> DataFrame:
 def expense_history(spark: SparkSession, base_dir: str, u_id=None, category_id=None,
                     start_date=D.HISTORY_START_DATE, end_date=D.HISTORY_END_DATE,
                     include_deleted: bool = False, compat_end: bool = False) -> DataFrame:
-    """The history listing ordered by user, purchase time and id (a global sort)."""
+    """The history listing ordered by user, purchase time and id.
+
+    The ordering is a global sort: Spark range-partitions on the sort key
+    (sampled boundaries), so a user owning many rows is split across tasks
+    by purchase time instead of landing in one.
+    """
+    rows = history_rows(spark, base_dir, u_id=u_id, category_id=category_id,
+                        start_date=start_date, end_date=end_date,
+                        include_deleted=include_deleted, compat_end=compat_end)
+    return history_columns(rows)
+
+
+def history_rows(spark: SparkSession, base_dir: str, u_id=None, category_id=None,
+                 start_date=D.HISTORY_START_DATE, end_date=D.HISTORY_END_DATE,
+                 include_deleted: bool = False, compat_end: bool = False) -> DataFrame:
+    """Full expense-view rows of the history selection, in listing order."""
     t = Ledger(spark, base_dir)
     rows = expenses.filter_expenses(t.expense, t.category, u_id=u_id, category_id=category_id,
                                     start_date=start_date, end_date=end_date,
                                     include_deleted=include_deleted, compat_end=compat_end)
-    return history_columns(rows).orderBy("u_id", "dateofpurchase", "ex_id")
+    return rows.orderBy("u_id", "dateofpurchase", "ex_id")
 
 
 def history_columns(rows: DataFrame) -> DataFrame:
