@@ -1,4 +1,5 @@
-"""Reference SQL for the reports, kept beside the jobs as ``sql/<report>.sql``.
+"""Reference SQL for the reports, kept beside the jobs as ``sql/<report>.sql``
+(``spendlens/plans/sql`` for batch jobs, ``spendlens/streaming/sql`` for streams).
 
 Each file states a report's result in plain SQL over the ledger tables
 registered as views under their own names. The test-suite runs them in an
@@ -13,7 +14,8 @@ from string import Template
 
 from spendlens.plans import defaults
 
-SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
+_PACKAGE = os.path.dirname(os.path.dirname(__file__))
+SQL_DIRS = [os.path.join(_PACKAGE, "plans", "sql"), os.path.join(_PACKAGE, "streaming", "sql")]
 
 def _iso_day(text: str) -> str:
     """``dd.MM.yyyy`` to ``yyyy-MM-dd``."""
@@ -33,12 +35,16 @@ DEFAULT_PARAMS = {
 }
 
 
+def _files() -> dict[str, str]:
+    return {f[:-4]: os.path.join(d, f) for d in SQL_DIRS for f in os.listdir(d) if f.endswith(".sql")}
+
+
 def available() -> list[str]:
-    return sorted(f[:-4] for f in os.listdir(SQL_DIR) if f.endswith(".sql"))
+    return sorted(_files())
 
 
 def render(name: str, **params) -> str:
-    with open(os.path.join(SQL_DIR, f"{name}.sql"), encoding="utf-8") as fh:
+    with open(_files()[name], encoding="utf-8") as fh:
         text = fh.read()
     values = dict(DEFAULT_PARAMS)
     values.update({k: str(v) for k, v in params.items()})
