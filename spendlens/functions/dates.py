@@ -47,13 +47,13 @@ def next_month_start(ts: Column) -> Column:
 
 
 def month_text(d: Column) -> Column:
-    """Two-digit month number, '01' to '12'."""
-    return F.date_format(d, "MM")
+    """Two-digit month number, '01' to '12' (integer arithmetic, no formatter)."""
+    return F.lpad(F.month(d).cast("string"), 2, "0")
 
 
 def year_text(d: Column) -> Column:
-    """Four-digit calendar year."""
-    return F.date_format(d, "yyyy")
+    """Four-digit calendar year (integer arithmetic, no formatter)."""
+    return F.lpad(F.year(d).cast("string"), 4, "0")
 
 
 def month_sequence(lo_month: Column, hi_month: Column) -> Column:

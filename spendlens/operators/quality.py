@@ -71,13 +71,21 @@ def duplicate_keys(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def orphan_keys(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows whose foreign key names a missing parent; NULL keys pass."""
+    """Rows whose foreign key names a missing parent; NULL keys pass.
+
+    The distinct key values of the child table are found first (a partial
+    aggregation, so a key held by a third of the rows costs no more than any
+    other), only those values are checked against the parent, and the child
+    rows are then picked by the few missing values.
+    """
     parts = []
     for check, table, col, row_key, parent, parent_col in FOREIGN_KEYS:
         rows = tables[table].where(F.col(col).isNotNull()).select(
             F.col(row_key).cast("string").alias("row_key"), F.col(col).cast("bigint").alias("missing_value"))
         keys = tables[parent].select(F.col(parent_col).cast("bigint").alias("pk")).where(F.col("pk").isNotNull())
-        parts.append(rows.join(keys, rows.missing_value == keys.pk, "left_anti")
+        values = rows.select("missing_value").distinct()
+        missing = values.join(keys, values.missing_value == keys.pk, "left_anti")
+        parts.append(rows.join(missing, "missing_value", "left_semi")
                      .select(F.lit(check).alias("check"), "row_key", "missing_value").distinct())
     return _union(parts)
 
