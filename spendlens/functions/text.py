@@ -27,5 +27,5 @@ def has_visible_char(c: Column) -> Column:
 
 
 def normalize_name(c: Column) -> Column:
-    """Trimmed (all white space at both ends) and lower-cased."""
-    return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
+    """Trimmed (Unicode white space at both ends) and lower-cased."""
+    return F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))

@@ -37,13 +37,13 @@ def theme_catalog(colors: DataFrame) -> DataFrame:
     return colors.select("col_id", "col_name", "col_filename")
 
 
-def user_theme(users: DataFrame, colors: DataFrame) -> DataFrame:
+def user_theme(users: DataFrame, colors: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Each user's theme, falling back to the default theme."""
     themes = bounded_broadcast(colors.select(F.col("col_id").alias("theme_id"), "col_name", "col_filename"))
-    joined = users.select("u_id", "col_id").join(themes, F.col("col_id") == F.col("theme_id"), "left")
+    joined = users.select("u_id", *keep, "col_id").join(themes, F.col("col_id") == F.col("theme_id"), "left")
     found = F.col("theme_id").isNotNull()
     return joined.select(
-        "u_id",
+        "u_id", *keep,
         F.when(found, F.col("theme_id")).otherwise(F.lit(DEFAULT_THEME[0])).alias("col_id"),
         F.when(found, F.col("col_name")).otherwise(F.lit(DEFAULT_THEME[1])).alias("col_name"),
         F.when(found, F.col("col_filename")).otherwise(F.lit(DEFAULT_THEME[2])).alias("col_filename"))
@@ -94,11 +94,9 @@ def dashboard_summary(users: DataFrame, budget: DataFrame, expense: DataFrame,
                       colors: DataFrame, as_of, already_unique: bool = False) -> DataFrame:
     """Name, current budget (0 if none), this month's spending and theme, per user."""
     spend = month_spend_by_user(expense, as_of, already_unique=already_unique)
-    theme = user_theme(users, colors)
-    return (users.select("u_id", "u_name")
+    return (user_theme(users, colors, keep=("u_name",))
             .join(dashboard_budget(budget), "u_id", "left")
             .join(spend, "u_id", "left")
-            .join(theme, "u_id", "left")
             .select("u_id", "u_name", or_zero(F.col("budget")).alias("budget"),
                     or_zero(F.col("month_spend")).alias("month_spend"),
                     "col_id", "col_name", "col_filename"))
