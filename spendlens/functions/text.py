@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # Integer text: optional sign, then ASCII digits, nothing else.
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 # Decimal numeral: optional sign, digits, optional fraction, optional exponent.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 # Purchase date as the add-expense form sends it: yyyy-MM-dd'T'HH:mm.
 FORM_DATETIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}$"
 

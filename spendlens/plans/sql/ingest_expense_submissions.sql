@@ -5,7 +5,7 @@ WITH v AS (
     SELECT s.seq,
            CASE WHEN regexp_full_match(s.user_id, '[+-]?[0-9]+') THEN TRY_CAST(s.user_id AS BIGINT) END AS uid,
            s.name,
-           CASE WHEN regexp_full_match(s.amount, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+           CASE WHEN regexp_full_match(s.amount, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
                 THEN TRY_CAST(s.amount AS DECIMAL(18,2)) END AS price,
            CASE WHEN regexp_full_match(s.purchaseDate, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}')
                 THEN TRY_STRPTIME(s.purchaseDate, '%Y-%m-%dT%H:%M') END AS dop,

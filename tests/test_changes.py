@@ -29,14 +29,15 @@ def test_validation_reasons_in_order(spark):
         (9, "1", "Tea", "1e3", "2022-02-10 10:00", "3", None),
         (10, "3", "Tea", " 5", "2022-02-10T10:00", "3", None),
         (11, None, None, None, None, None, None),
-        (12, "1", "Tea", ".5", "2022-02-10T24:00", "3", None),
+        (12, "1", "Tea", "5", "2022-02-10T24:00", "3", None),
+        (14, "1", "Tea", ".5", "2022-02-10T10:00", "3", None),
         (13, "1", "Tea", "1e3", "2022-02-10T23:59", "99999999999", None),
     ])
     v = ingest.validate_expense_submissions(subs, users(spark))
     got = {r.seq: r for r in v.collect()}
-    assert [got[i].reason for i in range(1, 14)] == [
+    assert [got[i].reason for i in range(1, 15)] == [
         None, "empty_name", "bad_amount", "bad_date", "bad_category", "unknown_user", "unknown_user",
-        None, "bad_date", "bad_amount", "unknown_user", "bad_date", "bad_category"]
+        None, "bad_date", "bad_amount", "unknown_user", "bad_date", "bad_category", "bad_amount"]
     assert got[1].price == d("12.35") and got[1].description is None and got[1].cat_id == 3
     assert got[8].ex_name == " Tea " and got[8].price == d(-5) and got[8].cat_id == -4
     assert got[8].dateofpurchase == T(2022, 2, 10, 10, 0) and got[8].u_id == 2
