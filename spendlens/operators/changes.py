@@ -108,10 +108,17 @@ def apply_theme_requests(users: DataFrame, colors: DataFrame,
 
 def judge_signups(signups: DataFrame, users: DataFrame, userlogin: DataFrame,
                   colors: DataFrame) -> DataFrame:
-    """Each signup with the first reason it is rejected (NULL when accepted)."""
+    """Each signup with the first reason it is rejected (NULL when accepted).
+
+    Only the batch's own emails are looked up in the (large) user and login
+    tables: both are semi-joined with the batch's distinct emails before
+    anything is de-duplicated.
+    """
+    wanted = (signups.where(F.col("u_primaryemail").isNotNull())
+              .select(F.col("u_primaryemail").alias("_email")).distinct())
     taken = (users.select(F.col("u_primaryemail").alias("_email"))
              .unionByName(userlogin.select(F.col("u_email").alias("_email")))
-             .where(F.col("_email").isNotNull()).distinct()
+             .join(wanted, "_email", "left_semi").distinct()
              .withColumn("_taken", F.lit(True)))
     repeated = (signups.where(F.col("u_primaryemail").isNotNull())
                 .groupBy(F.col("u_primaryemail").alias("_email")).count()

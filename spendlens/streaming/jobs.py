@@ -122,6 +122,7 @@ def stream_delete_requests(spark: SparkSession, base_dir: str, out_dir: str | No
 
 APPENDED = T.StructType([T.StructField("seq", T.LongType())] + list(EXPENSE.fields))
 REJECTED = T.StructType(list(EXPENSE_SUBMISSIONS.fields) + [T.StructField("reason", T.StringType())])
+PROGRESS = T.StructType([T.StructField("appended", T.LongType())])
 
 
 def stream_ingest_submissions(spark: SparkSession, base_dir: str, as_of=D.AS_OF,
@@ -136,6 +137,7 @@ def stream_ingest_submissions(spark: SparkSession, base_dir: str, as_of=D.AS_OF,
     """
     root = _root(spark, out_dir, "stream_ingest_submissions")
     appended_path, rejected_path = store.join(root, "expense_appended"), store.join(root, "quarantine")
+    progress_path = store.join(root, "progress")
     users = read_table(spark, base_dir, "users")
     start_max = read_table(spark, base_dir, "expense").agg(
         F.coalesce(F.max("ex_id"), F.lit(0)).cast("bigint").alias("m")).first()["m"]
@@ -144,12 +146,15 @@ def stream_ingest_submissions(spark: SparkSession, base_dir: str, as_of=D.AS_OF,
 
     def process(batch: DataFrame, batch_id: int) -> None:
         validated = ingest.validate_expense_submissions(batch, users).cache()
-        earlier = read_batches(spark, appended_path, APPENDED, before_batch=batch_id)
-        done_before = earlier.agg(F.count("*").alias("n")).first()["n"]
+        # One small row per earlier micro-batch: how many rows it appended.
+        earlier = read_batches(spark, progress_path, PROGRESS, before_batch=batch_id)
+        done_before = earlier.agg(F.coalesce(F.sum("appended"), F.lit(0)).alias("n")).first()["n"]
         base = F.lit(start_max + done_before).cast("bigint")
         write_batch(changes.new_expense_rows(validated, base, as_of), appended_path, batch_id)
         rejects = batch.join(validated.where(~F.col("accepted")).select("seq", "reason"), "seq")
         write_batch(rejects.select(*[f.name for f in REJECTED.fields]), rejected_path, batch_id)
+        written = read_batches(spark, appended_path, APPENDED).where(F.col("batch_id") == batch_id)
+        write_batch(written.agg(F.count("*").alias("appended")), progress_path, batch_id)
         validated.unpersist()
 
     run_until_caught_up(subs.writeStream.foreachBatch(process), store.join(root, "checkpoint"))
