@@ -307,3 +307,13 @@ def forecast_next_month_spend(spark: SparkSession, base_dir: str, as_of=D.AS_OF)
 
 def unusual_expense_flags(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.unusual_expense_flags(read_table(spark, base_dir, "expense"))
+
+
+def budget_overrun_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Batch form of the streaming overrun alerts: per user and month, the
+    expense (in entry order) whose running live total first exceeded the
+    budget in force, computed over the whole table at once."""
+    from spendlens.streaming.jobs import budget_overrun_alerts as alerts
+
+    t = Ledger(spark, base_dir)
+    return alerts(t.expense, t.budget)

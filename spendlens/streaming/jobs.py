@@ -235,20 +235,36 @@ def stream_budget_overrun_alerts(spark: SparkSession, base_dir: str, out_dir: st
 
 def budget_overrun_alerts(expense: DataFrame, budget: DataFrame) -> DataFrame:
     """Batch definition of the alerts: running totals per (user, month) in
-    arrival order, first row whose running total exceeds the budget."""
+    arrival order, first row whose running total exceeds the budget.
+
+    The running total is a two-level prefix sum so that a (user, month) with
+    a very large share of rows is never ordered in one task: rows are cut
+    into chunks by entry day (contiguous in arrival order); chunk totals are
+    summed by aggregation and given their offsets with a window over the few
+    chunks of each (user, month); a window over each chunk's own rows adds
+    the running total inside the chunk.
+    """
     intervals = budget_in_force_intervals(budget)
     live = (expense.where(~F.col("deleted")).select("ex_id", "u_id", "addeddatetime", "dateofpurchase", "price")
             .dropDuplicates(["ex_id"]).withColumn("month_start", month_start(F.col("dateofpurchase"))))
-    matched = live.join(intervals, (live.u_id == intervals.u_id)
-                        & (live.month_start >= intervals.from_month)
-                        & (intervals.to_month.isNull() | (live.month_start < intervals.to_month))
-                        ).select(live.u_id, "month_start", "ex_id", "addeddatetime", "price", "budget")
-    w = (Window.partitionBy("u_id", "month_start").orderBy("addeddatetime", "ex_id")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    running = matched.withColumn("spend", F.sum("price").over(w))
-    over = running.where(F.col("spend") > F.col("budget"))
-    first = over.groupBy("u_id", "month_start").agg(
-        F.min_by(F.struct("ex_id", "spend", "budget"), F.struct("addeddatetime", "ex_id")).alias("f"))
+    matched = (live.join(intervals, (live.u_id == intervals.u_id)
+                         & (live.month_start >= intervals.from_month)
+                         & (intervals.to_month.isNull() | (live.month_start < intervals.to_month)))
+               .select(live.u_id, "month_start", "ex_id", "addeddatetime", "price", "budget")
+               .withColumn("chunk", F.to_date("addeddatetime")))
+    group = ["u_id", "month_start"]
+    chunk_totals = matched.groupBy(*group, "chunk").agg(F.sum("price").alias("chunk_total"))
+    before = Window.partitionBy(*group).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = chunk_totals.select(*group, "chunk", F.coalesce(F.sum("chunk_total").over(before), F.lit(0))
+                                  .alias("offset"))
+    inside = (Window.partitionBy(*group, "chunk").orderBy("addeddatetime", "ex_id")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    running = (matched.withColumn("within", F.sum("price").over(inside))
+               .join(offsets, [*group, "chunk"])
+               .withColumn("spend", F.col("offset") + F.col("within")))
+    first = (running.where(F.col("spend") > F.col("budget"))
+             .groupBy(*group).agg(F.min_by(F.struct("ex_id", "spend", "budget"),
+                                           F.struct("addeddatetime", "ex_id")).alias("f")))
     return first.select("u_id", "month_start", F.col("f.budget").alias("budget"),
                         F.col("f.ex_id").alias("alert_ex_id"),
                         F.col("f.spend").cast(MONEY).alias("spend_at_alert"))
