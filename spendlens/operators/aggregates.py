@@ -42,7 +42,7 @@ def month_spend_by_user(expense: DataFrame, as_of, closed_end: bool = False,
     """``(u_id, month_spend)`` for users with live spending in as_of's month.
 
     The month is half-open; ``closed_end`` also counts purchases at the next
-    month's first instant, as the original stored function did.
+    month's first instant, as the legacy current-month rule did.
     """
     lo = as_ts(month_start(ts_lit(as_of)))
     hi = as_ts(next_month_start(ts_lit(as_of)))

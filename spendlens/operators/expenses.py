@@ -122,7 +122,7 @@ def filter_expenses(expense: DataFrame, category: DataFrame, u_id: int | None =
 
     ``start_date`` and ``end_date`` are days; the whole end day counts. With
     ``compat_end`` the end means midnight at the start of the end day
-    (inclusive), as the original history page did.
+    (inclusive), as the legacy history page did.
     """
     rows = live_only(expense, include_deleted)
     if u_id is not None:

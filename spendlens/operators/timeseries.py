@@ -107,7 +107,7 @@ def monthly_gap_fill(users: DataFrame, expense: DataFrame, category: DataFrame,
 
 def _compat_selected(expense: DataFrame, category: DataFrame, start, end, category_id,
                      already_unique: bool) -> DataFrame:
-    """Expense rows as the original comparison counted them.
+    """Expense rows as the legacy comparison counted them.
 
     Each distinct expense appears once per row it gets in the category fan-out
     join, and each month ends at 23:59:59.000000 on its last day, inclusive.
@@ -136,7 +136,7 @@ def monthly_comparison(users: DataFrame, expense: DataFrame, category: DataFrame
 
     ``difference`` is ``100 * (sum - base) / base`` truncated toward zero to
     two decimals, ``base`` being the first month's sum (0 gives 0). It is
-    neither cumulative nor month over month. With ``compat`` the original
+    neither cumulative nor month over month. With ``compat`` the legacy
     counting is reproduced: fan-out through the category join and months
     closed at their last whole second.
     """

@@ -109,7 +109,7 @@ def apply_budget_requests(spark: SparkSession, base_dir: str, out_dir: str | Non
 
 def apply_budget_requests_compat(spark: SparkSession, base_dir: str,
                                  out_dir: str | None = None) -> DataFrame:
-    """Budget versioning with the original month-number match (any year)."""
+    """Budget versioning with the legacy month-number match (any year)."""
     return _apply_budget_requests(spark, base_dir, out_dir, True, "apply_budget_requests_compat")
 
 

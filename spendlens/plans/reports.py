@@ -26,7 +26,7 @@ def monthly_comparison(spark: SparkSession, base_dir: str, start=D.START, end=D.
 
 def monthly_comparison_compat(spark: SparkSession, base_dir: str, start=D.START, end=D.END,
                               category_id=None, u_id=None) -> DataFrame:
-    """The month comparison with the original fan-out counting and closed month ends."""
+    """The month comparison with the legacy fan-out counting and closed month ends."""
     t = Ledger(spark, base_dir)
     return timeseries.monthly_comparison(t.users, t.expense, t.category, start, end,
                                          category_id=category_id, u_id=u_id, compat=True)
@@ -131,7 +131,7 @@ def history_columns(rows: DataFrame) -> DataFrame:
 
 
 def expense_history_compat(spark: SparkSession, base_dir: str, **params) -> DataFrame:
-    """History with the original end rule: the end day means its first instant."""
+    """History with the legacy end rule: the end day means its first instant."""
     return expense_history(spark, base_dir, compat_end=True, **params)
 
 

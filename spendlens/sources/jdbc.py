@@ -1,4 +1,4 @@
-"""Relational databases over JDBC, the ledger's original store.
+"""Relational databases over JDBC, the ledger's legacy store.
 
 Appends use batched inserts; reads split the table into ranges of a numeric
 key so that every executor reads one range in parallel. Bounds of the key
