@@ -9,7 +9,7 @@ from spendlens.functions.dates import as_ts, month_start, next_month_start, ts_l
 from spendlens.functions.dims import bounded_broadcast
 from spendlens.functions.money import money_sum, or_zero
 from spendlens.operators.expenses import (expenses_in_named_period, filter_expenses, live_only,
-                                          unique_expenses)
+                                          purchased_between, unique_expenses)
 
 
 def sum_by_category(expense: DataFrame, category: DataFrame, u_id=None, category_id=None,
@@ -46,9 +46,8 @@ def month_spend_by_user(expense: DataFrame, as_of, closed_end: bool = False,
     """
     lo = as_ts(month_start(ts_lit(as_of)))
     hi = as_ts(next_month_start(ts_lit(as_of)))
-    dop = F.col("dateofpurchase")
-    cond = (dop >= lo) & ((dop <= hi) if closed_end else (dop < hi))
-    rows = live_only(expense.select("ex_id", "u_id", "dateofpurchase", "price", "deleted")).where(cond)
+    window = purchased_between(expense, lo, None, hi) if closed_end else purchased_between(expense, lo, hi)
+    rows = live_only(window.select("ex_id", "u_id", "dateofpurchase", "price", "deleted"))
     return (unique_expenses(rows.select("ex_id", "u_id", "price"), already_unique)
             .groupBy("u_id").agg(money_sum(F.col("price")).alias("month_spend")))
 

@@ -78,18 +78,31 @@ def _day_start(value) -> Column | None:
     return ts_lit(str(value)[:10])
 
 
-def purchase_window(start: Column | None, end_exclusive: Column | None,
-                    end_inclusive: Column | None = None) -> Column:
-    """Predicate on ``dateofpurchase`` for optional bounds."""
+def purchased_between(expense: DataFrame, start: Column | None = None,
+                      end_exclusive: Column | None = None,
+                      end_inclusive: Column | None = None) -> DataFrame:
+    """Rows purchased within optional bounds on ``dateofpurchase``.
+
+    Apply before projecting: when the table is a ledger partitioned by
+    ``purchase_month`` the same bounds are also stated on the partition
+    column, which Spark cannot derive from the timestamp by itself, so whole
+    month folders outside the range are never listed or read.
+    """
     cond = F.lit(True)
     dop = F.col("dateofpurchase")
+    partitioned = "purchase_month" in expense.columns
+    month = F.col("purchase_month")
     if start is not None:
         cond = cond & (dop >= start)
-    if end_exclusive is not None:
-        cond = cond & (dop < end_exclusive)
-    if end_inclusive is not None:
-        cond = cond & (dop <= end_inclusive)
-    return cond
+        if partitioned:
+            cond = cond & (month >= F.trunc(start, "month"))
+    for end, strict in ((end_exclusive, True), (end_inclusive, False)):
+        if end is not None:
+            cond = cond & ((dop < end) if strict else (dop <= end))
+            if partitioned:
+                last = F.timestamp_add("MICROSECOND", F.lit(-1), end) if strict else end
+                cond = cond & (month <= F.trunc(last, "month"))
+    return expense.where(cond)
 
 
 def filter_by_date_range(expense: DataFrame, start: str | None = None,
@@ -98,7 +111,7 @@ def filter_by_date_range(expense: DataFrame, start: str | None = None,
     day counted whole; deleted rows included."""
     lo = parse_day(start)
     hi = None if end is None else F.timestamp_add("DAY", F.lit(1), parse_day(end))
-    rows = expense.select("ex_id", "u_id", "dateofpurchase").where(purchase_window(lo, hi))
+    rows = purchased_between(expense, lo, hi).select("ex_id", "u_id", "dateofpurchase")
     return unique_expenses(rows, already_unique)
 
 
@@ -130,10 +143,10 @@ def filter_expenses(expense: DataFrame, category: DataFrame, u_id: int | None =
     lo = _day_start(start_date)
     end_day = _day_start(end_date)
     if compat_end:
-        rows = rows.where(purchase_window(lo, None, end_day))
+        rows = purchased_between(rows, lo, None, end_day)
     else:
         hi = None if end_day is None else F.timestamp_add("DAY", F.lit(1), end_day)
-        rows = rows.where(purchase_window(lo, hi))
+        rows = purchased_between(rows, lo, hi)
     rows = in_category(rows, category, category_id)
     return attach_category(unique_expenses(rows, already_unique), category).select(*VIEW_COLUMNS)
 
@@ -169,9 +182,8 @@ def expenses_in_named_period(expense: DataFrame, as_of, columns=("ex_id", "u_id"
         for name, lo, hi in named_period_bounds(as_of)])
     earliest = F.least(*[lo.cast("timestamp_ntz") for _, lo, _ in named_period_bounds(as_of)])
     latest = F.greatest(*[hi.cast("timestamp_ntz") for _, _, hi in named_period_bounds(as_of)])
-    rows = live_only(expense.select("ex_id", "dateofpurchase", "deleted", *[
-        c for c in columns if c not in ("ex_id",)]))
-    rows = rows.where((F.col("dateofpurchase") >= earliest) & (F.col("dateofpurchase") < latest))
+    rows = live_only(purchased_between(expense, earliest, latest).select(
+        "ex_id", "dateofpurchase", "deleted", *[c for c in columns if c not in ("ex_id",)]))
     rows = unique_expenses(rows, already_unique)
     p = F.explode(F.filter(periods, lambda p: (F.col("dateofpurchase") >= p["lo"])
                            & (F.col("dateofpurchase") < p["hi"]))).alias("p")

@@ -25,7 +25,7 @@ from spendlens.functions.dates import (as_ts, month_sequence, month_start, month
 from spendlens.functions.dims import bounded_broadcast
 from spendlens.functions.money import money_sum, or_zero, percent_change
 from spendlens.operators.expenses import (all_categories_requested, in_category, live_only,
-                                          unique_expenses)
+                                          purchased_between, unique_expenses)
 
 
 def _month_bounds(start, end) -> tuple[Column, Column]:
@@ -47,9 +47,8 @@ def month_spine(users: DataFrame, start, end) -> DataFrame:
 def _selected_live(expense: DataFrame, category: DataFrame, start, end, category_id,
                    already_unique: bool) -> DataFrame:
     """Distinct live expenses purchased in [start, 1st of the month after end)."""
-    rows = live_only(expense.select("ex_id", "u_id", "cat_id", "dateofpurchase", "price", "deleted"))
-    rows = rows.where((F.col("dateofpurchase") >= ts_lit(start))
-                      & (F.col("dateofpurchase") < as_ts(next_month_start(ts_lit(end)))))
+    rows = purchased_between(expense, ts_lit(start), as_ts(next_month_start(ts_lit(end))))
+    rows = live_only(rows.select("ex_id", "u_id", "cat_id", "dateofpurchase", "price", "deleted"))
     rows = in_category(rows, category, category_id)
     return unique_expenses(rows.select("ex_id", "u_id", "dateofpurchase", "price"), already_unique)
 
@@ -114,12 +113,11 @@ def _compat_selected(expense: DataFrame, category: DataFrame, start, end, catego
     """
     from spendlens.operators.categories import category_fanout
 
-    rows = live_only(expense.select("ex_id", "u_id", "cat_id", "dateofpurchase", "price", "deleted"))
+    rows = purchased_between(expense, ts_lit(start), as_ts(next_month_start(ts_lit(end))))
+    rows = live_only(rows.select("ex_id", "u_id", "cat_id", "dateofpurchase", "price", "deleted"))
     dop = F.col("dateofpurchase")
     last_second = F.timestamp_add("SECOND", F.lit(-1), as_ts(next_month_start(dop)))
-    rows = rows.where((dop >= ts_lit(start))
-                      & (dop < as_ts(next_month_start(ts_lit(end))))
-                      & (dop <= last_second))
+    rows = rows.where(dop <= last_second)
     rows = unique_expenses(rows.drop("deleted"), already_unique)
     fan = category_fanout(rows, category, already_unique=True,
                           extra=("dateofpurchase",))
@@ -211,9 +209,8 @@ def category_monthly_comparison(users: DataFrame, expense: DataFrame, category:
 
 
 def _selected_with_cat(expense: DataFrame, start, end, already_unique: bool) -> DataFrame:
-    rows = live_only(expense.select("ex_id", "u_id", "cat_id", "dateofpurchase", "price", "deleted"))
-    rows = rows.where((F.col("dateofpurchase") >= ts_lit(start))
-                      & (F.col("dateofpurchase") < as_ts(next_month_start(ts_lit(end)))))
+    rows = purchased_between(expense, ts_lit(start), as_ts(next_month_start(ts_lit(end))))
+    rows = live_only(rows.select("ex_id", "u_id", "cat_id", "dateofpurchase", "price", "deleted"))
     return unique_expenses(rows.drop("deleted"), already_unique)
 
 

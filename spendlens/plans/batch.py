@@ -17,8 +17,8 @@ from spendlens.operators import changes, ingest, quality, users
 from spendlens.plans import defaults as D
 from spendlens.session import job_dir
 from spendlens.sources import tablestore as store
-from spendlens.sources.tables import (BUDGET, EXPENSE, EXPENSE_COLUMNS,
-                                      EXPENSE_SUBMISSIONS, SCHEMAS, USERS, Ledger, read_table)
+from spendlens.sources.tables import (BUDGET, EXPENSE, EXPENSE_COLUMNS, EXPENSE_SUBMISSIONS,
+                                      SCHEMAS, USERS, Ledger, read_ledger, read_table)
 
 INGESTED = T.StructType([T.StructField("seq", T.LongType())] + list(EXPENSE.fields))
 QUARANTINE = T.StructType(list(EXPENSE_SUBMISSIONS.fields) + [T.StructField("reason", T.StringType())])
@@ -38,11 +38,10 @@ def merge_expense_extract(spark: SparkSession, base_dir: str, out_dir: str | Non
     """
     path = store.join(_out(spark, out_dir, "merge_expense_extract"), "ledger")
     extract = extract if extract is not None else read_table(spark, base_dir, "expense")
-    ledger_schema = T.StructType(list(EXPENSE.fields) + [T.StructField("purchase_month", T.DateType())])
-    current = store.read(spark, path, ledger_schema) if store.exists(spark, path) else None
+    current = read_ledger(spark, path) if store.exists(spark, path) else None
     fresh = changes.merge_expense_extract(extract, current)
     store.append(fresh.select(*EXPENSE_COLUMNS, "purchase_month"), path, ["purchase_month"])
-    return store.read(spark, path, ledger_schema).select(*EXPENSE_COLUMNS)
+    return read_ledger(spark, path).select(*EXPENSE_COLUMNS)
 
 
 def ingest_expense_submissions(spark: SparkSession, base_dir: str, as_of=D.AS_OF,

@@ -145,3 +145,16 @@ class Ledger:
         if name in SCHEMAS:
             return read_table(self.spark, self.base_dir, name)
         raise AttributeError(name)
+
+
+LEDGER = T.StructType(list(EXPENSE.fields) + [T.StructField("purchase_month", T.DateType())])
+
+
+def read_ledger(spark: SparkSession, path: str) -> DataFrame:
+    """A clean ledger (one row per ``ex_id``) partitioned by ``purchase_month``.
+
+    Operators given this frame (with ``already_unique=True``) skip the
+    de-duplication shuffle, and their purchase-date bounds prune month
+    partitions.
+    """
+    return spark.read.schema(LEDGER).parquet(path)

@@ -4,6 +4,7 @@ the main plans have the intended shape."""
 import datetime as dt
 import json
 import os
+import re
 
 from ledger_rows import T, category, d, expense, users
 from spendlens.functions.sql import register_ledger_functions
@@ -114,3 +115,24 @@ def test_category_totals_plus_unknown_equal_selected_total(spark):
     with_deleted = sum_by_category(e, category(spark), include_deleted=True)
     assert sorted((r.cat_name, r.total) for r in with_deleted.collect()) == [("Drinks", d(3)), ("Pet food", d(6))]
     assert users(spark).count() == 3
+
+
+def test_clean_ledger_prunes_month_partitions_and_skips_dedup(spark, scratch):
+    from spendlens.operators import timeseries
+    from spendlens.plans import batch
+    from spendlens.sources.tables import read_ledger, read_table
+
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    batch.merge_expense_extract(spark, base, out_dir=scratch)
+    ledger = read_ledger(spark, os.path.join(scratch, "ledger"))
+    users_df, category = read_table(spark, base, "users"), read_table(spark, base, "category")
+    lo, hi = "2023-07-10 08:00:00", "2024-06-20 00:00:00"
+    fast = timeseries.monthly_comparison(users_df, ledger, category, lo, hi, already_unique=True)
+    plan = plan_text(fast)
+    raw = timeseries.monthly_comparison(users_df, read_table(spark, base, "expense"), category, lo, hi)
+    assert sorted(map(tuple, fast.collect())) == sorted(map(tuple, raw.collect()))
+    partition_filters = [line for line in plan.splitlines() if line.startswith("PartitionFilters")]
+    assert len(partition_filters) == 1
+    assert re.search(r"purchase_month#\d+ >= 2023-07-01", partition_filters[0])
+    assert re.search(r"purchase_month#\d+ <= 2024-06-01", partition_filters[0])
+    assert "hashpartitioning(ex_id" not in plan
