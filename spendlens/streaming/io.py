@@ -30,12 +30,27 @@ def read_stream(spark: SparkSession, path: str, schema: StructType,
     return reader.parquet(path)
 
 
+def _partition_written(spark: SparkSession, path: str, batch_id: int) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path, f"batch_id={batch_id}")
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p)
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch into its own ``batch_id`` partition, replacing a
-    partial or earlier attempt of the same batch."""
+    """Append one micro-batch as its own ``batch_id`` partition, exactly once.
+
+    A micro-batch replayed after a restart carries the same rows (the source
+    offsets are logged in the checkpoint); if an earlier attempt already
+    committed its partition, the replay writes nothing. An attempt that failed
+    before committing left no files in the partition (Spark's commit protocol
+    moves task output into place only at job commit).
+    """
+    spark = df.sparkSession
+    if _partition_written(spark, path, batch_id):
+        return
     (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
+     .write.mode("append").partitionBy("batch_id").parquet(path))
 
 
 def read_batches(spark: SparkSession, path: str, schema: StructType,

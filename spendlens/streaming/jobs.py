@@ -133,14 +133,19 @@ def stream_ingest_submissions(spark: SparkSession, base_dir: str, as_of=D.AS_OF,
     Ids continue after the ledger's largest id as it was when the stream
     started, then after the accepted rows of earlier micro-batches; within a
     micro-batch they follow ``seq``. A replayed micro-batch recomputes the
-    same ids (earlier batches only) and overwrites its own partition.
+    same ids (from earlier batches only), and each of its sink partitions
+    that was already committed is left as it is.
     """
     root = _root(spark, out_dir, "stream_ingest_submissions")
     appended_path, rejected_path = store.join(root, "expense_appended"), store.join(root, "quarantine")
     progress_path = store.join(root, "progress")
     users = read_table(spark, base_dir, "users")
-    start_max = read_table(spark, base_dir, "expense").agg(
-        F.coalesce(F.max("ex_id"), F.lit(0)).cast("bigint").alias("m")).first()["m"]
+    # The ledger's largest id when the stream first started, kept for restarts.
+    start_path = store.join(root, "start")
+    if not store.exists(spark, start_path):
+        store.write_version(read_table(spark, base_dir, "expense").agg(
+            F.coalesce(F.max("ex_id"), F.lit(0)).cast("bigint").alias("start_max")), start_path)
+    start_max = spark.read.parquet(start_path).first()["start_max"]
     subs = read_stream(spark, source or table_path(base_dir, "expense_submissions"),
                        EXPENSE_SUBMISSIONS, max_files_per_trigger)
 

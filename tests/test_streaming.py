@@ -61,3 +61,16 @@ def test_alerts_match_the_batch_definition(spark, base):
     t = {n: read_table(spark, base, n) for n in ("expense", "budget")}
     batch = jobs.budget_overrun_alerts(t["expense"], t["budget"])
     oracle.assert_same(batch, oracle.duck(base), sqlfiles.render("stream_budget_overrun_alerts"))
+
+
+def test_replayed_micro_batch_is_written_once(spark, scratch):
+    from spendlens.streaming.io import read_batches, write_batch
+    from pyspark.sql import types as T
+
+    df = spark.range(5).select(F.col("id").alias("x"))
+    path = os.path.join(scratch, "sink")
+    write_batch(df, path, 0)
+    write_batch(df, path, 0)
+    write_batch(df.where("x > 2"), path, 1)
+    back = read_batches(spark, path, T.StructType([T.StructField("x", T.LongType())]))
+    assert sorted((r.batch_id, r.x) for r in back.collect()) == [(0, 0), (0, 1), (0, 2), (0, 3), (0, 4), (1, 3), (1, 4)]
