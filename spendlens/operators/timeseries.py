@@ -24,6 +24,7 @@ from spendlens.functions.dates import (as_ts, month_sequence, month_start, month
                                        next_month_start, ts_lit, year_text)
 from spendlens.functions.dims import bounded_broadcast
 from spendlens.functions.money import money_sum, or_zero, percent_change
+from spendlens.operators.categories import category_fanout
 from spendlens.operators.expenses import (all_categories_requested, in_category, live_only,
                                           purchased_between, unique_expenses)
 
@@ -111,8 +112,6 @@ def _compat_selected(expense: DataFrame, category: DataFrame, start, end, catego
     Each distinct expense appears once per row it gets in the category fan-out
     join, and each month ends at 23:59:59.000000 on its last day, inclusive.
     """
-    from spendlens.operators.categories import category_fanout
-
     rows = purchased_between(expense, ts_lit(start), as_ts(next_month_start(ts_lit(end))))
     rows = live_only(rows.select("ex_id", "u_id", "cat_id", "dateofpurchase", "price", "deleted"))
     dop = F.col("dateofpurchase")
@@ -182,8 +181,12 @@ def category_monthly_comparison(users: DataFrame, expense: DataFrame, category:
 
     Each expense matches at most one root (its own id when it is a root, else
     its direct parent when that is a root), so one aggregation by
-    ``(u_id, root_id, month)`` replaces one comparison per root. The list of
-    roots reaches every user row as a scalar subquery, not a join.
+    ``(u_id, root_id, month)`` replaces one comparison per root. Each user's
+    totals fold into one nested map (root -> month -> total, bounded by the
+    category tree and the range), users are joined once on ``u_id``, and the
+    roots (a scalar subquery over the category table) and months are
+    generated per user row, so the users x roots x months grid is never
+    shuffled.
     """
     if start is None or end is None:
         return users.where(F.lit(False)).select(
@@ -196,9 +199,12 @@ def category_monthly_comparison(users: DataFrame, expense: DataFrame, category:
                .agg(money_sum(F.col("price")).alias("total")))
     root_ids = (category.where(F.col("cat_superior_cat_id").isNull())
                 .agg(F.sort_array(F.collect_set(F.col("cat_id"))).alias("roots")).scalar())
-    user_roots = users.select("u_id", F.explode(root_ids).alias("root_id"))
-    keyed = user_roots.join(per_user_month_map(monthly, keys=("u_id", "root_id")),
-                            ["u_id", "root_id"], "left")
+    nested = (per_user_month_map(monthly, keys=("u_id", "root_id"))
+              .groupBy("u_id")
+              .agg(F.map_from_entries(F.collect_list(F.struct("root_id", "by_month"))).alias("by_root")))
+    keyed = (users.select("u_id").join(nested, "u_id", "left")
+             .select("u_id", "by_root", F.explode(root_ids).alias("root_id"))
+             .select("u_id", "root_id", F.try_element_at("by_root", F.col("root_id")).alias("by_month")))
     expanded = _expand_months(keyed, ["u_id", "root_id"], start, end)
     first_month = _month_bounds(start, end)[0]
     m = F.col("month_start")
