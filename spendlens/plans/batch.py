@@ -146,11 +146,14 @@ def append_logins(spark: SparkSession, base_dir: str, as_of=D.AS_OF) -> DataFram
 
 
 def resolve_natural_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Category and theme names with their ids, flagging names held by several rows."""
     t = Ledger(spark, base_dir)
     return changes.resolve_natural_keys(t.category, t.colors)
 
 
 def validate_expense_submissions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each raw add-expense submission parsed into typed values or given the first reason it
+    fails."""
     t = Ledger(spark, base_dir)
     return ingest.validate_expense_submissions(t.expense_submissions, t.users)
 
@@ -160,19 +163,23 @@ def _tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
 
 
 def email_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users whose primary email is another user's primary or login email."""
     t = Ledger(spark, base_dir)
     return quality.email_conflicts(t.users, t.userlogin)
 
 
 def duplicate_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every primary or unique key value held by more than one row."""
     return quality.duplicate_keys(_tables(spark, base_dir))
 
 
 def orphan_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows whose foreign key names a missing parent row."""
     return quality.orphan_keys(_tables(spark, base_dir))
 
 
 def missing_required(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows with a NULL in a column the ledger declares required, signups included."""
     return quality.missing_required(_tables(spark, base_dir))
 
 
