@@ -40,7 +40,13 @@ def merge_expense_extract(spark: SparkSession, base_dir: str, out_dir: str | Non
     extract = extract if extract is not None else read_table(spark, base_dir, "expense")
     current = read_ledger(spark, path) if store.exists(spark, path) else None
     fresh = changes.merge_expense_extract(extract, current)
-    store.append(fresh.select(*EXPENSE_COLUMNS, "purchase_month"), path, ["purchase_month"])
+    # Range-partition on (month, user) so that no month lands in one task, and
+    # sort each file by user and purchase time: Parquet row-group statistics
+    # then let a filter on one user skip most of every month's files.
+    laid_out = (fresh.select(*EXPENSE_COLUMNS, "purchase_month")
+                .repartitionByRange("purchase_month", "u_id")
+                .sortWithinPartitions("purchase_month", "u_id", "dateofpurchase"))
+    store.append(laid_out, path, ["purchase_month"])
     return read_ledger(spark, path).select(*EXPENSE_COLUMNS)
 
 
