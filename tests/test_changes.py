@@ -133,3 +133,27 @@ def test_signups_enforce_unique_emails_and_required_fields(spark):
         (6, "unknown_theme"), (7, "missing_required")]
     all_logins = changes.append_logins(logins, new)
     assert rows(all_logins, "u_id", "u_email")[-2:] == [(4, "new@x"), (5, "ok@x")]
+
+
+def test_delete_then_restore_changes_nothing(spark):
+    e = expense(spark, [(1, 1, 1, T(2022, 1, 1), 1, False), (2, 1, 1, T(2022, 1, 2), 2, True)])
+    req = table(spark, "delete_requests", [(1, 1, None), (2, 1, False), (3, 2, False), (4, 2, True)])
+    ledger, _ = changes.apply_delete_requests(e, req)
+    assert rows(ledger, *ledger.columns) == rows(e, *e.columns)
+
+
+def test_budget_requests_leave_one_active_version_per_touched_month(spark):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    from spendlens.sources.tables import read_table
+
+    t = {n: read_table(spark, base, n) for n in ("budget", "budget_requests", "users")}
+    new, _ = changes.apply_budget_requests(t["budget"], t["budget_requests"], t["users"])
+    applied = t["budget_requests"].join(t["users"].select("u_id"), "u_id", "left_semi")
+    touched = applied.select("u_id", F.trunc("changed_at", "month").alias("m")).distinct()
+    active = (new.where("b_active").select("u_id", F.trunc("b_starting_date", "month").alias("m"), "b_id")
+              .join(touched, ["u_id", "m"]).groupBy("u_id", "m").count())
+    assert active.count() == touched.count() > 0
+    assert active.where("count != 1").count() == 0
+    last = applied.groupBy("u_id", F.trunc("changed_at", "month").alias("m")).agg(F.max("seq").alias("s"))
+    assert new.count() == t["budget"].count() + applied.count()
+    assert last.count() == touched.count()
