@@ -71,6 +71,7 @@ def filter_by_category(expense: DataFrame, category: DataFrame, category_id: int
 
 
 def _day_start(value) -> Column | None:
+    """Midnight of a day given as a date, a datetime or ``yyyy-MM-dd`` text."""
     if value is None:
         return None
     if isinstance(value, (dt.date, dt.datetime)):
@@ -151,6 +152,7 @@ def filter_expenses(expense: DataFrame, category: DataFrame, u_id: int | None =
     return attach_category(unique_expenses(rows, already_unique), category).select(*VIEW_COLUMNS)
 
 
+# The history page's named date ranges, in the order it offers them.
 NAMED_PERIODS = ["today", "last_7_days", "last_30_days", "this_month", "last_month"]
 
 
@@ -159,13 +161,14 @@ def named_period_bounds(as_of) -> list[tuple[str, Column, Column]]:
     d = F.to_date(ts_lit(as_of))
     first = F.trunc(d, "month")
     day = F.expr("INTERVAL 1 DAY")
-    return [
-        ("today", d, d + day),
-        ("last_7_days", F.date_sub(d, 6), d + day),
-        ("last_30_days", F.date_sub(d, 29), d + day),
-        ("this_month", first, F.add_months(first, 1)),
-        ("last_month", F.add_months(first, -1), first),
+    bounds = [
+        (d, d + day),                                # today
+        (F.date_sub(d, 6), d + day),                 # last_7_days
+        (F.date_sub(d, 29), d + day),                # last_30_days
+        (first, F.add_months(first, 1)),             # this_month
+        (F.add_months(first, -1), first),            # last_month
     ]
+    return [(name, lo, hi) for name, (lo, hi) in zip(NAMED_PERIODS, bounds)]
 
 
 def expenses_in_named_period(expense: DataFrame, as_of, columns=("ex_id", "u_id", "price"),
@@ -185,6 +188,7 @@ def expenses_in_named_period(expense: DataFrame, as_of, columns=("ex_id", "u_id"
     rows = live_only(purchased_between(expense, earliest, latest).select(
         "ex_id", "dateofpurchase", "deleted", *[c for c in columns if c not in ("ex_id",)]))
     rows = unique_expenses(rows, already_unique)
-    p = F.explode(F.filter(periods, lambda p: (F.col("dateofpurchase") >= p["lo"])
-                           & (F.col("dateofpurchase") < p["hi"]))).alias("p")
-    return rows.select(p, *columns).select(F.col("p.period").alias("period"), *columns)
+    containing = F.filter(periods, lambda r: (F.col("dateofpurchase") >= r["lo"])
+                          & (F.col("dateofpurchase") < r["hi"]))
+    return (rows.select(F.explode(containing).alias("p"), *columns)
+            .select(F.col("p.period").alias("period"), *columns))
