@@ -17,34 +17,35 @@ from spendlens.sources.tables import Ledger, read_table
 # --- series ---------------------------------------------------------------
 
 def monthly_comparison(spark: SparkSession, base_dir: str, start=D.START, end=D.END,
-                       category_id=None, u_id=None) -> DataFrame:
+                       category_id=None, u_id=None, ledger_path=None) -> DataFrame:
     """Each user's monthly live spending and percent change from the first month."""
-    t = Ledger(spark, base_dir)
+    t = Ledger(spark, base_dir, ledger_path)
     return timeseries.monthly_comparison(t.users, t.expense, t.category, start, end,
-                                         category_id=category_id, u_id=u_id)
+                                         category_id=category_id, u_id=u_id, already_unique=t.unique)
 
 
 def monthly_comparison_compat(spark: SparkSession, base_dir: str, start=D.START, end=D.END,
-                              category_id=None, u_id=None) -> DataFrame:
+                              category_id=None, u_id=None, ledger_path=None) -> DataFrame:
     """The month comparison with the legacy fan-out counting and closed month ends."""
-    t = Ledger(spark, base_dir)
+    t = Ledger(spark, base_dir, ledger_path)
     return timeseries.monthly_comparison(t.users, t.expense, t.category, start, end,
-                                         category_id=category_id, u_id=u_id, compat=True)
+                                         category_id=category_id, u_id=u_id, compat=True, already_unique=t.unique)
 
 
 def monthly_spend(spark: SparkSession, base_dir: str, start=D.START, end=D.END,
-                  category_id=None) -> DataFrame:
+                  category_id=None, ledger_path=None) -> DataFrame:
     """Live spending per user and purchase month within the range (optionally one category and
     its direct children); months without spending are absent."""
-    t = Ledger(spark, base_dir)
-    return timeseries.monthly_spend(t.expense, t.category, start, end, category_id)
+    t = Ledger(spark, base_dir, ledger_path)
+    return timeseries.monthly_spend(t.expense, t.category, start, end, category_id, already_unique=t.unique)
 
 
-def baseline_spend(spark: SparkSession, base_dir: str, start=D.START, category_id=None) -> DataFrame:
+def baseline_spend(spark: SparkSession, base_dir: str, start=D.START, category_id=None,
+                   ledger_path=None) -> DataFrame:
     """Each user's live spending from ``start`` to the end of start's month: the comparison's
     baseline, 0 when none."""
-    t = Ledger(spark, base_dir)
-    return timeseries.baseline_spend(t.users, t.expense, t.category, start, category_id)
+    t = Ledger(spark, base_dir, ledger_path)
+    return timeseries.baseline_spend(t.users, t.expense, t.category, start, category_id, already_unique=t.unique)
 
 
 def month_spine(spark: SparkSession, base_dir: str, start=D.START, end=D.END) -> DataFrame:
@@ -53,39 +54,39 @@ def month_spine(spark: SparkSession, base_dir: str, start=D.START, end=D.END) ->
 
 
 def monthly_gap_fill(spark: SparkSession, base_dir: str, start=D.START, end=D.END,
-                     category_id=None) -> DataFrame:
+                     category_id=None, ledger_path=None) -> DataFrame:
     """Monthly live spending for every user and every month of the range, 0 for months without
     spending."""
-    t = Ledger(spark, base_dir)
-    return timeseries.monthly_gap_fill(t.users, t.expense, t.category, start, end, category_id)
+    t = Ledger(spark, base_dir, ledger_path)
+    return timeseries.monthly_gap_fill(t.users, t.expense, t.category, start, end, category_id, already_unique=t.unique)
 
 
 def category_monthly_comparison(spark: SparkSession, base_dir: str, start=D.START,
-                                end=D.END) -> DataFrame:
+                                end=D.END, ledger_path=None) -> DataFrame:
     """The month comparison for every root category at once: spending under each root and its
     change from the first month."""
-    t = Ledger(spark, base_dir)
-    return timeseries.category_monthly_comparison(t.users, t.expense, t.category, start, end)
+    t = Ledger(spark, base_dir, ledger_path)
+    return timeseries.category_monthly_comparison(t.users, t.expense, t.category, start, end, already_unique=t.unique)
 
 
-def root_category_monthly_spend(spark: SparkSession, base_dir: str) -> DataFrame:
+def root_category_monthly_spend(spark: SparkSession, base_dir: str, ledger_path=None) -> DataFrame:
     """Live spending per user, month and parent-level category, children folded into their
     direct parent."""
-    t = Ledger(spark, base_dir)
-    return timeseries.root_category_monthly_spend(t.expense, t.category)
+    t = Ledger(spark, base_dir, ledger_path)
+    return timeseries.root_category_monthly_spend(t.expense, t.category, already_unique=t.unique)
 
 
 # --- history --------------------------------------------------------------
 
 def filter_expenses(spark: SparkSession, base_dir: str, u_id=None, category_id=D.HISTORY_CATEGORY_ID,
                     start_date=D.HISTORY_START_DATE, end_date=D.HISTORY_END_DATE,
-                    include_deleted: bool = False) -> DataFrame:
+                    include_deleted: bool = False, ledger_path=None) -> DataFrame:
     """The history page's selection for all users (or one): category with direct children,
     purchase days (end day whole) and deleted state, with category name and parent."""
-    t = Ledger(spark, base_dir)
+    t = Ledger(spark, base_dir, ledger_path)
     return expenses.filter_expenses(t.expense, t.category, u_id=u_id, category_id=category_id,
                                     start_date=start_date, end_date=end_date,
-                                    include_deleted=include_deleted)
+                                    include_deleted=include_deleted, already_unique=t.unique)
 
 
 def filter_by_category(spark: SparkSession, base_dir: str,
@@ -113,15 +114,16 @@ def expenses_in_named_period(spark: SparkSession, base_dir: str, as_of=D.AS_OF)
     return expenses.expenses_in_named_period(read_table(spark, base_dir, "expense"), as_of)
 
 
-def expense_view(spark: SparkSession, base_dir: str) -> DataFrame:
+def expense_view(spark: SparkSession, base_dir: str, ledger_path=None) -> DataFrame:
     """Every distinct expense with its category name and parent category id."""
-    t = Ledger(spark, base_dir)
-    return expenses.expense_view(t.expense, t.category)
+    t = Ledger(spark, base_dir, ledger_path)
+    return expenses.expense_view(t.expense, t.category, already_unique=t.unique)
 
 
 def expense_history(spark: SparkSession, base_dir: str, u_id=None, category_id=None,
                     start_date=D.HISTORY_START_DATE, end_date=D.HISTORY_END_DATE,
-                    include_deleted: bool = False, compat_end: bool = False) -> DataFrame:
+                    include_deleted: bool = False, compat_end: bool = False,
+                    ledger_path=None) -> DataFrame:
     """The history listing ordered by user, purchase time and id.
 
     The ordering is a global sort: Spark range-partitions on the sort key
@@ -130,18 +132,19 @@ def expense_history(spark: SparkSession, base_dir: str, u_id=None, category_id=N
     """
     rows = history_rows(spark, base_dir, u_id=u_id, category_id=category_id,
                         start_date=start_date, end_date=end_date,
-                        include_deleted=include_deleted, compat_end=compat_end)
+                        include_deleted=include_deleted, compat_end=compat_end,
+                        ledger_path=ledger_path)
     return history_columns(rows)
 
 
 def history_rows(spark: SparkSession, base_dir: str, u_id=None, category_id=None,
                  start_date=D.HISTORY_START_DATE, end_date=D.HISTORY_END_DATE,
-                 include_deleted: bool = False, compat_end: bool = False) -> DataFrame:
+                 include_deleted: bool = False, compat_end: bool = False, ledger_path=None) -> DataFrame:
     """Full expense-view rows of the history selection, in listing order."""
-    t = Ledger(spark, base_dir)
+    t = Ledger(spark, base_dir, ledger_path)
     rows = expenses.filter_expenses(t.expense, t.category, u_id=u_id, category_id=category_id,
                                     start_date=start_date, end_date=end_date,
-                                    include_deleted=include_deleted, compat_end=compat_end)
+                                    include_deleted=include_deleted, compat_end=compat_end, already_unique=t.unique)
     return rows.orderBy("u_id", "dateofpurchase", "ex_id")
 
 
@@ -158,31 +161,34 @@ def expense_history_compat(spark: SparkSession, base_dir: str, **params) -> Data
 
 def sum_by_category(spark: SparkSession, base_dir: str, u_id=None, category_id=None,
                     start_date=D.HISTORY_START_DATE, end_date=D.HISTORY_END_DATE,
-                    include_deleted: bool = False) -> DataFrame:
+                    include_deleted: bool = False, ledger_path=None) -> DataFrame:
     """Spending per user and category name over the history selection, for the pie chart."""
-    t = Ledger(spark, base_dir)
+    t = Ledger(spark, base_dir, ledger_path)
     return aggregates.sum_by_category(t.expense, t.category, u_id=u_id, category_id=category_id,
                                       start_date=start_date, end_date=end_date,
-                                      include_deleted=include_deleted)
+                                      include_deleted=include_deleted, already_unique=t.unique)
 
 
-def period_totals_by_category(spark: SparkSession, base_dir: str, as_of=D.AS_OF) -> DataFrame:
+def period_totals_by_category(spark: SparkSession, base_dir: str, as_of=D.AS_OF,
+                              ledger_path=None) -> DataFrame:
     """Category-name totals for each named period of the history page, for every user."""
-    t = Ledger(spark, base_dir)
-    return aggregates.period_totals_by_category(t.expense, t.category, as_of)
+    t = Ledger(spark, base_dir, ledger_path)
+    return aggregates.period_totals_by_category(t.expense, t.category, as_of, already_unique=t.unique)
 
 
-def current_month_spend(spark: SparkSession, base_dir: str, as_of=D.AS_OF) -> DataFrame:
+def current_month_spend(spark: SparkSession, base_dir: str, as_of=D.AS_OF,
+                        ledger_path=None) -> DataFrame:
     """Each user's live spending in the whole calendar month containing ``as_of``."""
-    t = Ledger(spark, base_dir)
-    return aggregates.current_month_spend(t.users, t.expense, as_of)
+    t = Ledger(spark, base_dir, ledger_path)
+    return aggregates.current_month_spend(t.users, t.expense, as_of, already_unique=t.unique)
 
 
-def current_month_spend_compat(spark: SparkSession, base_dir: str, as_of=D.AS_OF) -> DataFrame:
+def current_month_spend_compat(spark: SparkSession, base_dir: str, as_of=D.AS_OF,
+                               ledger_path=None) -> DataFrame:
     """Current-month spending with the legacy closed range, which also counts the next month's
     first instant."""
-    t = Ledger(spark, base_dir)
-    return aggregates.current_month_spend(t.users, t.expense, as_of, closed_end=True)
+    t = Ledger(spark, base_dir, ledger_path)
+    return aggregates.current_month_spend(t.users, t.expense, as_of, closed_end=True, already_unique=t.unique)
 
 
 # --- categories -----------------------------------------------------------
@@ -219,10 +225,10 @@ def category_cycles(spark: SparkSession, base_dir: str) -> DataFrame:
     return categories.category_cycles(read_table(spark, base_dir, "category"))
 
 
-def category_rollup_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+def category_rollup_totals(spark: SparkSession, base_dir: str, ledger_path=None) -> DataFrame:
     """Live spending per user and category, including all descendants at any depth."""
-    t = Ledger(spark, base_dir)
-    return categories.category_rollup_totals(t.expense, t.category)
+    t = Ledger(spark, base_dir, ledger_path)
+    return categories.category_rollup_totals(t.expense, t.category, already_unique=t.unique)
 
 
 # --- budgets --------------------------------------------------------------
@@ -242,23 +248,25 @@ def budget_per_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return budgets.budget_per_month(read_table(spark, base_dir, "budget"))
 
 
-def budget_vs_actual_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+def budget_vs_actual_by_month(spark: SparkSession, base_dir: str, ledger_path=None) -> DataFrame:
     """Budget in force next to live spending and the amount left, for every month of each user's
     budget span."""
-    t = Ledger(spark, base_dir)
-    return budgets.budget_vs_actual_by_month(t.budget, t.expense)
+    t = Ledger(spark, base_dir, ledger_path)
+    return budgets.budget_vs_actual_by_month(t.budget, t.expense, already_unique=t.unique)
 
 
-def remaining_budget(spark: SparkSession, base_dir: str, as_of=D.AS_OF) -> DataFrame:
+def remaining_budget(spark: SparkSession, base_dir: str, as_of=D.AS_OF,
+                     ledger_path=None) -> DataFrame:
     """Current budget minus this month's live spending, NULL without a budget, for every user."""
-    t = Ledger(spark, base_dir)
-    return budgets.remaining_budget(t.users, t.budget, t.expense, as_of)
+    t = Ledger(spark, base_dir, ledger_path)
+    return budgets.remaining_budget(t.users, t.budget, t.expense, as_of, already_unique=t.unique)
 
 
-def over_budget_users(spark: SparkSession, base_dir: str, as_of=D.AS_OF) -> DataFrame:
+def over_budget_users(spark: SparkSession, base_dir: str, as_of=D.AS_OF,
+                      ledger_path=None) -> DataFrame:
     """Users whose live spending this month already exceeds their current budget."""
-    t = Ledger(spark, base_dir)
-    return budgets.over_budget_users(t.users, t.budget, t.expense, as_of)
+    t = Ledger(spark, base_dir, ledger_path)
+    return budgets.over_budget_users(t.users, t.budget, t.expense, as_of, already_unique=t.unique)
 
 
 def conflicting_active_budgets(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -312,11 +320,12 @@ def known_user_submissions(spark: SparkSession, base_dir: str) -> DataFrame:
     return users.known_user_submissions(t.expense_submissions, t.users)
 
 
-def dashboard_summary(spark: SparkSession, base_dir: str, as_of=D.AS_OF) -> DataFrame:
+def dashboard_summary(spark: SparkSession, base_dir: str, as_of=D.AS_OF,
+                      ledger_path=None) -> DataFrame:
     """The home-page summary for every user: name, current budget, this month's spending and
     theme."""
-    t = Ledger(spark, base_dir)
-    return users.dashboard_summary(t.users, t.budget, t.expense, t.colors, as_of)
+    t = Ledger(spark, base_dir, ledger_path)
+    return users.dashboard_summary(t.users, t.budget, t.expense, t.colors, as_of, already_unique=t.unique)
 
 
 def typed_expense_scan(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -134,14 +134,20 @@ class Ledger:
 
     Attribute access (``ledger.expense``) returns a typed scan; nothing is read
     until an action runs, and Catalyst prunes each scan to the columns and
-    row groups a plan needs.
+    row groups a plan needs. With ``ledger_path`` the expenses come from a
+    clean ledger partitioned by purchase month (one row per ``ex_id``), and
+    ``unique`` tells operators to skip de-duplication.
     """
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str, ledger_path: str | None = None):
         self.spark = spark
         self.base_dir = base_dir
+        self.ledger_path = ledger_path
+        self.unique = ledger_path is not None
 
     def __getattr__(self, name: str) -> DataFrame:
+        if name == "expense" and self.ledger_path is not None:
+            return read_ledger(self.spark, self.ledger_path)
         if name in SCHEMAS:
             return read_table(self.spark, self.base_dir, name)
         raise AttributeError(name)

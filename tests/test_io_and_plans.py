@@ -136,3 +136,21 @@ def test_clean_ledger_prunes_month_partitions_and_skips_dedup(spark, scratch):
     assert re.search(r"purchase_month#\d+ >= 2023-07-01", partition_filters[0])
     assert re.search(r"purchase_month#\d+ <= 2024-06-01", partition_filters[0])
     assert "hashpartitioning(ex_id" not in plan
+
+
+def test_report_jobs_read_a_clean_ledger(spark, scratch):
+    from spendlens.plans import batch
+
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    batch.merge_expense_extract(spark, base, out_dir=scratch)
+    ledger = os.path.join(scratch, "ledger")
+    for name in ("monthly_comparison", "monthly_comparison_compat", "monthly_spend", "baseline_spend",
+                 "monthly_gap_fill", "category_monthly_comparison", "root_category_monthly_spend",
+                 "filter_expenses", "expense_view", "expense_history", "sum_by_category",
+                 "period_totals_by_category", "current_month_spend", "current_month_spend_compat",
+                 "category_rollup_totals", "budget_vs_actual_by_month", "remaining_budget",
+                 "over_budget_users", "dashboard_summary"):
+        job = getattr(reports, name)
+        fast = job(spark, base, ledger_path=ledger)
+        assert "hashpartitioning(ex_id" not in plan_text(fast), name
+        assert sorted(map(tuple, fast.collect())) == sorted(map(tuple, job(spark, base).collect())), name
