@@ -42,10 +42,19 @@ REQUIRED = {
 
 
 def email_conflicts(users: DataFrame, userlogin: DataFrame) -> DataFrame:
-    """Users whose primary email is another user's primary or login email."""
+    """Users whose primary email is another user's primary or login email.
+
+    Pairs of users sharing a primary email are formed only among the users
+    whose email occurs more than once (found first by a partial aggregation),
+    so the self-join never sees the vast majority of users whose email is
+    unique.
+    """
     mine = users.select("u_id", "u_primaryemail")
-    others = users.select(F.col("u_id").alias("other_u_id"), F.col("u_primaryemail").alias("email"))
-    primary = (mine.join(others, mine.u_primaryemail == others.email)
+    shared = (mine.groupBy("u_primaryemail").count().where(F.col("count") > 1)
+              .select("u_primaryemail"))
+    sharing = mine.join(shared, "u_primaryemail", "left_semi")
+    others = sharing.select(F.col("u_id").alias("other_u_id"), F.col("u_primaryemail").alias("email"))
+    primary = (sharing.join(others, sharing.u_primaryemail == others.email)
                .where(F.col("u_id") != F.col("other_u_id"))
                .select("u_id", "u_primaryemail", F.lit("primary").alias("source"), "other_u_id"))
     logins = userlogin.select(F.col("u_email").alias("email"), F.col("u_id").alias("other_u_id"))
