@@ -69,3 +69,48 @@ def run_until_caught_up(query_builder, checkpoint: str) -> None:
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
+
+
+def _committed_batches(spark: SparkSession, path: str) -> list[int]:
+    """Batch ids with a committed partition under ``path``."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    names = [s.getPath().getName() for s in fs.listStatus(p)]
+    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("batch_id="))
+
+
+def read_latest(spark: SparkSession, path: str, schema: StructType, keys: list[str],
+                values: list[str]) -> DataFrame:
+    """The newest row per key of a micro-batch changelog.
+
+    Reads the most recent snapshot (see :func:`compact_changelog`), if any,
+    plus only the micro-batches written after it.
+    """
+    snapshots = _committed_batches(spark, path + "_snapshot")
+    changes = read_batches(spark, path, schema)
+    if snapshots:
+        last = snapshots[-1]
+        snap = read_batches(spark, path + "_snapshot", schema).where(F.col("batch_id") == last)
+        changes = snap.unionByName(changes.where(F.col("batch_id") > last))
+    newest = F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
+    return (changes.groupBy(*keys).agg(newest)
+            .select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values]))
+
+
+def compact_changelog(spark: SparkSession, path: str, schema: StructType, keys: list[str],
+                      values: list[str], every: int = 100) -> None:
+    """Write a snapshot of the newest row per key once ``every`` micro-batches
+    have accumulated since the last one, so that readers stop scanning the
+    whole history. Earlier micro-batch partitions are left in place."""
+    batches = _committed_batches(spark, path)
+    if not batches:
+        return
+    snapshots = _committed_batches(spark, path + "_snapshot")
+    since = [b for b in batches if not snapshots or b > snapshots[-1]]
+    if len(since) < every:
+        return
+    latest = read_latest(spark, path, schema, keys, values)
+    write_batch(latest.select(*[f.name for f in schema.fields]), path + "_snapshot", batches[-1])

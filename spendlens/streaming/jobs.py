@@ -24,19 +24,14 @@ from spendlens.session import job_dir
 from spendlens.sources import tablestore as store
 from spendlens.sources.tables import (DELETE_REQUESTS, EXPENSE, EXPENSE_COLUMNS,
                                       EXPENSE_SUBMISSIONS, read_table, table_path)
-from spendlens.streaming.io import read_batches, read_stream, run_until_caught_up, write_batch
+from spendlens.streaming.io import (compact_changelog, read_batches, read_latest, read_stream,
+                                   run_until_caught_up, write_batch)
 
 
 def _root(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return out_dir or job_dir(spark, name)
 
 
-def _latest(changelog: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """The newest value of each key across micro-batches."""
-    newest = F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
-    return changelog.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
-
-
 # --- running spend -----------------------------------------------------------
 
 def stream_current_month_spend(spark: SparkSession, base_dir: str, as_of=D.AS_OF,
@@ -57,7 +52,8 @@ def stream_current_month_spend(spark: SparkSession, base_dir: str, as_of=D.AS_OF
     run_until_caught_up(totals.writeStream.outputMode("update").foreachBatch(
         lambda df, bid: write_batch(df, sink, bid)), store.join(root, "checkpoint"))
     schema = T.StructType([T.StructField("u_id", T.LongType()), T.StructField("month_spend", MONEY)])
-    return _latest(read_batches(spark, sink, schema), ["u_id"], ["month_spend"])
+    compact_changelog(spark, sink, schema, ["u_id"], ["month_spend"])
+    return read_latest(spark, sink, schema, ["u_id"], ["month_spend"])
 
 
 def stream_monthly_spend(spark: SparkSession, base_dir: str, out_dir: str | None = None,
@@ -82,7 +78,8 @@ def stream_monthly_spend(spark: SparkSession, base_dir: str, out_dir: str | None
         lambda df, bid: write_batch(df, sink, bid)), store.join(root, "checkpoint"))
     schema = T.StructType([T.StructField("u_id", T.LongType()), T.StructField("month_start", T.DateType()),
                            T.StructField("total", MONEY)])
-    return _latest(read_batches(spark, sink, schema), ["u_id", "month_start"], ["total"])
+    compact_changelog(spark, sink, schema, ["u_id", "month_start"], ["total"])
+    return read_latest(spark, sink, schema, ["u_id", "month_start"], ["total"])
 
 
 # --- deletes -------------------------------------------------------------------

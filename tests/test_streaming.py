@@ -74,3 +74,18 @@ def test_replayed_micro_batch_is_written_once(spark, scratch):
     write_batch(df.where("x > 2"), path, 1)
     back = read_batches(spark, path, T.StructType([T.StructField("x", T.LongType())]))
     assert sorted((r.batch_id, r.x) for r in back.collect()) == [(0, 0), (0, 1), (0, 2), (0, 3), (0, 4), (1, 3), (1, 4)]
+
+
+def test_changelog_snapshot_keeps_newest_values(spark, scratch):
+    from pyspark.sql import types as T
+    from spendlens.streaming.io import compact_changelog, read_latest, write_batch
+
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])
+    path = os.path.join(scratch, "log")
+    for b in range(4):
+        write_batch(spark.createDataFrame([(b % 2, b), (9, 100 + b)], schema), path, b)
+    compact_changelog(spark, path, schema, ["k"], ["v"], every=3)
+    write_batch(spark.createDataFrame([(0, 50)], schema), path, 4)
+    assert os.path.isdir(os.path.join(path + "_snapshot", "batch_id=3"))
+    got = sorted((r.k, r.v) for r in read_latest(spark, path, schema, ["k"], ["v"]).collect())
+    assert got == [(0, 50), (1, 3), (9, 103)]
