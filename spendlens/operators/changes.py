@@ -140,11 +140,15 @@ def judge_signups(signups: DataFrame, users: DataFrame, userlogin: DataFrame,
 
 
 def register_signups(signups: DataFrame, users: DataFrame, userlogin: DataFrame,
-                     colors: DataFrame, as_of) -> tuple[DataFrame, DataFrame]:
-    """New user rows for accepted signups, and the rejected signups with reasons."""
+                     colors: DataFrame, as_of, keep_seq: bool = False) -> tuple[DataFrame, DataFrame]:
+    """New user rows for accepted signups, and the rejected signups with reasons.
+
+    With ``keep_seq`` each new row also carries its signup's ``seq``, which
+    lets a job record what it has already registered.
+    """
     judged = judge_signups(signups, users, userlogin, colors)
     accepted = with_rank(judged.where(F.col("reason").isNull()), "seq", "_rank")
-    new_users = accepted.select(
+    new_users = accepted.select(*(["seq"] if keep_seq else []),
         (max_or_zero(users, "u_id") + F.col("_rank")).alias("u_id"), "u_role",
         ts_lit(as_of).alias("registrationdate"), "u_primaryemail", "u_firstname", "u_lastname",
         display_name(F.col("u_firstname"), F.col("u_lastname")).alias("u_name"), "col_id")

@@ -18,10 +18,12 @@ from spendlens.plans import defaults as D
 from spendlens.session import job_dir
 from spendlens.sources import tablestore as store
 from spendlens.sources.tables import (BUDGET, EXPENSE, EXPENSE_COLUMNS, EXPENSE_SUBMISSIONS,
-                                      SCHEMAS, USERS, Ledger, read_ledger, read_table)
+                                      SCHEMAS, SIGNUPS, USERS, Ledger, read_ledger, read_table)
 
 INGESTED = T.StructType([T.StructField("seq", T.LongType())] + list(EXPENSE.fields))
 QUARANTINE = T.StructType(list(EXPENSE_SUBMISSIONS.fields) + [T.StructField("reason", T.StringType())])
+REGISTERED = T.StructType([T.StructField("seq", T.LongType())] + list(USERS.fields))
+SIGNUP_REJECTS = T.StructType(list(SIGNUPS.fields) + [T.StructField("reason", T.StringType())])
 
 
 def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
@@ -131,17 +133,35 @@ def apply_theme_requests(spark: SparkSession, base_dir: str, out_dir: str | None
 
 def register_signups(spark: SparkSession, base_dir: str, as_of=D.AS_OF,
                      out_dir: str | None = None) -> DataFrame:
-    """Insert accepted signups as users with new ids; append their logins; keep rejects."""
+    """Insert accepted signups as users with new ids; append their logins; keep rejects.
+
+    New users are appended together with their signup ``seq``; a rerun over
+    the same output skips every signup already registered or rejected, treats
+    earlier registrations as existing users (ids and emails), and appends any
+    login still missing for a registered user, so a stopped run can be
+    repeated without losing or repeating a user.
+    """
     root = _out(spark, out_dir, "register_signups")
     t = Ledger(spark, base_dir)
-    new_users, rejected = changes.register_signups(t.signups, t.users, t.userlogin, t.colors, as_of)
     users_path = store.join(root, "users_appended")
+    rejected_path = store.join(root, "rejected")
+    logins_path = store.join(root, "userlogin_appended")
+    registered = store.read_or_empty(spark, users_path, REGISTERED)
+    rejected_before = store.read_or_empty(spark, rejected_path, SIGNUP_REJECTS)
+    done = registered.select("seq").unionByName(rejected_before.select("seq"))
+    pending = t.signups.join(done, "seq", "left_anti")
+    users_now = t.users.unionByName(registered.select(*USERS.fieldNames()))
+    logins_now = t.userlogin.unionByName(
+        registered.select(F.col("u_primaryemail").alias("u_email"), "u_id"))
+    new_users, rejected = changes.register_signups(pending, users_now, logins_now, t.colors, as_of,
+                                                   keep_seq=True)
     store.append(new_users, users_path)
-    written = store.read(spark, users_path, USERS)
-    store.append(written.select("u_id", F.col("u_primaryemail").alias("u_email")),
-                 store.join(root, "userlogin_appended"))
-    store.append(rejected, store.join(root, "rejected"))
-    return written
+    store.append(rejected, rejected_path)
+    all_registered = store.read(spark, users_path, REGISTERED)
+    have_login = store.read_or_empty(spark, logins_path, SCHEMAS["userlogin"]).select("u_id")
+    store.append(all_registered.join(have_login, "u_id", "left_anti")
+                 .select(F.col("u_primaryemail").alias("u_email"), "u_id"), logins_path)
+    return all_registered.select(*USERS.fieldNames())
 
 
 def append_logins(spark: SparkSession, base_dir: str, as_of=D.AS_OF) -> DataFrame:

@@ -157,3 +157,12 @@ def test_budget_requests_leave_one_active_version_per_touched_month(spark):
     last = applied.groupBy("u_id", F.trunc("changed_at", "month").alias("m")).agg(F.max("seq").alias("s"))
     assert new.count() == t["budget"].count() + applied.count()
     assert last.count() == touched.count()
+
+
+def test_signup_registration_resumes_without_repeats(spark, scratch):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    first = batch.register_signups(spark, base, out_dir=scratch)
+    again = batch.register_signups(spark, base, out_dir=scratch)
+    assert rows(first, *first.columns) == rows(again, *again.columns)
+    logins = spark.read.parquet(os.path.join(scratch, "userlogin_appended"))
+    assert logins.count() == first.count() == logins.select("u_id").distinct().count()
