@@ -106,3 +106,17 @@ def test_unusual_flags_catch_amounts_a_thousand_times_too_large(spark):
     rows.append((100, 1, 2, T(2022, 2, 1), 5, False))
     flagged = analytics.unusual_expense_flags(expense(spark, rows)).collect()
     assert [r.ex_id for r in flagged] == [99]
+
+
+def test_unusual_flags_find_every_grossly_inflated_price(spark, base, distinct_live):
+    from statistics import median
+
+    by_cat = defaultdict(list)
+    for _, _, cat, _, price, _ in distinct_live:
+        if price > 0:
+            by_cat[cat].append(price)
+    med = {cat: median(v) for cat, v in by_cat.items()}
+    inflated = {ex for ex, _, cat, _, price, _ in distinct_live if cat in med and price > 300 * med[cat]}
+    flagged = {r.ex_id for r in reports.unusual_expense_flags(spark, base).collect()}
+    assert inflated and inflated <= flagged
+    assert len(flagged - inflated) <= max(5, len(inflated) // 10)
