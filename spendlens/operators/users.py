@@ -71,9 +71,14 @@ def resolve_login_emails(emails: DataFrame, userlogin: DataFrame) -> DataFrame:
 
 
 def shared_login_emails(userlogin: DataFrame) -> DataFrame:
-    """Login emails that two or more distinct users can sign in with."""
-    return (userlogin.where(F.col("u_id").isNotNull())
-            .groupBy("u_email").agg(F.countDistinct("u_id").alias("n_users"))
+    """Login emails that two or more distinct users can sign in with.
+
+    Distinct (email, user) pairs are formed first, shuffled on both columns,
+    and only then counted per email with a partial count, so an email shared
+    by a very large number of users is never gathered in one task.
+    """
+    pairs = userlogin.where(F.col("u_id").isNotNull()).select("u_email", "u_id").distinct()
+    return (pairs.groupBy("u_email").agg(F.count("*").alias("n_users"))
             .where(F.col("n_users") >= 2))
 
 
