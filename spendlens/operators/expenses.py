@@ -152,6 +152,12 @@ def filter_expenses(expense: DataFrame, category: DataFrame, u_id: int | None =
     return attach_category(unique_expenses(rows, already_unique), category).select(*VIEW_COLUMNS)
 
 
+def year_to_date(as_of) -> tuple[str, str]:
+    """The comparison page's default range: 1 January of as_of's year through as_of."""
+    text = str(as_of)
+    return f"{text[:4]}-01-01 00:00:00", text
+
+
 # The history page's named date ranges, in the order it offers them.
 NAMED_PERIODS = ["today", "last_7_days", "last_30_days", "this_month", "last_month"]
 

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spendlens.operators import changes, ingest, quality, users
+from spendlens.operators import changes, ingest, quality, timeseries, users
+from spendlens.operators.expenses import year_to_date
 from spendlens.plans import defaults as D
 from spendlens.session import job_dir
 from spendlens.sources import tablestore as store
@@ -250,8 +251,6 @@ def nightly_ledger_refresh(spark: SparkSession, base_dir: str, as_of=D.AS_OF,
 
     Returns one row per step with the table it wrote and its row count.
     """
-    from spendlens.operators import timeseries
-
     root = _out(spark, out_dir, "nightly_ledger_refresh")
     t = Ledger(spark, base_dir)
     steps = []
@@ -303,8 +302,8 @@ def nightly_ledger_refresh(spark: SparkSession, base_dir: str, as_of=D.AS_OF,
                                                 already_unique=True),
                         store.join(root, "dashboard"))
     steps.append(("dashboard_summary", "dashboard"))
-    start = f"{str(as_of)[:4]}-01-01 00:00:00"
-    store.write_version(timeseries.monthly_comparison(all_users, expense, t.category, start, as_of,
+    start, end = year_to_date(as_of)
+    store.write_version(timeseries.monthly_comparison(all_users, expense, t.category, start, end,
                                                       already_unique=True),
                         store.join(root, "monthly_comparison"))
     steps.append(("monthly_comparison", "monthly_comparison"))

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendlens.operators import (aggregates, analytics, budgets, categories, expenses,
+from spendlens.operators import (aggregates, analytics, budgets, categories, expenses, ingest,
                                  timeseries, users)
 from spendlens.plans import defaults as D
 from spendlens.sources.tables import Ledger, read_table
+from spendlens.streaming import jobs as stream_jobs
 
 
 # --- series ---------------------------------------------------------------
@@ -353,10 +354,8 @@ def top_expense_names(spark: SparkSession, base_dir: str, k: int = 5) -> DataFra
 
 def suggest_expense_category(spark: SparkSession, base_dir: str) -> DataFrame:
     """Suggested categories for the accepted submissions of the batch."""
-    from spendlens.operators.ingest import validate_expense_submissions
-
     t = Ledger(spark, base_dir)
-    accepted = validate_expense_submissions(t.expense_submissions, t.users).where("accepted")
+    accepted = ingest.validate_expense_submissions(t.expense_submissions, t.users).where("accepted")
     return analytics.suggest_expense_category(t.expense, t.category, accepted)
 
 
@@ -380,7 +379,5 @@ def budget_overrun_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Batch form of the streaming overrun alerts: per user and month, the
     expense (in entry order) whose running live total first exceeded the
     budget in force, computed over the whole table at once."""
-    from spendlens.streaming.jobs import budget_overrun_alerts as alerts
-
     t = Ledger(spark, base_dir)
-    return alerts(t.expense, t.budget)
+    return stream_jobs.budget_overrun_alerts(t.expense, t.budget)
