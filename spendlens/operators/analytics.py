@@ -160,13 +160,16 @@ def holdout_accuracy(expense: DataFrame, category: DataFrame) -> DataFrame:
 
 
 def forecast_next_month_spend(expense: DataFrame, as_of, history_months: int = 6,
-                              already_unique: bool = False) -> DataFrame:
+                              cap_factor: float = 5.0, already_unique: bool = False) -> DataFrame:
     """Forecast each active user's live spending for the month after as_of's month.
 
-    History is the ``history_months`` whole months before as_of's month plus
-    as_of's month itself, gap-filled with 0. The forecast is a weighted
-    average of the whole months (weights 1..N, most recent heaviest), floored
-    at 0. A user is active when they have live spending in the history window.
+    History is the ``history_months`` whole months before as_of's month,
+    gap-filled with 0. Each month is first capped at ``cap_factor`` times the
+    user's median month with spending, so a single purchase entered a
+    thousand times too large does not dominate; the forecast is then the
+    weighted average of the capped months (weights 1..N, most recent
+    heaviest), floored at 0. A user is active when they have live spending in
+    the history window or in as_of's month so far.
     """
     cur = month_start(ts_lit(as_of))
     lo = F.add_months(cur, -history_months)
@@ -176,14 +179,18 @@ def forecast_next_month_spend(expense: DataFrame, as_of, history_months: int = 6
     monthly = (rows.where((m >= lo) & (m <= cur))
                .groupBy("u_id", m.alias("month_start")).agg(F.sum("price").alias("t")))
     idx = F.months_between(cur, F.col("month_start")).cast("int")
-    weight = (F.lit(history_months + 1) - idx).cast("decimal(10,0)")
-    whole = idx >= 1
-    per_user = monthly.groupBy("u_id").agg(
-        F.sum(F.when(whole, F.col("t") * weight)).alias("_wsum"),
+    whole = monthly.where(idx >= 1)
+    typical = (whole.where(F.col("t") > 0).groupBy("u_id")
+               .agg(F.median(F.col("t").cast("double")).alias("_typical")))
+    capped = F.when(F.col("_typical").isNull(), F.col("t").cast("double")).otherwise(
+        F.least(F.col("t").cast("double"), F.col("_typical") * F.lit(cap_factor)))
+    weight = (F.lit(history_months + 1) - idx).cast("double")
+    per_user = monthly.join(typical, "u_id", "left").groupBy("u_id").agg(
+        F.sum(F.when(idx >= 1, capped * weight)).alias("_wsum"),
         F.sum(F.when(idx == 0, F.col("t"))).alias("month_to_date"),
-        F.sum(F.when(whole, F.col("t"))).alias("_hist"))
+        F.sum(F.when(idx >= 1, F.col("t"))).alias("_hist"))
     wtotal = history_months * (history_months + 1) // 2
-    forecast = F.greatest(F.coalesce(F.col("_wsum"), F.lit(0)) / F.lit(wtotal), F.lit(0))
+    forecast = F.greatest(F.coalesce(F.col("_wsum"), F.lit(0.0)) / F.lit(float(wtotal)), F.lit(0.0))
     return per_user.select(
         "u_id", F.add_months(cur, 1).alias("forecast_month"),
         forecast.cast(MONEY).alias("forecast"),
@@ -216,3 +223,23 @@ def unusual_expense_flags(expense: DataFrame, factor: float = 100.0, min_history
             .withColumn("ratio", F.round(ratio.cast("double"), 2))
             .where(F.col("ratio") > factor)
             .select("ex_id", "u_id", "cat_id", "price", "typical_price", "ratio"))
+
+
+def forecast_backtest(expense: DataFrame, as_of, history_months: int = 6,
+                      already_unique: bool = False) -> DataFrame:
+    """Forecasts made at ``as_of`` next to the live spending that followed.
+
+    One row per user forecast at ``as_of``: the forecast for the next month,
+    the actual live spending of that month (0 if none) and the absolute error,
+    to monitor the forecast on history where the outcome is known.
+    """
+    forecast = forecast_next_month_spend(expense, as_of, history_months=history_months,
+                                         already_unique=already_unique)
+    nxt = F.add_months(month_start(ts_lit(as_of)), 1)
+    rows = unique_expenses(live_only(expense.select("ex_id", "u_id", "dateofpurchase", "price", "deleted"))
+                           .drop("deleted"), already_unique)
+    actual = (rows.where(month_start(F.col("dateofpurchase")) == nxt)
+              .groupBy("u_id").agg(money_sum(F.col("price")).alias("actual")))
+    out = forecast.join(actual, "u_id", "left").select(
+        "u_id", "forecast_month", "forecast", F.coalesce("actual", F.lit(0).cast(MONEY)).alias("actual"))
+    return out.withColumn("abs_error", F.abs(F.col("forecast") - F.col("actual")).cast(MONEY))

@@ -13,3 +13,5 @@ HISTORY_END_DATE = "2024-03-31"
 HISTORY_CATEGORY_ID = 6
 RANGE_START_TEXT = "01.03.2024"
 RANGE_END_TEXT = "31.03.2024"
+# A reference time whose following month is complete in the history, for backtests.
+BACKTEST_AS_OF = "2024-05-15 12:00:00"

@@ -381,3 +381,10 @@ def budget_overrun_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     budget in force, computed over the whole table at once."""
     t = Ledger(spark, base_dir)
     return stream_jobs.budget_overrun_alerts(t.expense, t.budget)
+
+
+def forecast_backtest(spark: SparkSession, base_dir: str, as_of=D.BACKTEST_AS_OF,
+                      ledger_path=None) -> DataFrame:
+    """Forecasts made at ``as_of`` next to the live spending of the month that followed."""
+    t = Ledger(spark, base_dir, ledger_path)
+    return analytics.forecast_backtest(t.expense, as_of, already_unique=t.unique)

@@ -120,3 +120,21 @@ def test_unusual_flags_find_every_grossly_inflated_price(spark, base, distinct_l
     flagged = {r.ex_id for r in reports.unusual_expense_flags(spark, base).collect()}
     assert inflated and inflated <= flagged
     assert len(flagged - inflated) <= max(5, len(inflated) // 10)
+
+
+def test_forecast_backtest_total_is_closer_than_forecasting_nothing(spark, base):
+    rows = reports.forecast_backtest(spark, base).collect()
+    assert rows and all(r.abs_error == abs(r.forecast - r.actual) for r in rows)
+    total_forecast = sum(r.forecast for r in rows)
+    total_actual = sum(r.actual for r in rows)
+    assert abs(total_forecast - total_actual) < abs(total_actual)
+
+
+def test_forecast_caps_a_month_inflated_by_one_outlier(spark):
+    # Made-up history: 100 a month, except one month with a purchase 1000 times too large.
+    rows = [(m, 1, 1, T(2024, m, 3), 100, False) for m in range(1, 6)]
+    rows.append((99, 1, 1, T(2023, 12, 5), 100000, False))
+    out = analytics.forecast_next_month_spend(expense(spark, rows), "2024-06-15 12:00:00").collect()
+    # Months Dec..May: 100000 capped at 5 x median(100, ..., 100000) = 500.
+    # (500 * 1 + 100 * (2 + 3 + 4 + 5 + 6)) / 21 = 119.05
+    assert out[0].forecast == Decimal("119.05")
