@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendlens.plans import defaults
 from spendlens.sources.tables import SCHEMAS, read_table
 
 LEDGER_VIEWS = ["users", "expense", "category", "budget", "colors", "userlogin"]
@@ -131,8 +132,8 @@ def register_ledger_functions(spark: SparkSession, base_dir: str) -> None:
         spark.sql(statement)
 
 
-def sql_callable_functions(spark: SparkSession, base_dir: str, start="2023-07-10 08:00:00",
-                           end="2024-06-20 00:00:00") -> DataFrame:
+def sql_callable_functions(spark: SparkSession, base_dir: str, start=defaults.START,
+                           end=defaults.END) -> DataFrame:
     """Register the functions and call the month comparison through SQL."""
     register_ledger_functions(spark, base_dir)
     return spark.sql(
