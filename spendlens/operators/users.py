@@ -30,10 +30,12 @@ def user_display_name(signups: DataFrame) -> DataFrame:
 
 
 def user_profiles_by_id(users: DataFrame) -> DataFrame:
+    """The profile looked up by user id: display name, primary email and role."""
     return users.select("u_id", "u_name", "u_primaryemail", "u_role")
 
 
 def theme_catalog(colors: DataFrame) -> DataFrame:
+    """Every theme a user can choose, as stored."""
     return colors.select("col_id", "col_name", "col_filename")
 
 
