@@ -6,7 +6,8 @@ the entry of a bin picked by its own random order (optimal densification).
 Bands of entries are bucket keys. Documents with equal shingle sets first
 collapse to one, then each bucket proposes a star, every member against one
 centre, so a bucket of n costs n - 1 pairs. Pairs are confirmed on the full
-shingle sets. Buckets that a star leaves apart go on to another centre.
+shingle sets. Members that a star leaves apart are compared with other centres
+in further turns. Components are computed once, from all confirmed pairs.
 """
 
 from __future__ import annotations
@@ -120,16 +121,16 @@ def crowded_buckets(signed: DataFrame) -> DataFrame:
 
 
 def star_pairs(members: DataFrame, turn: int) -> DataFrame:
-    """Distinct (low, high) pairs of bucket centres with members of other components.
+    """Distinct (low, high) pairs of bucket centres with members of other stars.
 
     The heaviest member is the centre on the first turn; later each bucket
-    draws one by lot. ``members`` holds (bucket, rep, weight, component).
+    draws one by lot. ``members`` holds (bucket, rep, weight, star).
     """
     lot = F.col("weight") if turn == 0 else F.xxhash64("rep", "bucket", F.lit(turn))
     centres = (members.groupBy("bucket").agg(
-        F.max(F.struct(lot.alias("lot"), "rep", "component")).alias("centre"),
-        F.min("component").alias("least"), F.max("component").alias("most")).where("least < most"))
-    return (members.join(centres, "bucket").where(F.col("component") != F.col("centre")["component"])
+        F.max(F.struct(lot.alias("lot"), "rep", "star")).alias("centre"),
+        F.min("star").alias("least"), F.max("star").alias("most")).where("least < most"))
+    return (members.join(centres, "bucket").where(F.col("star") != F.col("centre")["star"])
             .select(F.least("rep", F.col("centre")["rep"]).alias("low"), F.greatest("rep", F.col("centre")["rep"]).alias("high"))
             .distinct())
 
@@ -153,15 +154,15 @@ def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                          shingle_words: int = 5, percent: int = 80) -> DataFrame:
+                          shingle_words: int = 5, percent: int = 80, turns: int = 3) -> DataFrame:
     """(id, n_shingles, component, kept) per document.
 
     Two documents are linked when their shingle sets share ``percent`` of
     their union at least; a component is the smallest id that links lead to,
     and only that document is ``kept``. Texts without words link to nothing.
-    Rows without an id keep a null component and are kept. Star turns go on
-    until a turn finds no further link. A pair at exactly 80 % misses every
-    bucket with a probability of 0.00002.
+    Rows without an id keep a null component and are kept. A pair at exactly
+    80 % misses every bucket with a probability of 0.00002; more ``turns`` find
+    more of the links between documents that are far from every common centre.
     """
     signed = signatures(docs, doc_id, text, shingle_words).checkpoint()
     members = crowded_buckets(signed)
@@ -173,20 +174,17 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     wanted = members.select(F.col("rep").alias("id")).distinct()
     sets = (docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(wanted, "id", "left_semi")
             .select("id", shingles("text").alias("shingles")).checkpoint())
-    placed, links, groups, turn = members.withColumn("component", F.col("rep")), None, None, 0
-    while True:
+    placed, links = members.withColumn("star", F.col("rep")), None
+    for turn in range(turns):
         found = confirm(star_pairs(placed, turn), sets, percent).checkpoint()
-        if found.isEmpty():
-            break
         links = found if links is None else links.union(found)
-        groups = connected_components(links, "low", "high").select(F.col("node").alias("rep"), "component")
-        placed = (members.join(groups, "rep", "left").withColumn("component", F.coalesce("component", "rep")))
-        turn += 1
-    reps = signed.where(F.col("set_key").isNotNull()).groupBy("set_key").agg(F.min("id").alias("rep"))
-    if groups is not None:
-        reps = reps.join(groups, "rep", "left").select("set_key", F.coalesce("component", "rep").alias("component"))
-    else:
-        reps = reps.select("set_key", F.col("rep").alias("component"))
+        # Members linked to one centre need no comparison with each other.
+        ends = links.select(F.col("low").alias("rep"), F.col("high").alias("other")).union(links.select("high", "low"))
+        stars = ends.groupBy("rep").agg(F.min(F.least("rep", "other")).alias("star"))
+        placed = members.join(stars, "rep", "left").withColumn("star", F.coalesce("star", "rep"))
+    groups = connected_components(links, "low", "high").select(F.col("node").alias("rep"), "component")
+    reps = (signed.where(F.col("set_key").isNotNull()).groupBy("set_key").agg(F.min("id").alias("rep"))
+            .join(groups, "rep", "left").select("set_key", F.coalesce("component", "rep").alias("component")))
     return (signed.drop("bands").join(reps, "set_key", "left")
             .select("id", "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component"))
             .withColumn("kept", F.coalesce(F.col("id") == F.col("component"), F.lit(True))))
