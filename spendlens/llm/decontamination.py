@@ -106,8 +106,10 @@ class PassageIndex:
         found: dict[tuple[int, int], tuple[int, int, int, int]] = {}
         for i, b in bands[hits >= self.bound[bands[:, 0]]]:
             passage, width = self.passages[i], int(self.budget[i]) + 1
-            begin = max(0, b * width)
-            edits, end = banded_edits(passage, raw[begin:(b + 2) * width + len(passage)], (b + 2) * width - begin)
+            begin = int(b) * width
+            # A copy may lack the passage's first bytes; fillers before the text stand in for them.
+            stretch = bytes(max(0, -begin)) + raw[max(0, begin):max(0, begin + 2 * width + len(passage))]
+            edits, end = banded_edits(passage, stretch, 2 * width)
             if edits <= self.budget[i]:
                 stop = begin + end
                 near = next((k for k in found if k[0] == i and abs(k[1] - stop) <= width), (i, stop))

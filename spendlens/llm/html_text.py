@@ -16,6 +16,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from spendlens.llm.corpus import read_corpus
 
@@ -127,7 +128,7 @@ def main_text(html: str | None) -> str:
                      if not line[3] and (not region or region in line[2] or line[4] and i < first))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def main_text_of(pages: pd.Series) -> pd.Series:
     return pages.map(main_text, na_action=None)
 

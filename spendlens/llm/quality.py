@@ -19,6 +19,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from spendlens.llm.corpus import fresh_name, held_out, read_corpus
 
@@ -79,7 +80,7 @@ def isotonic(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return np.concatenate([np.full(int(n), v) for v, _, n in blocks])
 
 
-@F.pandas_udf("array<double>")
+@F.pandas_udf(ArrayType(DoubleType()))
 def statistics_of(texts: pd.Series) -> pd.Series:
     return pd.Series([text_statistics(t) for t in texts])
 
@@ -99,10 +100,10 @@ def train_quality_model(labelled: DataFrame, text: str = "text", label: str = "q
     if dict(labelled.dtypes)[text] == "string":
         rows = rows.withColumn("stats", statistics_of("stats"))
     rows = rows.checkpoint()
+    if rows.isEmpty():
+        return None
     moments = rows.select(Summarizer.metrics("count", "mean", "std").summary(array_to_vector("stats")).alias("m")).select(
         "m.count", vector_to_array("m.mean").alias("mean"), vector_to_array("m.std").alias("std")).first()
-    if not moments or not moments["count"]:
-        return None
     rng, scale = np.random.default_rng(seed), np.array(moments["std"])
     model = QualityModel(np.array(moments["mean"]), np.where(scale > 1e-9, scale, 1.0),
                          rng.normal(0, 1 / np.sqrt(len(STATISTICS)), (len(STATISTICS), waves)),
