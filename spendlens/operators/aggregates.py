@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.dates import as_ts, month_start, next_month_start, ts_lit
-from spendlens.functions.dims import bounded_broadcast
 from spendlens.functions.money import money_sum, or_zero
 from spendlens.operators.expenses import (expenses_in_named_period, filter_expenses, live_only,
                                           purchased_between, unique_expenses)
@@ -32,7 +31,7 @@ def period_totals_by_category(expense: DataFrame, category: DataFrame, as_of,
     """Category-name totals for each named period of the history page."""
     rows = expenses_in_named_period(expense, as_of, columns=("ex_id", "u_id", "cat_id", "price"),
                                     already_unique=already_unique)
-    names = bounded_broadcast(category.select("cat_id", "cat_name"))
+    names = category.select("cat_id", "cat_name")
     return (rows.join(names, "cat_id")
             .groupBy("u_id", "period", "cat_name").agg(money_sum(F.col("price")).alias("total")))
 

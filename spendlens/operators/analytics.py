@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.dates import month_start, ts_lit
-from spendlens.functions.dims import bounded_broadcast
 from spendlens.functions.money import MONEY, money_sum
 from spendlens.functions.text import normalize_name
 from spendlens.operators.expenses import live_only, unique_expenses
@@ -126,7 +125,7 @@ def labelled_expenses(expense: DataFrame, category: DataFrame,
     """Distinct live expenses whose category exists: ``(ex_id, ex_name, cat_id)``."""
     rows = unique_expenses(live_only(expense.select("ex_id", "ex_name", "cat_id", "deleted"))
                            .drop("deleted"), already_unique)
-    return rows.join(bounded_broadcast(category.select("cat_id")), "cat_id", "left_semi")
+    return rows.join(category.select("cat_id"), "cat_id", "left_semi")
 
 
 def split_holdout(labelled: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.dates import as_ts, month_start, ts_lit
-from spendlens.functions.dims import bounded_broadcast
 from spendlens.operators.expenses import unique_expenses
 from spendlens.operators.serial import max_or_zero, with_rank
 from spendlens.operators.users import display_name
@@ -90,7 +89,7 @@ def apply_budget_requests(budget: DataFrame, requests: DataFrame, users: DataFra
 def apply_theme_requests(users: DataFrame, colors: DataFrame,
                          requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Users with their latest accepted theme; (users, rejected requests)."""
-    themes = bounded_broadcast(colors.select(F.col("col_id").alias("_theme")))
+    themes = colors.select(F.col("col_id").alias("_theme"))
     checked = requests.join(themes, requests.col_id == themes._theme, "left")
     accepted = checked.where(F.col("_theme").isNotNull()).select("seq", "u_id", "col_id")
     latest = accepted.groupBy("u_id").agg(F.max_by("col_id", "seq").alias("_new_col"))
@@ -123,7 +122,7 @@ def judge_signups(signups: DataFrame, users: DataFrame, userlogin: DataFrame,
     repeated = (signups.where(F.col("u_primaryemail").isNotNull())
                 .groupBy(F.col("u_primaryemail").alias("_email")).count()
                 .where(F.col("count") > 1).select("_email", F.lit(True).alias("_repeated")))
-    themes = bounded_broadcast(colors.select(F.col("col_id").alias("_theme")))
+    themes = colors.select(F.col("col_id").alias("_theme"))
     s = (signups.join(themes, signups.col_id == themes._theme, "left")
          .join(taken, F.col("u_primaryemail") == taken._email, "left").drop("_email")
          .join(repeated, F.col("u_primaryemail") == repeated._email, "left").drop("_email"))

@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.dates import date_lit, parse_day, ts_lit
-from spendlens.functions.dims import bounded_broadcast
 
 VIEW_COLUMNS = ["ex_id", "ex_name", "cat_id", "u_id", "addeddatetime",
                 "lastmodificationdate", "dateofpurchase", "description", "price",
@@ -26,8 +25,8 @@ VIEW_COLUMNS = ["ex_id", "ex_name", "cat_id", "u_id", "addeddatetime",
 
 
 def unique_expenses(expense: DataFrame, already_unique: bool = False) -> DataFrame:
-    """One row per ``ex_id``."""
-    return expense if already_unique else expense.dropDuplicates(["ex_id"])
+    """One row per expense; repeated rows are exact copies, which hash aggregation removes without a sort."""
+    return expense if already_unique else expense.distinct()
 
 
 def live_only(expense: DataFrame, include_deleted: bool = False) -> DataFrame:
@@ -59,7 +58,7 @@ def in_category(expense: DataFrame, category: DataFrame, category_id) -> DataFra
     """Expenses filed under ``category_id`` or directly under one of its children."""
     if all_categories_requested(category_id):
         return expense
-    ids = bounded_broadcast(matching_category_ids(category, category_id))
+    ids = matching_category_ids(category, category_id)
     return expense.join(ids, "cat_id", "left_semi")
 
 
@@ -118,7 +117,7 @@ def filter_by_date_range(expense: DataFrame, start: str | None = None,
 
 def attach_category(expense: DataFrame, category: DataFrame) -> DataFrame:
     """Left lookup of category name and parent id; unknown ids give NULLs."""
-    dim = bounded_broadcast(category.select("cat_id", "cat_name", "cat_superior_cat_id"))
+    dim = category.select("cat_id", "cat_name", "cat_superior_cat_id")
     return expense.join(dim, "cat_id", "left")
 
 

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.dates import (as_ts, month_sequence, month_start, month_text,
                                        next_month_start, ts_lit, year_text)
-from spendlens.functions.dims import bounded_broadcast
 from spendlens.functions.money import money_sum, or_zero, percent_change
 from spendlens.operators.categories import category_fanout
 from spendlens.operators.expenses import (all_categories_requested, in_category, live_only,
@@ -192,7 +191,7 @@ def category_monthly_comparison(users: DataFrame, expense: DataFrame, category:
         return users.where(F.lit(False)).select(
             "u_id", F.lit(None).cast("int").alias("root_id"), F.lit(None).cast("date").alias("month_start"),
             F.lit(None).cast("decimal(18,2)").alias("sum"), F.lit(None).cast("double").alias("difference"))
-    mapping = bounded_broadcast(root_of_category(category))
+    mapping = root_of_category(category)
     monthly = (_selected_with_cat(expense, start, end, already_unique)
                .join(mapping, "cat_id")
                .groupBy("u_id", "root_id", month_start(F.col("dateofpurchase")).alias("month_start"))
@@ -227,7 +226,7 @@ def root_category_monthly_spend(expense: DataFrame, category: DataFrame,
     A child is folded into its direct parent; a category without a parent
     stands for itself; unknown categories are dropped.
     """
-    groups = bounded_broadcast(category.select(
+    groups = (category.select(
         "cat_id", F.coalesce("cat_superior_cat_id", "cat_id").alias("group_id")))
     rows = live_only(expense.select("ex_id", "u_id", "cat_id", "dateofpurchase", "price", "deleted"))
     rows = unique_expenses(rows.drop("deleted"), already_unique)

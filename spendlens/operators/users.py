@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.functions.dims import bounded_broadcast
 from spendlens.functions.money import or_zero
 from spendlens.functions.text import INTEGER_TEXT
 from spendlens.operators.aggregates import month_spend_by_user
@@ -41,7 +40,7 @@ def theme_catalog(colors: DataFrame) -> DataFrame:
 
 def user_theme(users: DataFrame, colors: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Each user's theme, falling back to the default theme."""
-    themes = bounded_broadcast(colors.select(F.col("col_id").alias("theme_id"), "col_name", "col_filename"))
+    themes = colors.select(F.col("col_id").alias("theme_id"), "col_name", "col_filename")
     joined = users.select("u_id", *keep, "col_id").join(themes, F.col("col_id") == F.col("theme_id"), "left")
     found = F.col("theme_id").isNotNull()
     return joined.select(

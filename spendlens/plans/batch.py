@@ -280,8 +280,10 @@ def nightly_ledger_refresh(spark: SparkSession, base_dir: str, as_of=D.AS_OF,
     steps.append(("apply_theme_requests", "users_themed"))
 
     new_users, signup_rejects = changes.register_signups(t.signups, themed, t.userlogin, t.colors, as_of)
-    store.write_version(themed.unionByName(new_users), store.join(root, "users"))
-    store.write_version(changes.append_logins(t.userlogin, new_users), store.join(root, "userlogin"))
+    store.write_version(new_users, store.join(root, "users_registered"))
+    registered = store.read(spark, store.join(root, "users_registered"), USERS)
+    store.write_version(themed.unionByName(registered), store.join(root, "users"))
+    store.write_version(changes.append_logins(t.userlogin, registered), store.join(root, "userlogin"))
     store.write_version(signup_rejects, store.join(root, "signup_rejected"))
     all_users = store.read(spark, store.join(root, "users"), USERS)
     steps.append(("register_signups", "users"))

@@ -8,10 +8,6 @@ for "now" in every job that needs a current month or day.
 START = "2023-07-10 08:00:00"
 END = "2024-06-20 00:00:00"
 AS_OF = "2024-06-15 12:00:00"
-HISTORY_START_DATE = "2024-01-01"
-HISTORY_END_DATE = "2024-03-31"
 HISTORY_CATEGORY_ID = 6
-RANGE_START_TEXT = "01.03.2024"
-RANGE_END_TEXT = "31.03.2024"
 # A reference time whose following month is complete in the history, for backtests.
 BACKTEST_AS_OF = "2024-05-15 12:00:00"

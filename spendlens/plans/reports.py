@@ -79,8 +79,8 @@ def root_category_monthly_spend(spark: SparkSession, base_dir: str, ledger_path=
 
 # --- history --------------------------------------------------------------
 
-def filter_expenses(spark: SparkSession, base_dir: str, u_id=None, category_id=D.HISTORY_CATEGORY_ID,
-                    start_date=D.HISTORY_START_DATE, end_date=D.HISTORY_END_DATE,
+def filter_expenses(spark: SparkSession, base_dir: str, u_id=None, category_id=None,
+                    start_date=None, end_date=None,
                     include_deleted: bool = False, ledger_path=None) -> DataFrame:
     """The history page's selection for all users (or one): category with direct children,
     purchase days (end day whole) and deleted state, with category name and parent."""
@@ -98,8 +98,7 @@ def filter_by_category(spark: SparkSession, base_dir: str,
     return expenses.filter_by_category(t.expense, t.category, category_id)
 
 
-def filter_by_date_range(spark: SparkSession, base_dir: str, start=D.RANGE_START_TEXT,
-                         end=D.RANGE_END_TEXT) -> DataFrame:
+def filter_by_date_range(spark: SparkSession, base_dir: str, start=None, end=None) -> DataFrame:
     """Distinct expenses purchased between two ``dd.MM.yyyy`` days, the end day counted whole."""
     return expenses.filter_by_date_range(read_table(spark, base_dir, "expense"), start, end)
 
@@ -122,7 +121,7 @@ def expense_view(spark: SparkSession, base_dir: str, ledger_path=None) -> DataFr
 
 
 def expense_history(spark: SparkSession, base_dir: str, u_id=None, category_id=None,
-                    start_date=D.HISTORY_START_DATE, end_date=D.HISTORY_END_DATE,
+                    start_date=None, end_date=None,
                     include_deleted: bool = False, compat_end: bool = False,
                     ledger_path=None) -> DataFrame:
     """The history listing ordered by user, purchase time and id.
@@ -139,7 +138,7 @@ def expense_history(spark: SparkSession, base_dir: str, u_id=None, category_id=N
 
 
 def history_rows(spark: SparkSession, base_dir: str, u_id=None, category_id=None,
-                 start_date=D.HISTORY_START_DATE, end_date=D.HISTORY_END_DATE,
+                 start_date=None, end_date=None,
                  include_deleted: bool = False, compat_end: bool = False, ledger_path=None) -> DataFrame:
     """Full expense-view rows of the history selection, in listing order."""
     t = Ledger(spark, base_dir, ledger_path)
@@ -161,7 +160,7 @@ def expense_history_compat(spark: SparkSession, base_dir: str, **params) -> Data
 
 
 def sum_by_category(spark: SparkSession, base_dir: str, u_id=None, category_id=None,
-                    start_date=D.HISTORY_START_DATE, end_date=D.HISTORY_END_DATE,
+                    start_date=None, end_date=None,
                     include_deleted: bool = False, ledger_path=None) -> DataFrame:
     """Spending per user and category name over the history selection, for the pie chart."""
     t = Ledger(spark, base_dir, ledger_path)

@@ -1,8 +1,6 @@
--- The history listing: distinct live expenses purchased within the given days.
+-- The history listing: distinct live expenses.
 WITH ex AS (SELECT DISTINCT * FROM expense)
 SELECT ex.u_id, ex.dateofpurchase, ex.ex_id, ex.ex_name, ex.cat_id, c.cat_name, ex.price,
        ex.description, ex.deleted
 FROM ex LEFT JOIN category c ON c.cat_id = ex.cat_id
 WHERE NOT ex.deleted
-  AND ex.dateofpurchase >= DATE '${history_start_date}'
-  AND ex.dateofpurchase < DATE '${history_end_date}' + INTERVAL 1 DAY

@@ -3,8 +3,6 @@ WITH ex AS (SELECT DISTINCT * FROM expense),
 h AS (
   SELECT ex.*, c.cat_name FROM ex LEFT JOIN category c ON c.cat_id = ex.cat_id
   WHERE NOT ex.deleted
-    AND ex.dateofpurchase >= DATE '${history_start_date}'
-    AND ex.dateofpurchase < DATE '${history_end_date}' + INTERVAL 1 DAY
 )
 SELECT CAST(ex_id AS VARCHAR) AS id, ex_name AS name, CAST(cat_id AS VARCHAR) AS category_id,
        COALESCE(cat_name, '') AS category_name, CAST(u_id AS VARCHAR) AS user_id,

@@ -1,4 +1,2 @@
--- Distinct expenses (deleted included) purchased within two days, the end day whole.
+-- Distinct expenses (deleted included).
 SELECT DISTINCT ex_id, u_id, dateofpurchase FROM expense
-WHERE dateofpurchase >= DATE '${range_start_date}'
-  AND dateofpurchase < DATE '${range_end_date}' + INTERVAL 1 DAY

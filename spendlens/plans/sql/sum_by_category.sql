@@ -3,6 +3,4 @@ WITH ex AS (SELECT DISTINCT * FROM expense)
 SELECT ex.u_id, c.cat_name, CAST(SUM(ex.price) AS DECIMAL(18,2)) AS total
 FROM ex JOIN category c ON c.cat_id = ex.cat_id
 WHERE NOT ex.deleted
-  AND ex.dateofpurchase >= DATE '${history_start_date}'
-  AND ex.dateofpurchase < DATE '${history_end_date}' + INTERVAL 1 DAY
 GROUP BY 1, 2

@@ -17,21 +17,12 @@ from spendlens.plans import defaults
 _PACKAGE = os.path.dirname(os.path.dirname(__file__))
 SQL_DIRS = [os.path.join(_PACKAGE, "plans", "sql"), os.path.join(_PACKAGE, "streaming", "sql")]
 
-def _iso_day(text: str) -> str:
-    """``dd.MM.yyyy`` to ``yyyy-MM-dd``."""
-    day, month, year = text.split(".")
-    return f"{year}-{month}-{day}"
-
 
 DEFAULT_PARAMS = {
     "start": defaults.START,
     "end": defaults.END,
     "as_of": defaults.AS_OF,
-    "history_start_date": defaults.HISTORY_START_DATE,
-    "history_end_date": defaults.HISTORY_END_DATE,
     "history_category_id": str(defaults.HISTORY_CATEGORY_ID),
-    "range_start_date": _iso_day(defaults.RANGE_START_TEXT),
-    "range_end_date": _iso_day(defaults.RANGE_END_TEXT),
 }
 
 

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from spendlens.sources import tablestore as store
-
 
 def _is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -30,37 +29,35 @@ def read_stream(spark: SparkSession, path: str, schema: StructType,
     return reader.parquet(path)
 
 
-def _partition_written(spark: SparkSession, path: str, batch_id: int) -> bool:
+def _committed(spark: SparkSession, path: str) -> dict[int, str]:
+    """The folder of a finished attempt for every micro-batch under ``path``."""
     jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path, f"batch_id={batch_id}")
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
+    pattern = jvm.org.apache.hadoop.fs.Path(path, "batch_id=*/attempt=*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    attempts = sorted((s.getPath().getParent() for s in found or []), key=str, reverse=True)
+    return {int(a.getParent().getName().split("=")[1]): f"{path}/{a.getParent().getName()}/{a.getName()}" for a in attempts}
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Append one micro-batch as its own ``batch_id`` partition, exactly once.
+    """Append one micro-batch, exactly once.
 
-    A micro-batch replayed after a restart carries the same rows (the source
-    offsets are logged in the checkpoint); if an earlier attempt already
-    committed its partition, the replay writes nothing. An attempt that failed
-    before committing left no files in the partition (Spark's commit protocol
-    moves task output into place only at job commit).
+    Every attempt writes to a folder of its own, and only a finished one
+    carries Spark's success marker. A replay after a restart writes nothing if
+    an earlier attempt finished; what a broken attempt left is never read.
     """
-    spark = df.sparkSession
-    if _partition_written(spark, path, batch_id):
-        return
-    (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-     .write.mode("append").partitionBy("batch_id").parquet(path))
+    if batch_id not in _committed(df.sparkSession, path):
+        df.write.parquet(f"{path}/batch_id={batch_id}/attempt={uuid.uuid4()}")
 
 
 def read_batches(spark: SparkSession, path: str, schema: StructType,
-                 before_batch: int | None = None) -> DataFrame:
-    """All rows written by earlier micro-batches (optionally only those before one)."""
+                 before_batch: int | None = None, after_batch: int | None = None) -> DataFrame:
+    """All rows of finished micro-batches (optionally only those before or after one)."""
     full = StructType(list(schema.fields)).add("batch_id", LongType())
-    df = store.read_or_empty(spark, path, full)
-    if before_batch is not None:
-        df = df.where(F.col("batch_id") < before_batch)
-    return df
+    folders = [folder for batch, folder in _committed(spark, path).items()
+               if (before_batch is None or batch < before_batch) and (after_batch is None or batch > after_batch)]
+    if not folders:
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).option("basePath", path).parquet(*folders).select(*full.fieldNames())
 
 
 def run_until_caught_up(query_builder, checkpoint: str) -> None:
@@ -71,17 +68,6 @@ def run_until_caught_up(query_builder, checkpoint: str) -> None:
         raise q.exception()
 
 
-def _committed_batches(spark: SparkSession, path: str) -> list[int]:
-    """Batch ids with a committed partition under ``path``."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return []
-    names = [s.getPath().getName() for s in fs.listStatus(p)]
-    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("batch_id="))
-
-
 def read_latest(spark: SparkSession, path: str, schema: StructType, keys: list[str],
                 values: list[str]) -> DataFrame:
     """The newest row per key of a micro-batch changelog.
@@ -89,12 +75,10 @@ def read_latest(spark: SparkSession, path: str, schema: StructType, keys: list[s
     Reads the most recent snapshot (see :func:`compact_changelog`), if any,
     plus only the micro-batches written after it.
     """
-    snapshots = _committed_batches(spark, path + "_snapshot")
-    changes = read_batches(spark, path, schema)
-    if snapshots:
-        last = snapshots[-1]
-        snap = read_batches(spark, path + "_snapshot", schema).where(F.col("batch_id") == last)
-        changes = snap.unionByName(changes.where(F.col("batch_id") > last))
+    last = max(_committed(spark, path + "_snapshot"), default=None)
+    changes = read_batches(spark, path, schema, after_batch=last)
+    if last is not None:
+        changes = changes.unionByName(read_batches(spark, path + "_snapshot", schema, after_batch=last - 1))
     newest = F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
     return (changes.groupBy(*keys).agg(newest)
             .select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values]))
@@ -105,12 +89,9 @@ def compact_changelog(spark: SparkSession, path: str, schema: StructType, keys:
     """Write a snapshot of the newest row per key once ``every`` micro-batches
     have accumulated since the last one, so that readers stop scanning the
     whole history. Earlier micro-batch partitions are left in place."""
-    batches = _committed_batches(spark, path)
-    if not batches:
-        return
-    snapshots = _committed_batches(spark, path + "_snapshot")
-    since = [b for b in batches if not snapshots or b > snapshots[-1]]
+    last = max(_committed(spark, path + "_snapshot"), default=-1)
+    since = [batch for batch in _committed(spark, path) if batch > last]
     if len(since) < every:
         return
     latest = read_latest(spark, path, schema, keys, values)
-    write_batch(latest.select(*[f.name for f in schema.fields]), path + "_snapshot", batches[-1])
+    write_batch(latest.select(*[f.name for f in schema.fields]), path + "_snapshot", max(since))

@@ -44,11 +44,34 @@ def test_validation_reasons_in_order(spark):
     assert got[2].u_id is None and got[2].accepted is False
 
 
-def test_ranks_are_consecutive_in_order_across_partitions(spark):
-    df = spark.range(0, 5000, 3).withColumnRenamed("id", "seq").repartition(7)
-    ranked = with_rank(df, "seq", "rank", num_partitions=5)
-    got = sorted((r.seq, r.rank) for r in ranked.collect())
-    assert got == [(s, i + 1) for i, s in enumerate(range(0, 5000, 3))]
+def test_ranks_are_consecutive_in_order_at_any_size(spark, scratch):
+    df = spark.range(0, 90000, 3).select(F.col("id").alias("seq"), F.concat(F.lit("name "), "id").alias("name")).repartition(7)
+    with_rank(df, "seq").write.parquet(scratch + "/ranked")
+    got = sorted((r.seq, r["rank"]) for r in spark.read.parquet(scratch + "/ranked").collect())
+    assert got == [(s, i + 1) for i, s in enumerate(range(0, 90000, 3))]
+    assert with_rank(df.limit(0), "seq").count() == 0
+
+
+def test_logins_name_the_right_new_users(spark):
+    # Signups made up for the test.
+    signups = spark.range(20000).select(
+        F.col("id").alias("seq"), F.lit("User").alias("u_role"), F.concat("id", F.lit("@new.example")).alias("u_primaryemail"),
+        F.lit("A").alias("u_firstname"), F.lit("B").alias("u_lastname"), F.lit(1).alias("col_id")).repartition(9)
+    new, _ = changes.register_signups(signups, users(spark), table(spark, "userlogin", []), colors(spark), "2024-01-01 00:00:00",
+                                      keep_seq=True)
+    logins = changes.append_logins(table(spark, "userlogin", []), new)
+    top = users(spark).agg(F.max("u_id")).first()[0]
+    assert logins.where(F.concat(F.col("u_id") - top - 1, F.lit("@new.example")) == F.col("u_email")).count() == 20000
+
+
+def test_line_breaks_and_blank_names_are_rejected(spark):
+    # Form posts made up for the test: one field each ends in a line break; the last name is non-breaking spaces.
+    good = ["1", "Tea", "5", "2022-02-10T10:00", "3", None]
+    posts = [(i + 1, *[v + "\n" if i == k else v for k, v in enumerate(good)]) for i in (0, 2, 3, 4)]
+    posts.append((9, "1", "\u00a0\u00a0", *good[2:]))
+    v = ingest.validate_expense_submissions(table(spark, "submissions", posts), users(spark))
+    assert {r.seq: r.reason for r in v.collect()} == {
+        1: "unknown_user", 3: "bad_amount", 4: "bad_date", 5: "bad_category", 9: "empty_name"}
 
 
 def test_ingest_appends_once_even_when_rerun(spark, scratch):

@@ -1,5 +1,5 @@
-"""Hand-derived results on a small demo ledger: three users, 22 categories in
-two levels, three budgets and 27 purchases of user 1 in March-May 2022.
+"""Hand-derived results on a small demo ledger: three users, seven categories in
+two levels, three budgets and ten purchases of user 1 in September-November 2023.
 
 The rows are demo data made up for the test, not real purchases.
 """
@@ -13,61 +13,37 @@ from ledger_rows import T, d
 from spendlens.operators import aggregates, budgets, expenses, timeseries, users
 from spendlens.sources.tables import BUDGET, CATEGORY, COLORS, EXPENSE, USERS
 
-CATEGORIES = [
-    (1, "Food", None), (2, "Drinks", 1), (3, "Pet food", 1), (4, "Groceries", 1),
-    (5, "Restaurants/Dining", 1), (6, "Housing", None), (7, "Mortgage/Rent", 6), (8, "Property tax", 6),
-    (9, "Utilities", None), (10, "Electricity", 9), (11, "Water", 9), (12, "Garbage", 9), (13, "Phone", 9),
-    (14, "Internet", 9), (15, "Transportation", None), (16, "Fuel", 15), (17, "Car maintenance", 15),
-    (18, "Public transport", 15), (19, "Entertainment", None), (20, "Alcohol", 19), (21, "Vacations", 19),
-    (22, "Subscriptions", 19),
-]
+CATEGORIES = [(1, "Garden", None), (2, "Seeds", 1), (3, "Tools", 1), (4, "Music", None), (5, "Strings", 4),
+              (6, "Sheet music", 4), (7, "Travel", None)]
 
-# (ex_id, name, cat_id, purchase time, price)
+# (ex_id, name, cat_id, purchase time, price): 120.00 in September, 130.00 in October, 60.00 in November
 PURCHASES = [
-    (1, "Car repair", 17, T(2022, 5, 2, 15, 11, 11, 111111), "200.00"),
-    (2, "Fuel", 16, T(2022, 5, 3, 9, 44, 14, 111111), "100.00"),
-    (3, "Rent", 7, T(2022, 5, 4, 23, 10, 54, 111111), "350.00"),
-    (4, "Ginger Ale", 20, T(2022, 5, 5, 7, 32, 9, 111111), "22.50"),
-    (5, "Netflix", 22, T(2022, 5, 6, 10, 52, 39, 111111), "8.10"),
-    (6, "Cat food", 3, T(2022, 5, 7, 13, 1, 4, 111111), "10.20"),
-    (7, "Pizza", 1, T(2022, 5, 8, 15, 31, 4, 111111), "9.40"),
-    (8, "Canteen lunch", 22, T(2022, 5, 9, 15, 22, 4, 111111), "5.50"),
-    (9, "Coca-cola", 2, T(2022, 5, 10, 15, 44, 1, 111111), "2.50"),
-    (10, "Bottled water", 2, T(2022, 5, 11, 17, 18, 51, 111111), "0.80"),
-    (11, "Fine dining", 5, T(2022, 4, 8, 11, 11, 11, 111111), "400.00"),
-    (12, "Fuel", 16, T(2022, 4, 9, 12, 11, 11, 111111), "50.00"),
-    (13, "Rent", 7, T(2022, 4, 9, 13, 11, 11, 111111), "350.00"),
-    (14, "Ginger Ale barrel", 20, T(2022, 4, 10, 10, 32, 11, 111111), "56.50"),
-    (15, "Netflix", 22, T(2022, 4, 11, 11, 32, 11, 111111), "8.90"),
-    (16, "Cat food", 3, T(2022, 4, 12, 12, 32, 11, 111111), "12.30"),
-    (17, "Pizza", 1, T(2022, 4, 13, 13, 32, 11, 111111), "24.30"),
-    (18, "Canteen lunch", 22, T(2022, 4, 14, 18, 0, 11, 111111), "15.90"),
-    (19, "Fanta", 2, T(2022, 4, 15, 19, 0, 11, 111111), "1.80"),
-    (20, "Sprite", 2, T(2022, 4, 16, 20, 0, 11, 111111), "2.10"),
-    (21, "Sushi", 1, T(2022, 3, 17, 12, 12, 12, 222222), "34.90"),
-    (22, "Pizza", 1, T(2022, 3, 18, 13, 12, 12, 222222), "9.90"),
-    (23, "Rent", 7, T(2022, 3, 20, 13, 12, 12, 222222), "350.00"),
-    (24, "Spotify", 22, T(2022, 3, 21, 13, 2, 55, 222222), "5.50"),
-    (25, "Cinema tickets", 19, T(2022, 3, 22, 17, 34, 43, 222222), "40.60"),
-    (26, "Monthly bus ticket", 18, T(2022, 3, 23, 18, 34, 43, 222222), "33.20"),
-    (27, "Party shopping", 4, T(2022, 3, 25, 22, 19, 10, 222222), "99.90"),
+    (1, "Beech hedge", 1, T(2023, 9, 3, 8, 15), "80.00"),
+    (2, "Leek seed", 2, T(2023, 9, 12, 17, 40), "4.50"),
+    (3, "Violin strings", 5, T(2023, 9, 21, 12, 5), "35.50"),
+    (4, "Spade", 3, T(2023, 10, 2, 9, 30), "45.00"),
+    (5, "Train to the coast", 7, T(2023, 10, 14, 6, 55), "61.25"),
+    (6, "Organ recital", 4, T(2023, 10, 28, 19, 0), "23.75"),
+    (7, "Tulip bulbs", 1, T(2023, 11, 1, 0, 0), "12.00"),
+    (8, "Etudes", 6, T(2023, 11, 6, 15, 20), "18.00"),
+    (9, "Night bus", 7, T(2023, 11, 6, 23, 59), "3.00"),
+    (10, "Rake", 3, T(2023, 11, 19, 10, 10), "27.00"),
 ]
 
 
 @pytest.fixture(scope="module")
 def demo(spark):
     u = spark.createDataFrame([
-        (1, "Admin", T(2022, 1, 1), "admin@demo", "admin_first", "admin_last", "admin_first admin_last", 1),
-        (2, "User", T(2022, 1, 1), "jan@demo", "jan", "k", "jan k", 3),
-        (3, "User", T(2022, 1, 1), "joe@demo", "joe", "d", "joe d", 2)], USERS)
+        (1, "Admin", T(2023, 8, 1), "ines@garden.example", "Ines", "Holm", "Ines Holm", 2),
+        (2, "User", T(2023, 8, 2), "otto@garden.example", "Otto", "Falk", "Otto Falk", 1),
+        (3, "User", T(2023, 8, 3), "mira@garden.example", "Mira", "Lund", "Mira Lund", 3)], USERS)
     c = spark.createDataFrame(CATEGORIES, CATEGORY)
-    th = spark.createDataFrame([(1, "Pink", "pink.css"), (2, "Orange", "orange.css"), (3, "Gray", "gray.css")],
-                               COLORS)
-    e = spark.createDataFrame([(i, n, cat, 1, t, t, t, "craft ale" if i == 4 else None, Decimal(p), False)
+    th = spark.createDataFrame([(1, "Moss", "moss.css"), (2, "Slate", "slate.css"), (3, "Clay", "clay.css")], COLORS)
+    e = spark.createDataFrame([(i, n, cat, 1, t, t, t, None, Decimal(p), False)
                                for i, n, cat, t, p in PURCHASES], EXPENSE)
-    b = spark.createDataFrame([(1, d(1500), T(2022, 5, 1), 1, True, T(2022, 5, 1)),
-                               (2, d(2000), T(2022, 4, 1), 1, True, T(2022, 4, 1)),
-                               (3, d(500), T(2022, 3, 1), 1, True, T(2022, 3, 1))], BUDGET)
+    b = spark.createDataFrame([(1, d(90), T(2023, 11, 1), 1, True, T(2023, 11, 1)),
+                               (2, d(150), T(2023, 10, 1), 1, True, T(2023, 10, 1)),
+                               (3, d(110), T(2023, 9, 1), 1, True, T(2023, 9, 1))], BUDGET)
     return {"users": u, "category": c, "colors": th, "expense": e, "budget": b}
 
 
@@ -77,17 +53,18 @@ def series(demo, start, end, **kw):
 
 
 @pytest.mark.parametrize("start,end,kw,want", [
-    ("2022-03-01 00:00:00", "2022-05-31 00:00:00", {}, [("574.00", 0.0), ("921.80", 60.59), ("709.00", 23.51)]),
-    ("2022-03-01 00:00:00", "2022-05-31 00:00:00", {"compat": True},
-     [("875.00", 0.0), ("1019.00", 16.45), ("746.60", -14.67)]),
-    ("2022-03-01 00:00:00", "2022-05-31 00:00:00", {"category_id": 1},
-     [("144.70", 0.0), ("440.50", 204.42), ("22.90", -84.17)]),
-    ("2022-03-01 00:00:00", "2022-05-31 00:00:00", {"category_id": 2}, [("0.00", 0.0), ("3.90", 0.0), ("3.30", 0.0)]),
-    ("2022-03-01 00:00:00", "2022-05-31 00:00:00", {"category_id": 2, "compat": True},
-     [("44.80", 0.0), ("28.20", -37.05), ("12.70", -71.65)]),
-    ("2022-03-20 00:00:00", "2022-05-01 00:00:00", {}, [("529.20", 0.0), ("921.80", 74.18), ("709.00", 33.97)]),
-    ("2022-03-01 00:00:00", "2022-06-30 00:00:00", {},
-     [("574.00", 0.0), ("921.80", 60.59), ("709.00", 23.51), ("0.00", -100.0)]),
+    ("2023-09-01 00:00:00", "2023-11-30 00:00:00", {}, [("120.00", 0.0), ("130.00", 8.33), ("60.00", -50.0)]),
+    # A purchase in a parent category counts once more for each of its two children.
+    ("2023-09-01 00:00:00", "2023-11-30 00:00:00", {"compat": True},
+     [("280.00", 0.0), ("177.50", -36.60), ("84.00", -70.0)]),
+    ("2023-09-01 00:00:00", "2023-11-30 00:00:00", {"category_id": 1},
+     [("84.50", 0.0), ("45.00", -46.74), ("39.00", -53.84)]),
+    ("2023-09-01 00:00:00", "2023-11-30 00:00:00", {"category_id": 3}, [("0.00", 0.0), ("45.00", 0.0), ("27.00", 0.0)]),
+    ("2023-09-01 00:00:00", "2023-11-30 00:00:00", {"category_id": 2, "compat": True},
+     [("84.50", 0.0), ("0.00", -100.0), ("12.00", -85.79)]),
+    ("2023-09-10 00:00:00", "2023-11-05 00:00:00", {}, [("40.00", 0.0), ("130.00", 225.0), ("60.00", 50.0)]),
+    ("2023-09-01 00:00:00", "2023-12-20 00:00:00", {},
+     [("120.00", 0.0), ("130.00", 8.33), ("60.00", -50.0), ("0.00", -100.0)]),
 ])
 def test_month_comparison(demo, start, end, kw, want):
     assert series(demo, start, end, **kw) == [(Decimal(s), diff) for s, diff in want]
@@ -95,37 +72,37 @@ def test_month_comparison(demo, start, end, kw, want):
 
 def test_category_totals(demo):
     got = {r.cat_name: r.total for r in aggregates.sum_by_category(demo["expense"], demo["category"]).collect()}
-    want = {"Food": "78.50", "Drinks": "7.20", "Pet food": "22.50", "Groceries": "99.90",
-            "Restaurants/Dining": "400.00", "Mortgage/Rent": "1050.00", "Fuel": "150.00",
-            "Car maintenance": "200.00", "Public transport": "33.20", "Entertainment": "40.60",
-            "Alcohol": "79.00", "Subscriptions": "43.90"}
+    want = {"Garden": "92.00", "Seeds": "4.50", "Tools": "72.00", "Music": "23.75", "Strings": "35.50",
+            "Sheet music": "18.00", "Travel": "64.25"}
     assert got == {k: Decimal(v) for k, v in want.items()}
-    assert sum(got.values()) == Decimal("2204.80")
+    assert sum(got.values()) == Decimal("310.00")
 
 
-def test_history_end_day(demo):
+def test_history_filters(demo):
     def ids(**kw):
-        rows = expenses.filter_expenses(demo["expense"], demo["category"], start_date="2022-05-01",
-                                        end_date="2022-05-11", **kw)
-        return sorted(r.ex_id for r in rows.collect())
+        return sorted(r.ex_id for r in expenses.filter_expenses(demo["expense"], demo["category"], **kw).collect())
     assert ids() == list(range(1, 11))
-    assert ids(compat_end=True) == list(range(1, 10))
+    assert ids(category_id=1) == [1, 2, 4, 7, 10]
+    assert ids(start_date="2023-11-01", end_date="2023-11-06") == [7, 8, 9]
+    assert ids(start_date="2023-11-01", end_date="2023-11-06", compat_end=True) == [7]
+    days = expenses.filter_by_date_range(demo["expense"], "28.10.2023", "01.11.2023")
+    assert sorted(r.ex_id for r in days.collect()) == [6, 7]
 
 
 def test_dashboard_and_remaining_budget(demo):
     dash = {r.u_id: r for r in users.dashboard_summary(demo["users"], demo["budget"], demo["expense"],
-                                                      demo["colors"], "2022-05-15 12:00:00").collect()}
-    assert (dash[1].budget, dash[1].month_spend, dash[1].col_name) == (d(1500), d(709), "Pink")
+                                                      demo["colors"], "2023-11-25 12:00:00").collect()}
+    assert (dash[1].budget, dash[1].month_spend, dash[1].col_name) == (d(90), d(60), "Slate")
     assert (dash[2].budget, dash[2].month_spend, dash[3].budget) == (d(0), d(0), d(0))
     rem = {r.u_id: r.remaining for r in budgets.remaining_budget(
-        demo["users"], demo["budget"], demo["expense"], "2022-05-15 12:00:00").collect()}
-    assert rem == {1: d(791), 2: None, 3: None}
+        demo["users"], demo["budget"], demo["expense"], "2023-11-25 12:00:00").collect()}
+    assert rem == {1: d(30), 2: None, 3: None}
 
 
 def test_budget_per_month_carries_forward(demo, spark):
     got = [(r.month, r.budget) for r in budgets.budget_per_month(demo["budget"]).orderBy("month_start").collect()]
-    assert got == [("03", d(500)), ("04", d(2000)), ("05", d(1500))]
+    assert got == [("09", d(110)), ("10", d(150)), ("11", d(90))]
     moved = demo["budget"].withColumn("b_starting_date", F.when(
-        F.col("b_id") == 1, F.lit(T(2022, 7, 1)).cast("timestamp_ntz")).otherwise(F.col("b_starting_date")))
+        F.col("b_id") == 1, F.lit(T(2024, 1, 1)).cast("timestamp_ntz")).otherwise(F.col("b_starting_date")))
     got = [(r.month, r.budget) for r in budgets.budget_per_month(moved).orderBy("month_start").collect()]
-    assert got == [("03", d(500)), ("04", d(2000)), ("05", d(2000)), ("06", d(2000)), ("07", d(1500))]
+    assert got == [("09", d(110)), ("10", d(150)), ("11", d(150)), ("12", d(150)), ("01", d(90))]

@@ -89,3 +89,17 @@ def test_changelog_snapshot_keeps_newest_values(spark, scratch):
     assert os.path.isdir(os.path.join(path + "_snapshot", "batch_id=3"))
     got = sorted((r.k, r.v) for r in read_latest(spark, path, schema, ["k"], ["v"]).collect())
     assert got == [(0, 50), (1, 3), (9, 103)]
+
+
+def test_a_replay_ignores_what_a_broken_attempt_left(spark, scratch):
+    from pyspark.sql.types import LongType, StructField, StructType
+
+    from spendlens.streaming.io import read_batches, write_batch
+    schema = StructType([StructField("x", LongType())])
+    rows, path = spark.range(5).select(F.col("id").alias("x")), scratch + "/table"
+    broken = path + "/batch_id=0/attempt=broken"
+    rows.limit(2).write.parquet(broken)
+    os.remove(broken + "/_SUCCESS")
+    assert read_batches(spark, path, schema).count() == 0
+    write_batch(rows, path, 0)
+    assert sorted(r.x for r in read_batches(spark, path, schema).collect()) == [0, 1, 2, 3, 4]
