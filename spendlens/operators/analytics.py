@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlens.functions.dates import month_start, ts_lit
-from spendlens.functions.money import MONEY, money_sum
+from spendlens.functions.dates import as_ts, month_start, ts_lit
+from spendlens.functions.money import MONEY, money_sum, or_zero
 from spendlens.functions.text import normalize_name
 from spendlens.operators.expenses import live_only, unique_expenses
 
@@ -158,87 +158,75 @@ def holdout_accuracy(expense: DataFrame, category: DataFrame) -> DataFrame:
         F.count("*").alias("held_out"))
 
 
-def forecast_next_month_spend(expense: DataFrame, as_of, history_months: int = 6,
-                              cap_factor: float = 5.0, already_unique: bool = False) -> DataFrame:
+def forecast_next_month_spend(expense: DataFrame, as_of, half_life_months: float = 12.0,
+                              already_unique: bool = False) -> DataFrame:
     """Forecast each active user's live spending for the month after as_of's month.
 
-    History is the ``history_months`` whole months before as_of's month,
-    gap-filled with 0. Each month is first capped at ``cap_factor`` times the
-    user's median month with spending, so a single purchase entered a
-    thousand times too large does not dominate; the forecast is then the
-    weighted average of the capped months (weights 1..N, most recent
-    heaviest), floored at 0. A user is active when they have live spending in
-    the history window or in as_of's month so far.
+    The forecast is a weighted median of the user's whole months, from the
+    first one with spending on; months without spending count as 0, and a
+    month's weight halves every ``half_life_months``. A median is not moved by
+    one purchase entered a thousand times too large. Only expenses made and
+    entered by ``as_of`` count. A user without a whole month yet gets 0.
+    ``avg_month`` is the plain mean of the same months.
     """
-    cur = month_start(ts_lit(as_of))
-    lo = F.add_months(cur, -history_months)
-    rows = unique_expenses(live_only(expense.select("ex_id", "u_id", "dateofpurchase", "price", "deleted"))
-                           .drop("deleted"), already_unique)
-    m = month_start(F.col("dateofpurchase"))
-    monthly = (rows.where((m >= lo) & (m <= cur))
-               .groupBy("u_id", m.alias("month_start")).agg(F.sum("price").alias("t")))
-    idx = F.months_between(cur, F.col("month_start")).cast("int")
-    whole = monthly.where(idx >= 1)
-    typical = (whole.where(F.col("t") > 0).groupBy("u_id")
-               .agg(F.median(F.col("t").cast("double")).alias("_typical")))
-    capped = F.when(F.col("_typical").isNull(), F.col("t").cast("double")).otherwise(
-        F.least(F.col("t").cast("double"), F.col("_typical") * F.lit(cap_factor)))
-    weight = (F.lit(history_months + 1) - idx).cast("double")
-    per_user = monthly.join(typical, "u_id", "left").groupBy("u_id").agg(
-        F.sum(F.when(idx >= 1, capped * weight)).alias("_wsum"),
-        F.sum(F.when(idx == 0, F.col("t"))).alias("month_to_date"),
-        F.sum(F.when(idx >= 1, F.col("t"))).alias("_hist"))
-    wtotal = history_months * (history_months + 1) // 2
-    forecast = F.greatest(F.coalesce(F.col("_wsum"), F.lit(0.0)) / F.lit(float(wtotal)), F.lit(0.0))
-    return per_user.select(
-        "u_id", F.add_months(cur, 1).alias("forecast_month"),
-        forecast.cast(MONEY).alias("forecast"),
-        (F.coalesce(F.col("_hist"), F.lit(0)) / F.lit(history_months)).cast(MONEY).alias("avg_month"),
-        F.coalesce(F.col("month_to_date"), F.lit(0)).cast(MONEY).alias("month_to_date"))
-
-
-def unusual_expense_flags(expense: DataFrame, factor: float = 100.0, min_history: int = 5,
+    now = ts_lit(as_of)
+    cur = month_start(now)
+    rows = live_only(expense.where((F.col("dateofpurchase") <= now) & (F.col("addeddatetime") <= now))
+                     .select("ex_id", "u_id", "dateofpurchase", "price", "deleted")).drop("deleted")
+    age = F.months_between(cur, month_start(F.col("dateofpurchase"))).cast("int")
+    monthly = unique_expenses(rows, already_unique).groupBy("u_id", age.alias("age")).agg(F.sum("price").alias("t"))
+    # One entry per month of a user's history, so the map stays small however many purchases there are.
+    months = (monthly.groupBy("u_id").agg(F.map_from_entries(F.collect_list(F.struct("age", "t"))).alias("totals"),
+                                          F.max("age").alias("oldest"))
+              .select("u_id", "totals", F.explode(F.sequence(F.lit(0), F.col("oldest"))).alias("age"))
+              .select("u_id", "age", F.coalesce(F.try_element_at("totals", F.col("age")), F.lit(0)).cast(MONEY).alias("t")))
+    weight = F.when(F.col("age") == 0, 0).otherwise(
+        F.ceil(F.lit(1e6) * F.pow(F.lit(0.5), F.col("age") / F.lit(half_life_months)))).cast("bigint")
+    forecast = F.coalesce(F.percentile("t", 0.5, weight), F.lit(0.0))
+    return months.groupBy("u_id").agg(
+        F.greatest(forecast, F.lit(0.0)).cast(MONEY).alias("forecast"),
+        F.coalesce(F.avg(F.when(F.col("age") > 0, F.col("t"))), F.lit(0)).cast(MONEY).alias("avg_month"),
+        F.sum(F.when(F.col("age") == 0, F.col("t"))).cast(MONEY).alias("month_to_date"),
+    ).select("u_id", F.add_months(cur, 1).alias("forecast_month"), "forecast", "avg_month", "month_to_date")
+
+
+def unusual_expense_flags(expense: DataFrame, factor: float = 100.0, category_weight: float = 5.0,
                           already_unique: bool = False) -> DataFrame:
     """Flag live expenses whose price is far from what the user usually pays there.
 
-    The typical price is the approximate median of the user's prices in that
-    category when the user has at least ``min_history`` of them, else the
-    category's median over all users. A price more than ``factor`` times the
-    typical one is flagged. Medians come from
-    mergeable sketches; the per-key statistics are joined back with a
-    broadcast only when their row count is proven small.
+    The typical price is a geometric mean of the user's median price in that
+    category, weighted by the number of the user's purchases there, and the
+    category's usual price over all users, weighted as ``category_weight``
+    purchases. A price more than ``factor`` times the typical one is flagged.
+    All figures come from one small aggregate per user and category.
     """
     rows = unique_expenses(live_only(expense.select("ex_id", "u_id", "cat_id", "price", "deleted"))
                            .drop("deleted"), already_unique)
-    pos = rows.where(F.col("price") > 0)
-    per_user = pos.groupBy("u_id", "cat_id").agg(
-        F.percentile_approx("price", 0.5, 1000).alias("user_median"), F.count("*").alias("user_n"))
-    per_cat = pos.groupBy("cat_id").agg(F.percentile_approx("price", 0.5, 1000).alias("cat_median"))
-    joined = rows.join(per_user, ["u_id", "cat_id"], "left").join(per_cat, "cat_id", "left")
-    typical = F.when(F.col("user_n") >= min_history, F.col("user_median")).otherwise(F.col("cat_median"))
-    scored = joined.select("ex_id", "u_id", "cat_id", "price", typical.cast(MONEY).alias("typical_price"))
-    ratio = F.abs(F.col("price")) / F.col("typical_price")
-    return (scored.where(F.col("typical_price") > 0)
-            .withColumn("ratio", F.round(ratio.cast("double"), 2))
-            .where(F.col("ratio") > factor)
-            .select("ex_id", "u_id", "cat_id", "price", "typical_price", "ratio"))
-
-
-def forecast_backtest(expense: DataFrame, as_of, history_months: int = 6,
+    per_user = rows.where(F.col("price") > 0).groupBy("u_id", "cat_id").agg(
+        F.ln(F.percentile_approx("price", 0.5, 1000).cast("double")).alias("own"), F.count("*").alias("n"))
+    per_cat = per_user.groupBy("cat_id").agg((F.sum(F.col("own") * F.col("n")) / F.sum("n")).alias("usual"))
+    blended = (F.col("own") * F.col("n") + F.col("usual") * category_weight) / (F.col("n") + category_weight)
+    typical = per_user.join(per_cat, "cat_id").select("u_id", "cat_id", F.exp(blended).alias("typical"))
+    ratio = F.col("price").cast("double") / F.col("typical")
+    return (rows.join(typical, ["u_id", "cat_id"]).where(ratio > factor)
+            .select("ex_id", "u_id", "cat_id", "price", F.col("typical").cast(MONEY).alias("typical_price"),
+                    F.round(ratio, 2).alias("ratio")))
+
+
+def forecast_backtest(expense: DataFrame, as_of, half_life_months: float = 12.0,
                       already_unique: bool = False) -> DataFrame:
     """Forecasts made at ``as_of`` next to the live spending that followed.
 
     One row per user forecast at ``as_of``: the forecast for the next month,
-    the actual live spending of that month (0 if none) and the absolute error,
-    to monitor the forecast on history where the outcome is known.
+    the plain monthly mean as a yardstick, the actual live spending of that
+    month (0 if none) and the forecast's absolute error.
     """
-    forecast = forecast_next_month_spend(expense, as_of, history_months=history_months,
-                                         already_unique=already_unique)
-    nxt = F.add_months(month_start(ts_lit(as_of)), 1)
-    rows = unique_expenses(live_only(expense.select("ex_id", "u_id", "dateofpurchase", "price", "deleted"))
-                           .drop("deleted"), already_unique)
-    actual = (rows.where(month_start(F.col("dateofpurchase")) == nxt)
-              .groupBy("u_id").agg(money_sum(F.col("price")).alias("actual")))
-    out = forecast.join(actual, "u_id", "left").select(
-        "u_id", "forecast_month", "forecast", F.coalesce("actual", F.lit(0).cast(MONEY)).alias("actual"))
-    return out.withColumn("abs_error", F.abs(F.col("forecast") - F.col("actual")).cast(MONEY))
+    forecast = forecast_next_month_spend(expense, as_of, half_life_months, already_unique)
+    lo = F.add_months(month_start(ts_lit(as_of)), 1)
+    when = F.col("dateofpurchase")
+    rows = live_only(expense.where((when >= as_ts(lo)) & (when < as_ts(F.add_months(lo, 1))))
+                     .select("ex_id", "u_id", "price", "deleted")).drop("deleted")
+    actual = unique_expenses(rows, already_unique).groupBy("u_id").agg(money_sum(F.col("price")).alias("actual"))
+    return (forecast.join(actual, "u_id", "left")
+            .select("u_id", "forecast_month", "forecast", "avg_month", or_zero(F.col("actual")).alias("actual"))
+            .withColumn("abs_error", F.abs(F.col("forecast") - F.col("actual")).cast(MONEY)))

@@ -7,11 +7,11 @@ the whole batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.dates import as_ts, month_start, ts_lit
-from spendlens.operators.expenses import unique_expenses
+from spendlens.operators.expenses import live_only, unique_expenses
 from spendlens.operators.serial import max_or_zero, with_rank
 from spendlens.operators.users import display_name
 from spendlens.sources.tables import EXPENSE_COLUMNS
@@ -52,6 +52,31 @@ def apply_delete_requests(expense: DataFrame, requests: DataFrame,
     return updated, unknown
 
 
+def double_submissions(expense: DataFrame, window_seconds: int = 60, already_unique: bool = False) -> DataFrame:
+    """Live expenses entered again within ``window_seconds`` of an equal one, with the first of their chain.
+
+    Equal means the same user, name, category, purchase time and price. Of a
+    chain of quick repeats only the first is no double. A group to be ordered
+    is one user's entries of a single purchase.
+    """
+    same = ["u_id", "ex_name", "cat_id", "dateofpurchase", "price"]
+    rows = unique_expenses(live_only(expense.select("ex_id", "addeddatetime", *same, "deleted")).drop("deleted"), already_unique)
+    order = Window.partitionBy(*same).orderBy("addeddatetime", "ex_id")
+    first = F.lag("addeddatetime").over(order) + F.make_dt_interval(secs=F.lit(window_seconds)) < F.col("addeddatetime")
+    chained = rows.withColumn("first", F.coalesce(first, F.lag("ex_id").over(order).isNull()))
+    original = F.last(F.when(F.col("first"), F.col("ex_id")), ignorenulls=True).over(order)
+    return (chained.withColumn("original_ex_id", original).where(~F.col("first"))
+            .select("ex_id", "u_id", "price", "original_ex_id"))
+
+
+def delete_doubles(expense: DataFrame, doubles: DataFrame, already_unique: bool = False) -> DataFrame:
+    """The ledger, one row per expense, with ``doubles`` marked deleted and all else unchanged."""
+    marks = doubles.select("ex_id", F.lit(True).alias("is_double"))
+    flag = F.coalesce(F.col("is_double"), F.col("deleted"))
+    return unique_expenses(expense, already_unique).join(marks, "ex_id", "left").select(
+        *[flag.alias(c) if c == "deleted" else F.col(c) for c in EXPENSE_COLUMNS])
+
+
 def _budget_key(ts, compat: bool):
     return F.month(ts) if compat else month_start(ts)
 

@@ -13,6 +13,7 @@ from spendlens.functions.money import or_zero
 from spendlens.functions.text import INTEGER_TEXT
 from spendlens.operators.aggregates import month_spend_by_user
 from spendlens.operators.budgets import dashboard_budget
+from spendlens.operators.components import connected_components
 
 # The theme shown when a user has none or names one that does not exist.
 DEFAULT_THEME = (0, "default", "orange.css")
@@ -106,3 +107,18 @@ def dashboard_summary(users: DataFrame, budget: DataFrame, expense: DataFrame,
             .select("u_id", "u_name", or_zero(F.col("budget")).alias("budget"),
                     or_zero(F.col("month_spend")).alias("month_spend"),
                     "col_id", "col_name", "col_filename"))
+
+
+def linked_accounts(users: DataFrame, userlogin: DataFrame) -> DataFrame:
+    """Accounts connected through shared emails, directly or through other accounts.
+
+    Every account is linked with the smallest id that holds one of its emails,
+    so an email held by n accounts costs n links. Needs a checkpoint folder.
+    """
+    logins = userlogin.join(users.select("u_id"), "u_id", "left_semi").select("u_id", F.col("u_email").alias("email"))
+    held = users.select("u_id", F.col("u_primaryemail").alias("email")).union(logins).where(F.col("email").isNotNull()).distinct()
+    owner = held.groupBy("email").agg(F.min("u_id").alias("owner"))
+    links = held.join(owner, "email").where(F.col("u_id") != F.col("owner")).select("u_id", "owner")
+    groups = connected_components(links, "u_id", "owner")
+    sizes = groups.groupBy("component").agg(F.count("*").alias("accounts"))
+    return groups.join(sizes, "component").select(F.col("node").alias("u_id"), F.col("component").alias("group_id"), "accounts")

@@ -100,6 +100,18 @@ def apply_delete_requests(spark: SparkSession, base_dir: str, out_dir: str | Non
     return store.read(spark, path, EXPENSE)
 
 
+def double_submission_cleanup(spark: SparkSession, base_dir: str, window_seconds: int = 60,
+                              out_dir: str | None = None) -> DataFrame:
+    """Find expenses entered twice by a repeated form post; write the ledger with the extra copies deleted."""
+    root = _out(spark, out_dir, "double_submission_cleanup")
+    t = Ledger(spark, base_dir)
+    path = store.join(root, "doubles")
+    store.write_version(changes.double_submissions(t.expense, window_seconds), path)
+    doubles = spark.read.parquet(path)
+    store.write_version(changes.delete_doubles(t.expense, doubles), store.join(root, "expense"))
+    return doubles
+
+
 def _apply_budget_requests(spark, base_dir, out_dir, compat: bool, name: str) -> DataFrame:
     root = _out(spark, out_dir, name)
     t = Ledger(spark, base_dir)

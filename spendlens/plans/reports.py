@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendlens.operators import (aggregates, analytics, budgets, categories, expenses, ingest,
-                                 timeseries, users)
+from spendlens.operators import (aggregates, analytics, budgets, categories, expenses, history,
+                                 ingest, timeseries, users)
 from spendlens.plans import defaults as D
 from spendlens.sources.tables import Ledger, read_table
 from spendlens.streaming import jobs as stream_jobs
@@ -387,3 +387,29 @@ def forecast_backtest(spark: SparkSession, base_dir: str, as_of=D.BACKTEST_AS_OF
     """Forecasts made at ``as_of`` next to the live spending of the month that followed."""
     t = Ledger(spark, base_dir, ledger_path)
     return analytics.forecast_backtest(t.expense, as_of, already_unique=t.unique)
+
+
+# --- histories ------------------------------------------------------------
+
+def yearly_price_change(spark: SparkSession, base_dir: str, ledger_path=None) -> DataFrame:
+    """How much dearer the items each user keeps buying became from one year to the next."""
+    t = Ledger(spark, base_dir, ledger_path)
+    return history.yearly_price_change(t.expense, already_unique=t.unique)
+
+
+def month_end_restatements(spark: SparkSession, base_dir: str, ledger_path=None) -> DataFrame:
+    """How entries made after a month's end changed the total each user saw at its close."""
+    t = Ledger(spark, base_dir, ledger_path)
+    return history.month_end_restatements(t.expense, already_unique=t.unique)
+
+
+def signup_cohort_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users of each registration month who still record expenses, month by month."""
+    t = Ledger(spark, base_dir)
+    return history.signup_cohort_activity(t.users, t.expense)
+
+
+def linked_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of accounts connected through shared emails, to be checked as a whole."""
+    t = Ledger(spark, base_dir)
+    return users.linked_accounts(t.users, t.userlogin)

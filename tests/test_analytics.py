@@ -3,6 +3,7 @@
 import os
 from collections import Counter, defaultdict
 from decimal import Decimal
+from statistics import median
 
 import duckdb
 import pytest
@@ -90,14 +91,17 @@ def test_suggestions_cover_every_accepted_submission(spark, base):
     assert got.where("suggested_cat_id IS NULL").count() == 0
 
 
-def test_forecast_is_weighted_average_of_whole_months(spark):
-    # Made-up monthly history for one user: 60 in May, 10 in January, 7 so far in June.
-    rows = [(1, 1, 1, T(2024, 5, 3), 60, False), (2, 1, 1, T(2024, 1, 3), 10, False),
-            (3, 1, 1, T(2024, 6, 2), 7, False), (4, 1, 1, T(2023, 5, 2), 1000, False)]
+def test_forecast_is_the_median_of_whole_months_known_at_the_time(spark):
+    # Made-up history: 100 a month, one month with a purchase 1000 times too large, 7 so far in June.
+    rows = [(m, 1, 1, T(2024, m, 3), 100, False) for m in range(1, 6)]
+    rows += [(90, 1, 1, T(2023, 12, 5), 100000, False), (91, 1, 1, T(2024, 6, 2), 7, False),
+             (92, 1, 1, T(2024, 6, 20), 50, False),  # after the reference time
+             (93, 1, 1, T(2024, 5, 2), 900, False, "late", None, T(2024, 8, 1)),  # not entered yet
+             (94, 1, 2, T(2024, 1, 2), 60, False),  # four empty months since
+             (95, 1, 3, T(2024, 6, 1), 5, False)]  # no whole month yet
     out = analytics.forecast_next_month_spend(expense(spark, rows), "2024-06-15 12:00:00").collect()
-    assert len(out) == 1
-    # Weights 1..6 for Dec..May: (60 * 6 + 10 * 2) / 21 = 18.095...
-    assert out[0].forecast == Decimal("18.10") and out[0].month_to_date == Decimal("7.00")
+    assert {r.u_id: (r.forecast, r.month_to_date) for r in out} == {1: (100, 7), 2: (0, 0), 3: (0, 5)}
+    assert {r.u_id: r.avg_month for r in out} == {1: Decimal("16750.00"), 2: 12, 3: 0}
 
 
 def test_unusual_flags_catch_amounts_a_thousand_times_too_large(spark):
@@ -109,8 +113,6 @@ def test_unusual_flags_catch_amounts_a_thousand_times_too_large(spark):
 
 
 def test_unusual_flags_find_every_grossly_inflated_price(spark, base, distinct_live):
-    from statistics import median
-
     by_cat = defaultdict(list)
     for _, _, cat, _, price, _ in distinct_live:
         if price > 0:
@@ -122,19 +124,10 @@ def test_unusual_flags_find_every_grossly_inflated_price(spark, base, distinct_l
     assert len(flagged - inflated) <= max(5, len(inflated) // 10)
 
 
-def test_forecast_backtest_total_is_closer_than_forecasting_nothing(spark, base):
+def test_forecast_errs_less_than_forecasting_nothing_or_the_mean(spark, base):
     rows = reports.forecast_backtest(spark, base).collect()
     assert rows and all(r.abs_error == abs(r.forecast - r.actual) for r in rows)
-    total_forecast = sum(r.forecast for r in rows)
-    total_actual = sum(r.actual for r in rows)
-    assert abs(total_forecast - total_actual) < abs(total_actual)
-
-
-def test_forecast_caps_a_month_inflated_by_one_outlier(spark):
-    # Made-up history: 100 a month, except one month with a purchase 1000 times too large.
-    rows = [(m, 1, 1, T(2024, m, 3), 100, False) for m in range(1, 6)]
-    rows.append((99, 1, 1, T(2023, 12, 5), 100000, False))
-    out = analytics.forecast_next_month_spend(expense(spark, rows), "2024-06-15 12:00:00").collect()
-    # Months Dec..May: 100000 capped at 5 x median(100, ..., 100000) = 500.
-    # (500 * 1 + 100 * (2 + 3 + 4 + 5 + 6)) / 21 = 119.05
-    assert out[0].forecast == Decimal("119.05")
+    mean_errors = [abs(r.avg_month - r.actual) for r in rows]
+    assert sum(r.abs_error for r in rows) < min(sum(abs(r.actual) for r in rows), sum(mean_errors))
+    # Two users in five spend nothing in the month, so nothing but 0 can have the smallest median error.
+    assert median(r.abs_error for r in rows) < median(mean_errors)

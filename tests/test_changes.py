@@ -189,3 +189,17 @@ def test_signup_registration_resumes_without_repeats(spark, scratch):
     assert rows(first, *first.columns) == rows(again, *again.columns)
     logins = spark.read.parquet(os.path.join(scratch, "userlogin_appended"))
     assert logins.count() == first.count() == logins.select("u_id").distinct().count()
+
+
+def test_double_submissions_form_chains_and_a_cleaned_ledger_has_none(spark):
+    # Made-up form posts of one purchase: two quick chains, a deleted row and one at another price.
+    at, day = (lambda s: T(2024, 1, 2, 9, s // 60, s % 60)), T(2024, 1, 2)
+    rows = [(i, 1, 1, day, price, gone, "tea", None, at(s)) for i, s, price, gone in
+            [(1, 0, 5, False), (2, 60, 5, False), (3, 110, 5, False), (4, 171, 5, False), (5, 172, 5, False),
+             (6, 1, 5, True), (7, 1, 6, False)]]
+    ledger = expense(spark, rows + rows[:2])
+    doubles = changes.double_submissions(ledger)
+    assert sorted((r.ex_id, r.original_ex_id) for r in doubles.collect()) == [(2, 1), (3, 1), (5, 4)]
+    cleaned = changes.delete_doubles(ledger, doubles)
+    assert sorted(r.ex_id for r in cleaned.where("deleted").collect()) == [2, 3, 5, 6] and cleaned.count() == 7
+    assert changes.double_submissions(cleaned).isEmpty()
