@@ -117,7 +117,8 @@ def train_quality_model(labelled: DataFrame, text: str = "text", label: str = "q
                 at = (batch["fold"] == k).to_numpy()
                 sums[k] += z[at].T @ np.hstack([z[at], y[at]])
         used = [k for k in range(FOLDS) if sums[k].any()]
-        yield pd.DataFrame({"fold": used, "sums": [sums[k].ravel() for k in used]})
+        if used:  # Arrow can't convert an empty column of arrays
+            yield pd.DataFrame({"fold": used, "sums": [sums[k].ravel() for k in used]})
 
     totals = np.zeros((FOLDS, waves + 1, waves + 2))
     for r in (rows.mapInPandas(partition_sums, "fold int, sums array<double>").groupBy("fold")

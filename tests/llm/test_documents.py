@@ -130,6 +130,13 @@ def test_quality_of_odd_texts(spark):
     assert quality.train_quality_model(labelled.limit(0)) is None
 
 
+def test_quality_model_with_partitions_that_hold_no_labelled_row(spark):
+    # Four partitions, of which the filter leaves only the first with rows.
+    rows = spark.range(0, 40, 1, 4).where("id < 8").selectExpr(
+        "id as doc_id", "if(id % 2 = 1, 'good plain words here', '### $$$ !!!') as text", "cast(id % 2 as int) as quality")
+    assert quality.train_quality_model(rows) is not None
+
+
 def test_pipeline_stages_keep_the_columns_of_documents(spark):
     base = corpus_dir("sf0.001")
     docs = spark.read.parquet(base + "/documents.parquet")
