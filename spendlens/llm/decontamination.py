@@ -22,13 +22,14 @@ from spendlens.llm.corpus import fresh_name, read_corpus
 
 Q = 12
 BLOCK_BYTES = 4_000_000
-#: Letter case and the kind of white space don't matter; lengths stay the same.
-_PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t\n\r\v\f", b"abcdefghijklmnopqrstuvwxyz     ")
+_BLANKS = bytes.maketrans(b"\t\n\r\v\f", b"     ")
 _FOUND = "array<struct<item_id:long,start:int,end:int,edits:int>>"
 
 
 def plain_bytes(text: str | None) -> bytes:
-    return (text or "").encode("utf-8", "replace").translate(_PLAIN)
+    """UTF-8 in lower case, with plain blanks for white space. It has as many characters as the text."""
+    # The dotted capital I is the one letter whose lower case has two characters.
+    return (text or "").replace("\u0130", "i").lower().encode("utf-8", "replace").translate(_BLANKS)
 
 
 def gram_hashes(raw: bytes) -> np.ndarray:

@@ -84,13 +84,15 @@ def fair_shares(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sou
 def mix(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source", **shares: object) -> DataFrame:
     """The mix itself: rows of ``docs``, repeated as often as taken, globally sorted by virtual time.
 
-    ``doc_id`` has to be unique. A column ``mix_time`` (with underscores added
-    if the name is taken) holds the virtual time.
+    Rows with equal id, text and source are taken equally often; ids may repeat
+    or be null. A column ``mix_time`` (with underscores added if the name is
+    taken) holds the virtual time.
     """
     key, time = fresh_name(docs, "mixed_id"), fresh_name(docs, "mix_time")
-    order = (fair_shares(docs, doc_id, text, source, **shares)
-             .select(F.col("id").alias(key), F.explode("finish").alias(time)))
-    return docs.join(order, F.col(doc_id) == F.col(key)).drop(key).orderBy(time, doc_id)
+    keyed = docs.withColumn(key, F.xxhash64(doc_id, text, source))
+    order = (fair_shares(keyed, key, text, source, **shares).groupBy(F.col("id").alias(key))
+             .agg(F.max("finish").alias("finish")).select(key, F.explode("finish").alias(time)))
+    return keyed.join(order, key).drop(key).orderBy(time, doc_id)
 
 
 def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -50,6 +50,13 @@ def test_near_duplicates_match_brute_force(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(i for i in sets if group[i] == i)
 
 
+def test_repeated_rows_stay_once(spark):
+    docs = spark.createDataFrame([(1, "a b c", "a", "x"), (1, "a b c", "a", "x"), (2, None, None, "x"), (2, None, None, "x"),
+                                  (None, "d e f", "a", "x"), (1, "other words", "a", "x")], SCHEMA)
+    kept = near_duplicates.keep_one_of_each(docs).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept) == [(0, "d e f"), (1, "a b c"), (1, "other words"), (2, "")]
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert near_duplicates.near_duplicate_groups(spark.createDataFrame([], SCHEMA)).count() == 0
 
@@ -74,6 +81,18 @@ def test_edited_benchmark_items_are_found_and_clean_texts_stay(spark):
     assert decontamination.keep_uncontaminated(docs, benchmark.limit(0)).count() == len(rows)
 
 
+def test_passages_in_capitals_are_found_in_any_alphabet(spark):
+    passage = "Éai éonleeau pour an éonqueê aivi, éenaitre öäü ñoño żółć łąka привет мир"
+    found = decontamination.PassageIndex([7], [decontamination.plain_bytes(passage)], 0.06).find("İé " + passage.upper() + " END")
+    assert found == [(7, 3, 3 + len(passage), 0)]
+
+
+def test_mix_takes_repeated_rows_and_rows_without_id(spark):
+    docs = spark.createDataFrame([(None, "a b", "a", "x"), (1, "c d", "a", "x"), (1, "c d", "a", "x"), (1, "e f g", None, "x")], SCHEMA)
+    taken = [(r.doc_id, r.text) for r in mixing.mix(docs, budget=2.0).collect()]
+    assert sorted(taken, key=str) == sorted([(r.doc_id, r.text) for r in docs.collect()] * 2, key=str)
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(3)
     rows = [(i, words(rng, rng.randrange(1, 60)), "abc"[min(2, i % 5)], "x") for i in range(800)] + ODD
