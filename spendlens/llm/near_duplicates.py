@@ -194,15 +194,12 @@ def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
                      shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` without near duplicates; of each group the smallest id stays.
 
-    Rows repeated with their id and text count once. Only ids are shuffled,
-    and the texts of repeated rows.
+    Rows repeated with their id and text count once; they meet in the
+    partitions that the join on ids has made, so texts are shuffled once.
     """
     dropped = fresh_name(docs, "dropped_id")
     gone = near_duplicate_groups(docs, doc_id, text, shingle_words, percent).where(~F.col("kept")).select(F.col("id").alias(dropped))
-    again = docs.groupBy(F.col(doc_id).alias(dropped)).agg(F.count("*").alias("n")).where("n > 1").select(dropped)
-    same = F.col(doc_id) == F.col(dropped)
-    once = docs.join(again, same, "left_anti").union(docs.join(again, same, "left_semi").dropDuplicates([doc_id, text]))
-    return once.join(gone, same, "left_anti")
+    return docs.join(gone, F.col(doc_id) == F.col(dropped), "left_anti").dropDuplicates([doc_id, text])
 
 
 def document_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
