@@ -7,7 +7,8 @@ Bands of entries are bucket keys. Documents with equal shingle sets first
 collapse to one, then each bucket proposes a star, every member against one
 centre, so a bucket of n costs n - 1 pairs. Pairs are confirmed on the full
 shingle sets. Members that a star leaves apart are compared with other centres
-in further turns. Components are computed once, from all confirmed pairs.
+in further turns. Where a bucket then still holds several components, all its
+members of different components are compared, so that no pair is left out.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from spendlens.operators.components import connected_components
 
 BANDS, BAND_SIZE = 28, 5
 BINS = BANDS * BAND_SIZE
+#: Large buckets are compared in parts of about so many shingles.
+PART_SHINGLES = 200_000
 _RNG = np.random.default_rng(2024)
 _BYTE = _RNG.integers(1, 2 ** 63, 256, dtype=np.uint64)
 _BYTE[65:91] = _BYTE[97:123]  # A-Z count as a-z
@@ -120,19 +123,22 @@ def crowded_buckets(signed: DataFrame) -> DataFrame:
     return found.drop("members").join(weights, "rep").checkpoint()
 
 
-def star_pairs(members: DataFrame, turn: int) -> DataFrame:
-    """Distinct (low, high) pairs of bucket centres with members of other stars.
+def stars(members: DataFrame, turn: int) -> DataFrame:
+    """(bucket, rep, centre, apart, more): the members of open buckets next to their bucket's centre.
 
     The heaviest member is the centre on the first turn; later each bucket
-    draws one by lot. ``members`` holds (bucket, rep, weight, star).
+    draws one by lot. ``members`` holds (bucket, rep, weight, star). A bucket
+    of one star is settled. Members of another star than the centre's are
+    ``apart`` and to be compared with it; then the centre is done, and
+    ``more`` tells whether the bucket has other pairs.
     """
     lot = F.col("weight") if turn == 0 else F.xxhash64("rep", "bucket", F.lit(turn))
     centres = (members.groupBy("bucket").agg(
-        F.max(F.struct(lot.alias("lot"), "rep", "star")).alias("centre"),
+        F.max(F.struct(lot.alias("lot"), "rep", "star")).alias("centre"), F.count("*").alias("size"),
         F.min("star").alias("least"), F.max("star").alias("most")).where("least < most"))
-    return (members.join(centres, "bucket").where(F.col("star") != F.col("centre")["star"])
-            .select(F.least("rep", F.col("centre")["rep"]).alias("low"), F.greatest("rep", F.col("centre")["rep"]).alias("high"))
-            .distinct())
+    return (members.join(centres, "bucket").where(F.col("rep") != F.col("centre")["rep"])
+            .select("bucket", "rep", "weight", F.col("centre")["rep"].alias("centre"),
+                    (F.col("star") != F.col("centre")["star"]).alias("apart"), (F.col("size") > 2).alias("more")))
 
 
 def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -153,6 +159,57 @@ def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(high, "high").join(low, "low").mapInPandas(compare, f"low {kind}, high {kind}")
 
 
+def joining_pairs(sets: list[np.ndarray], labels: np.ndarray, parts: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Positions of similar sets that join different labels, until no such pair is left.
+
+    Sets in one part are compared only if there is no other part.
+    """
+    sizes, labels, across = np.array([len(s) for s in sets]), labels.copy(), len(np.unique(parts)) > 1
+    codes = np.split(np.unique(np.concatenate(sets), return_inverse=True)[1], np.cumsum(sizes)[:-1])
+    marked, found = np.zeros(sizes.sum(), dtype=bool), []
+    for i in range(len(sets) - 1):
+        low, high = np.minimum(sizes[i], sizes[i + 1:]), np.maximum(sizes[i], sizes[i + 1:])
+        others = i + 1 + np.flatnonzero((labels[i + 1:] != labels[i]) & (100 * low >= percent * high) & (not across or parts[i + 1:] != parts[i]))
+        if len(others):
+            marked[codes[i]] = True
+            starts = np.cumsum(sizes[others]) - sizes[others]
+            shared = np.add.reduceat(marked[np.concatenate([codes[j] for j in others])], starts, dtype=np.int64)
+            marked[codes[i]] = False
+            for j in others[100 * shared >= percent * (sizes[i] + sizes[others] - shared)]:
+                if labels[j] != labels[i]:
+                    found.append((i, j))
+                    labels[labels == labels[j]] = labels[i]
+    return found
+
+
+def remaining_links(members: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(low, high) links that join the components which still meet in a bucket.
+
+    ``members`` holds (bucket, rep), ``groups`` (rep, component). Every two
+    parts of a large bucket meet in a group of their own.
+    """
+    placed = members.join(groups, "rep", "left").select("bucket", "rep", F.coalesce("component", "rep").alias("component"))
+    mixed = placed.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+    placed = placed.join(mixed.select("bucket"), "bucket").checkpoint()
+    sets = sets.withColumnRenamed("id", "rep")
+    sizes = placed.join(sets.select("rep", (F.octet_length("shingles") / 8).alias("size")), "rep").groupBy("bucket").agg(
+        F.ceil(F.sum("size") / PART_SHINGLES).cast("int").alias("parts"))
+    every = F.sequence(F.lit(0), F.col("parts") - 1)
+    dealt = (placed.join(sizes, "bucket").withColumn("part", F.pmod(F.xxhash64("rep"), "parts").cast("int"))
+             .select("bucket", "rep", "component", "part", F.explode(every).alias("other"))
+             .select("bucket", "rep", "component", "part", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two")))
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        ids, parts = group["rep"].to_numpy(), group["part"].to_numpy()
+        pairs = []
+        if group["one"].iloc[0] == group["two"].iloc[0] or len(np.unique(parts)) > 1:
+            pairs = joining_pairs([np.frombuffer(s, np.uint64) for s in group["shingles"]], pd.factorize(group["component"])[0], parts, percent)
+        return pd.DataFrame([sorted((ids[i], ids[j])) for i, j in pairs], columns=["low", "high"])
+
+    kind = dict(members.dtypes)["rep"]
+    return dealt.join(sets, "rep").groupBy("bucket", "one", "two").applyInPandas(compare, f"low {kind}, high {kind}")
+
+
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                           shingle_words: int = 5, percent: int = 80, turns: int = 3) -> DataFrame:
     """(id, n_shingles, component, kept) per document.
@@ -161,8 +218,8 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     their union at least; a component is the smallest id that links lead to,
     and only that document is ``kept``. Texts without words link to nothing.
     Rows without an id keep a null component and are kept. A pair at exactly
-    80 % misses every bucket with a probability of 0.00002; more ``turns`` find
-    more of the links between documents that are far from every common centre.
+    80 % misses every bucket with a probability of 0.00002. After ``turns``
+    centres, what a bucket has left is compared pair by pair.
     """
     signed = signatures(docs, doc_id, text, shingle_words).checkpoint()
     members = crowded_buckets(signed)
@@ -176,13 +233,19 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
             .select("id", shingles("text").alias("shingles")).checkpoint())
     placed, links = members.withColumn("star", F.col("rep")), None
     for turn in range(turns):
-        found = confirm(star_pairs(placed, turn), sets, percent).checkpoint()
+        met = stars(placed, turn).checkpoint()
+        pairs = met.where("apart").select(F.least("rep", "centre").alias("low"), F.greatest("rep", "centre").alias("high")).distinct()
+        found = confirm(pairs, sets, percent).checkpoint()
         links = found if links is None else links.union(found)
         # Members linked to one centre need no comparison with each other.
         ends = links.select(F.col("low").alias("rep"), F.col("high").alias("other")).union(links.select("high", "low"))
-        stars = ends.groupBy("rep").agg(F.min(F.least("rep", "other")).alias("star"))
-        placed = members.join(stars, "rep", "left").withColumn("star", F.coalesce("star", "rep"))
+        nearest = ends.groupBy("rep").agg(F.min(F.least("rep", "other")).alias("star"))
+        placed = (met.where("more").select("bucket", "rep", "weight").join(nearest, "rep", "left")
+                  .withColumn("star", F.coalesce("star", "rep")))
     groups = connected_components(links, "low", "high").select(F.col("node").alias("rep"), "component")
+    more = remaining_links(met.where("more").select("bucket", "rep"), groups, sets, percent).checkpoint()
+    if not more.isEmpty():
+        groups = connected_components(groups.toDF("low", "high").union(more), "low", "high").select(F.col("node").alias("rep"), "component")
     reps = (signed.where(F.col("set_key").isNotNull()).groupBy("set_key").agg(F.min("id").alias("rep"))
             .join(groups, "rep", "left").select("set_key", F.coalesce("component", "rep").alias("component")))
     return (signed.drop("bands").join(reps, "set_key", "left")

@@ -3,6 +3,7 @@
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,6 +51,21 @@ def test_near_duplicates_match_brute_force(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(i for i in sets if group[i] == i)
 
 
+def test_near_duplicates_among_texts_of_shared_clauses(spark, monkeypatch):
+    # Most texts are alike, few by 80 %, and no text is close to many others.
+    has = np.random.default_rng(8).random((1200, 100)) < 0.8
+    shared, sizes = has.astype(int) @ has.T, has.sum(axis=1)
+    near = 100 * shared >= 80 * (sizes[:, None] + sizes - shared)
+    group = np.arange(len(has))
+    while (group != (lowest := np.where(near, group, len(has)).min(axis=1))).any():
+        group = lowest
+    docs = spark.createDataFrame([(i, " ".join(f"clause{c}" for c in np.flatnonzero(row)), "a", "x") for i, row in enumerate(has)], SCHEMA)
+    for part in (near_duplicates.PART_SHINGLES, 5000):
+        monkeypatch.setattr(near_duplicates, "PART_SHINGLES", part)
+        found = {r.id: r.component for r in near_duplicates.near_duplicate_groups(docs, shingle_words=1).collect()}
+        assert found == dict(enumerate(group.tolist()))
+
+
 def test_repeated_rows_stay_once(spark):
     docs = spark.createDataFrame([(1, "a b c", "a", "x"), (1, "a b c", "a", "x"), (2, None, None, "x"), (2, None, None, "x"),
                                   (None, "d e f", "a", "x"), (1, "other words", "a", "x")], SCHEMA)
