@@ -1,6 +1,7 @@
 """Nearest vectors by inner product with multi-probe p-stable hashing.
 
-A table hashes a vector to a bucket: the cells that a few Gaussian (2-stable)
+A table hashes a vector's direction to a bucket, so that lengths play no part
+in what a bucket holds: the cells that a few Gaussian (2-stable)
 projections fall into. A query visits buckets in the order of the estimated
 probability that a neighbour of given similarity lies there, until those
 visited hold it with a set probability. Buckets are packed into blocks of
@@ -38,27 +39,25 @@ def usable(vector: Column) -> Column:
 
 
 class StableTables:
-    """Random projections of vectors brought to length 1 by one more component.
+    """Random projections of vectors brought to length 1.
 
-    The extra component takes what a vector lacks to the longest one, so that
-    the largest inner product becomes the smallest distance.
+    A long vector can be among the best at a wide angle; the lowest
+    of the similarities provides for it.
     """
 
-    def __init__(self, dimension: int, longest: float, seed: int = 5):
-        self.longest = longest
-        self.axes = np.random.default_rng(seed).normal(size=(TABLES, dimension + 1, PROJECTIONS))
+    def __init__(self, dimension: int, seed: int = 5):
+        self.axes = np.random.default_rng(seed).normal(size=(TABLES, dimension, PROJECTIONS))
 
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         """The bucket of each vector in each table: [rows, tables]."""
-        scaled = vectors / self.longest
-        rest = np.sqrt(np.maximum(0, 1 - (scaled ** 2).sum(axis=1, keepdims=True)))
-        cells = np.searchsorted(BOUNDS, np.einsum("nd,tdp->ntp", np.hstack([scaled, rest]), self.axes), side="right")
+        unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        cells = np.searchsorted(BOUNDS, np.einsum("nd,tdp->ntp", unit, self.axes), side="right")
         return cells @ (len(BOUNDS) + 1) ** np.arange(PROJECTIONS)[::-1]
 
     def probes(self, queries: np.ndarray, success: float) -> np.ndarray:
         """Which buckets each query visits: boolean [rows, tables, buckets]."""
         unit = queries / np.linalg.norm(queries, axis=1, keepdims=True)
-        middle = np.einsum("nd,tdp->ntp", unit, self.axes[:, :-1])
+        middle = np.einsum("nd,tdp->ntp", unit, self.axes)
         visited = np.zeros((*middle.shape[:2], len(_CELLS)), dtype=bool)
         edges = np.concatenate([[-50.0], BOUNDS, [50.0]])
         for s in SIMILARITIES:
@@ -87,10 +86,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, vec_id: str = "vec_i
         return df.select(F.col(vec_id).cast("long").alias("id"), F.col(embedding).cast("array<double>").alias("vector")).where(usable(F.col("vector")))
 
     rows, asked = clean(vectors), clean(queries)
-    facts = rows.agg(F.mode(F.size("vector")).alias("dimension"), F.max(F.aggregate(
-        "vector", F.lit(0.0), lambda a, x: a + x * x)).alias("longest")).first()
-    dimension = facts["dimension"] or 1
-    tables = StableTables(dimension, sqrt(facts["longest"] or 1.0))
+    dimension = rows.agg(F.mode(F.size("vector"))).first()[0] or 1
+    tables = StableTables(dimension)
     rows, asked = rows.where(F.size("vector") == dimension), asked.where(F.size("vector") == dimension)
 
     @F.pandas_udf("array<int>")

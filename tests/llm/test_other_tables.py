@@ -105,3 +105,17 @@ def test_nearest_vectors_recall(spark):
         assert all(abs(scores[i] - s) < 1e-9 for i, s in found.values())
     assert hits / (10 * len(got)) >= 0.9
     assert nearest.nearest_vectors(table.limit(0), table).count() == 0
+
+
+def test_nearest_vectors_recall_with_unequal_lengths(spark):
+    rng = np.random.default_rng(9)
+    vectors = rng.normal(size=(2000, 32)) * rng.lognormal(0, 0.5, (2000, 1))
+    vectors[7] *= 100
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = {}
+    for r in nearest.nearest_vectors(table, table.where("vec_id % 20 = 0")).collect():
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    scores = vectors[::20] @ vectors.T
+    scores[np.arange(100), np.arange(0, 2000, 20)] = -np.inf
+    assert all(len(got[q]) == 20 for q in range(0, 2000, 20))
+    assert sum(len(got[20 * i] & set(np.argsort(-row)[:20])) for i, row in enumerate(scores)) >= 0.9 * 20 * 100
