@@ -4,7 +4,8 @@ The standard library's streaming parser turns a page into lines, one for each
 block of text. Each line has a ratio of characters to tags. The ratios are
 smoothed with a Gaussian, and lines above one standard deviation are the dense
 cores of the content. The region then grows to the section that encloses the
-cores, so that short paragraphs between long ones stay.
+cores, so that short paragraphs between long ones stay. Forms and sections with
+a telling class, id or role are left out, unless they hold the article itself.
 """
 
 from __future__ import annotations
@@ -26,7 +27,9 @@ BLOCKS = SECTIONS | {"address", "caption", "dd", "dl", "dt", "fieldset", "figcap
                      "h6", "head", "hr", "html", "li", "p", "pre", "summary", "tr"}
 SPACES = {"br", "td", "th", "option"}
 SILENT = {"button", "canvas", "iframe", "noscript", "object", "script", "select", "style", "svg", "template", "textarea", "title"}
-AROUND = {"aside", "dialog", "footer", "form", "menu", "nav"}
+AROUND = {"aside", "dialog", "footer", "menu", "nav"}
+#: Parts of a text, never all of it.
+PARTS = {"blockquote", "ol", "table", "ul"}
 #: Words in class, id or role that mark what surrounds an article.
 MARKS = {"ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
          "consent", "cookie", "cookies", "disqus", "footer", "masthead", "menu", "nav", "navbar", "navigation", "newsletter",
@@ -45,6 +48,9 @@ class PageLines(HTMLParser):
         self.silent: str | None = None
         self.depth = self.tags = self.count = 0
         self.articles: set[int] = set()
+        self.marked: set[int] = set()
+        self.holders: set[int] = set()
+        self.parts_of_text: set[int] = set()
         self.headline = False
 
     def end_line(self) -> None:
@@ -69,10 +75,15 @@ class PageLines(HTMLParser):
                 self.count += 1
                 inside = any(t in ("article", "main") for t, _, _ in self.open)
                 words = {w for k, v in attrs if k in ("class", "id", "role") for w in re.split(r"[\W_]+", (v or "").lower())}
-                around = tag in AROUND or tag == "header" and not inside or tag not in ("body", "main") and bool(words & MARKS)
+                around = tag in AROUND or tag == "header" and not inside
                 self.open.append((tag, self.count, around))
+                if tag == "form" or words & MARKS:
+                    self.marked.add(self.count)
+                if tag in PARTS:
+                    self.parts_of_text.add(self.count)
                 if tag in ("article", "main"):
                     self.articles.add(self.count)
+                    self.holders.update(n for _, n, _ in self.open)
         elif tag in SPACES:
             self.parts.append(" ")
 
@@ -99,6 +110,28 @@ class PageLines(HTMLParser):
             self.parts.append(data)
 
 
+def smoothed(lines: list[tuple[str, int, tuple[int, ...], bool, bool]]) -> np.ndarray:
+    """Characters per tag of each line, smoothed over its neighbours; 0 for surroundings."""
+    density = np.array([0.0 if around else len(text) / max(1, tags) for text, tags, _, around, _ in lines])
+    kernel = np.exp(-0.5 * np.arange(-2, 3) ** 2)
+    return np.convolve(np.pad(density, 2, mode="edge"), kernel / kernel.sum(), mode="valid")
+
+
+def section_weights(lines: list[tuple[str, int, tuple[int, ...], bool, bool]]) -> dict[int, int]:
+    """Characters of the lines in each section."""
+    weight: dict[int, int] = {}
+    for text, _, path, _, _ in lines:
+        for section in path:
+            weight[section] = weight.get(section, 0) + len(text)
+    return weight
+
+
+def dense_lines(lines: list[tuple[str, int, tuple[int, ...], bool, bool]]) -> list[tuple[str, int, tuple[int, ...], bool, bool]]:
+    smooth = smoothed(lines)
+    cores = [line for line, d in zip(lines, smooth, strict=True) if d >= smooth.std() and not line[3]]
+    return cores or [line for line in lines if not line[3]]
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks, one per line; empty for null, empty and textless pages."""
     page = PageLines()
@@ -108,15 +141,15 @@ def main_text(html: str | None) -> str:
     lines = page.lines
     if all(line[3] for line in lines):
         return ""
-    density = np.array([0.0 if around else len(text) / max(1, tags) for text, tags, _, around, _ in lines])
-    kernel = np.exp(-0.5 * np.arange(-2, 3) ** 2)
-    smooth = np.convolve(np.pad(density, 2, mode="edge"), kernel / kernel.sum(), mode="valid")
-    cores = [line for line, d in zip(lines, smooth, strict=True) if d >= smooth.std() and not line[3]]
-    cores = cores or [line for line in lines if not line[3]]
-    weight: dict[int, int] = {}
-    for text, _, path, _, _ in cores:
-        for section in path:
-            weight[section] = weight.get(section, 0) + len(text)
+    if page.marked:
+        cores = dense_lines(lines)
+        half, weight = sum(len(c[0]) for c in cores) / 2, section_weights(cores)
+        left_out = {s for s in page.marked - page.holders if page.articles or weight.get(s, 0) <= half}
+        lines = [(*line[:3], line[3] or not left_out.isdisjoint(line[2]), line[4]) for line in lines]
+        if all(line[3] for line in lines):
+            return ""
+    cores = dense_lines(lines)
+    weight = section_weights(cores)
     total = sum(len(c[0]) for c in cores)
     # Sections are numbered as they open: the last that holds nearly all cores is the innermost.
     region = max((s for s, w in weight.items() if w >= 0.9 * total), default=0)

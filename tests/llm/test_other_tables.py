@@ -49,6 +49,14 @@ def test_main_text_leaves_out_what_surrounds_the_article(spark):
     assert (got[2], got[3], got[4][:1], got[5]) == ("", "", "a", "")
 
 
+@pytest.mark.parametrize("start, end", [
+    ('<article class="post has-sidebar">', "</article>"), ('<div id="page" class="with-comments"><article>', "</article></div>"),
+    ("<form><div>", "</div></form>"), ('<div class="social">', "</div>")])
+def test_a_mark_or_form_around_the_article_does_not_exclude_it(start, end):
+    page = PAGE.replace("<article>", start).replace("</article>", end)
+    assert html_text.main_text(page) == html_text.main_text(PAGE) != ""
+
+
 def test_archives_round_trip(spark, scratch):
     large = "é" * 60 + "\r\n\r\n"
     rows = [(5, "http://a/\n", large), (3, None, large), (9, "http://b", large), (1, "u", "small"), (2, "u", "small"), (4, "u", None), (6, "u", "")]
