@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from html.parser import HTMLParser
+from itertools import takewhile
 
 import numpy as np
 import pandas as pd
@@ -30,6 +31,8 @@ SILENT = {"button", "canvas", "iframe", "noscript", "object", "script", "select"
 AROUND = {"aside", "dialog", "footer", "menu", "nav"}
 #: Parts of a text, never all of it.
 PARTS = {"blockquote", "ol", "table", "ul"}
+#: Characters from which a line counts as running text.
+SENTENCE = 40
 #: Words in class, id or role that mark what surrounds an article.
 MARKS = {"ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
          "consent", "cookie", "cookies", "disqus", "footer", "masthead", "menu", "nav", "navbar", "navigation", "newsletter",
@@ -155,7 +158,12 @@ def main_text(html: str | None) -> str:
     region = max((s for s, w in weight.items() if w >= 0.9 * total), default=0)
     # An article element around the region is the whole article.
     path = next((c[2] for c in cores if region in c[2]), ())
-    region = next((s for s in path if s in page.articles and s <= region), region)
+    region = next((s for s in path if s in page.articles and s <= region), 0)
+    if not region:
+        # Without one, all sentences outside the surroundings stay, and what stands around a long quotation, list or table.
+        sentences = [line for line in lines if not line[3] and len(line[0]) >= SENTENCE]
+        shared = set.intersection(*(set(line[2]) for line in cores + sentences))
+        region = max(takewhile(lambda s: s not in page.parts_of_text, sorted(shared)), default=0)
     first = next((i for i, line in enumerate(lines) if region in line[2] and not line[3]), 0)
     return "\n".join(line[0] for i, line in enumerate(lines)
                      if not line[3] and (not region or region in line[2] or line[4] and i < first))

@@ -57,6 +57,14 @@ def test_a_mark_or_form_around_the_article_does_not_exclude_it(start, end):
     assert html_text.main_text(page) == html_text.main_text(PAGE) != ""
 
 
+def test_pages_without_article_element_keep_all_their_text():
+    long = "<p>" + "The bees gather pollen and nectar on every warm day of the year. " * 20 + "</p>"
+    intro, close = "This is how a colony lives through the year.", "With that, the year of the bees comes to its end."
+    for inner in (f"<div>{long * 5}</div>", f"<blockquote>{long * 5}</blockquote>", f"<ul><li>{long * 5}</li></ul>"):
+        text = html_text.main_text(f"<body><nav>Home</nav><div><div><p>{intro}</p></div>{inner}<div><p>{close}</p></div></div></body>")
+        assert text.startswith(intro) and text.endswith(close) and "Home" not in text
+
+
 def test_archives_round_trip(spark, scratch):
     large = "é" * 60 + "\r\n\r\n"
     rows = [(5, "http://a/\n", large), (3, None, large), (9, "http://b", large), (1, "u", "small"), (2, "u", "small"), (4, "u", None), (6, "u", "")]
