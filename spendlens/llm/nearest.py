@@ -105,6 +105,10 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, vec_id: str = "vec_i
         parts = -(-r["count"] // BLOCK_ROWS)
         blocks[r["table"], r["bucket"]] = list(range(block, block + parts))
         block, filled = block + parts - 1, filled + r["count"] if parts == 1 else BLOCK_ROWS
+    sizes = np.zeros(len(_CELLS), dtype=int)
+    for r in counts:
+        if r["table"] == 0:
+            sizes[r["bucket"]] = r["count"]
     groups = max(1, -(-asked.count() // QUERY_ROWS))
 
     @F.pandas_udf("array<struct<block:int,bucket:int>>")
@@ -116,6 +120,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, vec_id: str = "vec_i
     def tour(column: pd.Series) -> pd.Series:
         tours = []
         for visited in tables.probes(np.stack(column), success) if len(column) else []:
+            # A visit that may find fewer than k others goes on through the whole first table.
+            visited[0] |= sizes[visited[0]].sum() <= k
             stops: dict[int, list[int]] = {}
             for t, c in np.argwhere(visited):
                 for b in blocks.get((t, c), ()):

@@ -135,3 +135,9 @@ def test_nearest_vectors_recall_with_unequal_lengths(spark):
     scores[np.arange(100), np.arange(0, 2000, 20)] = -np.inf
     assert all(len(got[q]) == 20 for q in range(0, 2000, 20))
     assert sum(len(got[20 * i] & set(np.argsort(-row)[:20])) for i, row in enumerate(scores)) >= 0.9 * 20 * 100
+
+
+def test_nearest_vectors_of_a_small_table_are_all_others(spark):
+    vectors = np.random.default_rng(10).normal(size=(15, 64))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    assert nearest.nearest_vectors(table, table).count() == 15 * 14
