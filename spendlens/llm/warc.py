@@ -74,14 +74,14 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     A null html is an empty payload. Of equal payloads of 100 bytes or more
     the one with the smallest page id is stored, the others revisit it. Only
     ids and digests are shuffled to find them, then pages meet their reference
-    by page id, so that a payload shared by many pages loads no task.
+    by page id and digest, so that a payload shared by many pages loads no task.
     """
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")).withColumn(
         "digest", F.sha2(F.encode("html", "utf-8"), 256))
     large = rows.where(F.octet_length("html") >= SMALLEST_REVISIT).select("page_id", "digest")
     shared = large.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
     revisits = (large.join(shared, "digest").where(F.col("page_id") != F.col("refers_to"))
-                .select("page_id", "refers_to").distinct())
+                .select("page_id", "digest", "refers_to").distinct())
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -100,7 +100,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
         if out:
             out.close()
 
-    rows.join(revisits, "page_id", "left").select("page_id", "url", "html", "digest", "refers_to").mapInPandas(
+    rows.join(revisits, ["page_id", "digest"], "left").select("page_id", "url", "html", "digest", "refers_to").mapInPandas(
         write, INDEX).write.parquet(f"{folder}/index")
     return pages.sparkSession.read.parquet(f"{folder}/index")
 

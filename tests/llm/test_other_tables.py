@@ -141,3 +141,9 @@ def test_nearest_vectors_of_a_small_table_are_all_others(spark):
     vectors = np.random.default_rng(10).normal(size=(15, 64))
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
     assert nearest.nearest_vectors(table, table).count() == 15 * 14
+
+
+def test_archives_keep_both_payloads_of_a_repeated_page_id(spark, scratch):
+    pages = spark.createDataFrame([(1, "u", "a" * 200), (2, "u", "a" * 200), (2, "u", "b" * 200)], "page_id long, url string, html string")
+    records = warc.read_archives(warc.write_archives(pages, scratch + "/warc"), scratch + "/warc").collect()
+    assert sorted((r.page_id, r.refers_to or 0, bytes(r.payload or b"")[:1]) for r in records) == [(1, 0, b"a"), (2, 0, b"b"), (2, 1, b"")]
