@@ -125,7 +125,7 @@ def test_nearest_vectors_recall(spark):
 
 def test_nearest_vectors_recall_with_unequal_lengths(spark):
     rng = np.random.default_rng(9)
-    vectors = rng.normal(size=(2000, 32)) * rng.lognormal(0, 0.5, (2000, 1))
+    vectors = rng.normal(size=(2000, 64)) * rng.lognormal(0, 0.5, (2000, 1))
     vectors[7] *= 100
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
     got = {}
