@@ -85,8 +85,8 @@ def orphan_keys(tables: dict[str, DataFrame]) -> DataFrame:
     The distinct key values of the child table are found first (a partial
     aggregation, so a key held by a third of the rows costs no more than any
     other), only those values are checked against the parent, and the child
-    rows are then picked by the few missing values. Rows that share a key count
-    once, with the smallest value that is missing.
+    rows are then picked by the few missing values. Equal violations count once;
+    rows that share a key but name different missing parents all stay.
     """
     parts = []
     for check, table, col, row_key, parent, parent_col in FOREIGN_KEYS:
@@ -96,7 +96,7 @@ def orphan_keys(tables: dict[str, DataFrame]) -> DataFrame:
         values = rows.select("missing_value").distinct()
         missing = values.join(keys, values.missing_value == keys.pk, "left_anti")
         parts.append(rows.join(missing, "missing_value", "left_semi")
-                     .groupBy(F.lit(check).alias("check"), "row_key").agg(F.min("missing_value").alias("missing_value")))
+                     .select(F.lit(check).alias("check"), "row_key", "missing_value").distinct())
     return _union(parts)
 
 
