@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 #: A word is a run of characters other than ASCII white space.
 WORD_BREAK = r"[\x20\x09-\x0D]+"
+#: Bytes of UTF-8 text as word matching sees them: A-Z in lower case, digits, a-z and all beyond ASCII kept, the rest blank.
+PLAIN = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32 for b in range(256))
 #: Rows handed to Python at once; texts can be long, so batches stay small.
 BATCH_ROWS = 500
 
@@ -28,3 +30,8 @@ def fresh_name(df: DataFrame, stem: str) -> str:
     while name.lower() in taken:
         name += "_"
     return name
+
+
+def plain_words(text: str | None) -> list[bytes]:
+    """The text's runs of letters, digits and characters beyond ASCII, only A-Z lower-cased; none for null."""
+    return (text or "").encode("utf-8", "replace").translate(PLAIN).split()
