@@ -9,11 +9,13 @@ committed.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spendlens.operators import changes, ingest, quality, timeseries, users
+from spendlens.operators import changes, ingest, privacy, quality, timeseries, users
 from spendlens.operators.expenses import year_to_date
 from spendlens.plans import defaults as D
 from spendlens.session import job_dir
@@ -251,6 +253,21 @@ def dashboard_summary(spark: SparkSession, base_dir: str, as_of=D.AS_OF,
     return spark.read.parquet(path)
 
 
+def pseudonymized_ledger(spark: SparkSession, base_dir: str, secret: str | None = None,
+                         out_dir: str | None = None) -> DataFrame:
+    """Copy users, budgets and expenses for analysis, with pseudonyms for users and without personal data.
+
+    Copies made with one ``secret`` join with each other, also when made at
+    different times. Without one, a random secret is used and forgotten: the
+    three tables of this copy join, and nobody can link them to user ids.
+    """
+    root = _out(spark, out_dir, "pseudonymized_ledger")
+    t = Ledger(spark, base_dir)
+    for name, df in privacy.pseudonymized_tables(t.users, t.budget, t.expense, secret or secrets.token_hex(32)).items():
+        store.write_version(df, store.join(root, name))
+    return spark.read.parquet(store.join(root, "expense"))
+
+
 def nightly_ledger_refresh(spark: SparkSession, base_dir: str, as_of=D.AS_OF,
                            out_dir: str | None = None) -> DataFrame:
     """One day's batch over a ledger folder, in dependency order.

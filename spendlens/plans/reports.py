@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.operators import (aggregates, analytics, budgets, categories, expenses, history,
-                                 ingest, timeseries, users)
+                                 ingest, recurring, timeseries, users)
 from spendlens.plans import defaults as D
 from spendlens.sources.tables import Ledger, read_table
 from spendlens.streaming import jobs as stream_jobs
@@ -397,6 +397,12 @@ def yearly_price_change(spark: SparkSession, base_dir: str, ledger_path=None) ->
     return history.yearly_price_change(t.expense, already_unique=t.unique)
 
 
+def recurring_expenses(spark: SparkSession, base_dir: str, min_months: int = 3, ledger_path=None) -> DataFrame:
+    """What each user pays for month after month, such as rent: runs of consecutive months with the same item."""
+    t = Ledger(spark, base_dir, ledger_path)
+    return recurring.recurring_expenses(t.expense, min_months, already_unique=t.unique)
+
+
 def month_end_restatements(spark: SparkSession, base_dir: str, ledger_path=None) -> DataFrame:
     """How entries made after a month's end changed the total each user saw at its close."""
     t = Ledger(spark, base_dir, ledger_path)
