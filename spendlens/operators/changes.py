@@ -9,12 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
 from spendlens.functions.dates import as_ts, month_start, ts_lit
 from spendlens.operators.expenses import live_only, unique_expenses
 from spendlens.operators.serial import max_or_zero, with_rank
 from spendlens.operators.users import display_name
-from spendlens.sources.tables import EXPENSE_COLUMNS
+from spendlens.sources import monthtable
+from spendlens.sources.tables import EXPENSE, EXPENSE_COLUMNS
 
 BUDGET_COLUMNS = ["b_id", "b_amount", "b_starting_date", "u_id", "b_active", "addeddate"]
 USER_COLUMNS = ["u_id", "u_role", "registrationdate", "u_primaryemail", "u_firstname",
@@ -44,12 +46,50 @@ def apply_delete_requests(expense: DataFrame, requests: DataFrame,
     """
     latest = (requests.select("ex_id", "seq", F.coalesce(F.col("deleted"), F.lit(True)).alias("flag"))
               .groupBy("ex_id").agg(F.max_by("flag", "seq").alias("new_deleted")))
-    ledger = unique_expenses(expense, already_unique)
-    updated = ledger.join(latest, "ex_id", "left").select(
+    updated = unique_expenses(expense, already_unique).join(latest, "ex_id", "left").select(
         *[F.coalesce(F.col("new_deleted"), F.col("deleted")).alias("deleted") if c == "deleted"
           else F.col(c) for c in EXPENSE_COLUMNS])
-    unknown = requests.join(ledger.select("ex_id"), "ex_id", "left_anti")
-    return updated, unknown
+    return updated, unknown_delete_requests(expense, requests)
+
+
+def unknown_delete_requests(expense: DataFrame, requests: DataFrame) -> DataFrame:
+    """Requests that name no expense."""
+    return requests.join(expense.select("ex_id"), "ex_id", "left_anti")
+
+
+#: A ledger whose rows also hold the ``seq`` of the request that last set their flag.
+FLAGGED_LEDGER = StructType(list(EXPENSE.fields)).add("flag_seq", LongType())
+
+
+def start_flagged_ledger(expense: DataFrame, path: str, already_unique: bool = False) -> None:
+    """Lay the expenses out by purchase month as version 0 of the table at ``path``, unless it exists."""
+    if monthtable.last_version(expense.sparkSession, path) is None:
+        rows = unique_expenses(expense.select(*EXPENSE_COLUMNS), already_unique)
+        monthtable.write_months(rows.withColumn("flag_seq", F.lit(None).cast("bigint")), path, version=0)
+
+
+def upsert_delete_flags(requests: DataFrame, path: str, version: int) -> None:
+    """Commit a version of the table at ``path`` with the requests applied; only months they touch are rewritten.
+
+    A request counts if its ``seq`` is above that of the request which last set
+    the expense's flag. Batches of requests may thus come in any order, and
+    applying one again changes nothing. A version that is committed already
+    stays as it is.
+    """
+    spark = requests.sparkSession
+    base = monthtable.last_version(spark, path, before=version)
+    if monthtable.last_version(spark, path) != base:
+        return
+    newest = (requests.groupBy("ex_id")
+              .agg(F.max_by(F.struct("seq", F.coalesce("deleted", F.lit(True)).alias("flag")), "seq").alias("new")))
+    held = monthtable.read(spark, path, FLAGGED_LEDGER, base).select("ex_id", "flag_seq", monthtable.MONTH)
+    updates = (newest.join(held, "ex_id").where(F.col("flag_seq").isNull() | (F.col("new.seq") > F.col("flag_seq")))
+               .select("ex_id", "new", monthtable.MONTH)).persist()
+    touched = {monthtable.month_folder(r[0]) for r in updates.select(monthtable.MONTH).distinct().collect()}
+    rows = monthtable.read(spark, path, FLAGGED_LEDGER, base, touched).join(updates.drop(monthtable.MONTH), "ex_id", "left")
+    value = {"deleted": F.coalesce("new.flag", "deleted"), "flag_seq": F.coalesce("new.seq", "flag_seq")}
+    monthtable.write_months(rows.select(*[value.get(c, F.col(c)).alias(c) for c in FLAGGED_LEDGER.fieldNames()]), path, version)
+    updates.unpersist()
 
 
 def double_submissions(expense: DataFrame, window_seconds: int = 60, already_unique: bool = False) -> DataFrame:

@@ -19,7 +19,9 @@ from spendlens.operators import changes, ingest, privacy, quality, timeseries, u
 from spendlens.operators.expenses import year_to_date
 from spendlens.plans import defaults as D
 from spendlens.session import job_dir
+from spendlens.sources import monthtable
 from spendlens.sources import tablestore as store
+from spendlens.sources.batches import write_batch
 from spendlens.sources.tables import (BUDGET, EXPENSE, EXPENSE_COLUMNS, EXPENSE_SUBMISSIONS,
                                       SCHEMAS, SIGNUPS, USERS, Ledger, read_ledger, read_table)
 
@@ -89,17 +91,22 @@ def ingest_expense_submissions(spark: SparkSession, base_dir: str, as_of=D.AS_OF
 def apply_delete_requests(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply soft-delete/restore requests; write the ledger's next version.
 
-    The number of requests naming no expense is written beside it as a
-    one-row report table (``unknown_requests``).
+    The ledger lies under the output folder by purchase month; the first run
+    creates it from the expense extract. A version rewrites only the months in
+    which an expense gets a newer flag and shares all others with the version
+    before. The number of requests naming no expense is written beside it, one
+    row for each version (``unknown_requests``).
     """
     root = _out(spark, out_dir, "apply_delete_requests")
+    path = store.join(root, "ledger")
     t = Ledger(spark, base_dir)
-    ledger, unknown = changes.apply_delete_requests(t.expense, t.delete_requests)
-    path = store.join(root, "expense")
-    store.write_version(ledger, path)
-    store.write_version(unknown.agg(F.count("*").alias("unknown_requests")),
-                        store.join(root, "unknown_requests"))
-    return store.read(spark, path, EXPENSE)
+    changes.start_flagged_ledger(t.expense, path)
+    version = monthtable.last_version(spark, path) + 1
+    ledger = monthtable.read(spark, path, changes.FLAGGED_LEDGER)
+    unknown = changes.unknown_delete_requests(ledger, t.delete_requests)
+    write_batch(unknown.agg(F.count("*").alias("unknown_requests")), store.join(root, "unknown_requests"), version)
+    changes.upsert_delete_flags(t.delete_requests, path, version)
+    return monthtable.read(spark, path, changes.FLAGGED_LEDGER).select(*EXPENSE_COLUMNS)
 
 
 def double_submission_cleanup(spark: SparkSession, base_dir: str, window_seconds: int = 60,

@@ -9,6 +9,7 @@ the same query definition runs continuously with a processing-time trigger.
 from __future__ import annotations
 
 import decimal
+import os
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,11 +22,12 @@ from spendlens.functions.money import MONEY, money_sum
 from spendlens.operators import changes, ingest
 from spendlens.plans import defaults as D
 from spendlens.session import job_dir
+from spendlens.sources import monthtable
 from spendlens.sources import tablestore as store
+from spendlens.sources.batches import compact_changelog, read_batches, read_latest, write_batch
 from spendlens.sources.tables import (DELETE_REQUESTS, EXPENSE, EXPENSE_COLUMNS,
                                       EXPENSE_SUBMISSIONS, read_table, table_path)
-from spendlens.streaming.io import (compact_changelog, read_batches, read_latest, read_stream,
-                                   run_until_caught_up, write_batch)
+from spendlens.streaming.io import read_stream, run_until_caught_up
 
 
 def _root(spark: SparkSession, out_dir: str | None, name: str) -> str:
@@ -84,35 +86,25 @@ def stream_monthly_spend(spark: SparkSession, base_dir: str, out_dir: str | None
 
 # --- deletes -------------------------------------------------------------------
 
-FLAGS = T.StructType([T.StructField("ex_id", T.LongType()), T.StructField("seq", T.LongType()),
-                      T.StructField("deleted", T.BooleanType())])
-
-
 def stream_delete_requests(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                            source: str | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
-    """Apply delete/restore requests as they arrive.
+    """Apply delete/restore requests to the ledger table as they arrive.
 
-    Each micro-batch upserts, per ``ex_id``, the flag of its largest ``seq``
-    into a flag table (a changelog by micro-batch). The ledger's current
-    flags are the ledger joined with the newest flag per id, which equals
-    applying all requests at once.
+    The first run lays the expenses out by purchase month. Each micro-batch
+    then upserts its flags by ``ex_id`` and commits the table's next version,
+    which rewrites only the months it touches. An expense remembers the
+    ``seq`` of the request that set its flag, so requests may arrive in any
+    order; a micro-batch replayed after a stop finds its version committed.
     """
-    root = _root(spark, out_dir, "stream_delete_requests")
-    sink = store.join(root, "flags")
+    path = store.join(_root(spark, out_dir, "stream_delete_requests"), "ledger")
+    changes.start_flagged_ledger(read_table(spark, base_dir, "expense"), path)
     requests = read_stream(spark, source or table_path(base_dir, "delete_requests"),
                            DELETE_REQUESTS, max_files_per_trigger)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        latest = (batch.select("ex_id", "seq", F.coalesce(F.col("deleted"), F.lit(True)).alias("deleted"))
-                  .groupBy("ex_id").agg(F.max_by(F.struct("seq", "deleted"), "seq").alias("v"))
-                  .select("ex_id", "v.seq", "v.deleted"))
-        write_batch(latest, sink, batch_id)
-
-    run_until_caught_up(requests.writeStream.foreachBatch(upsert), store.join(root, "checkpoint"))
-    flags = read_batches(spark, sink, FLAGS).drop("batch_id")
-    ledger, _ = changes.apply_delete_requests(read_table(spark, base_dir, "expense"), flags)
-    return ledger
+    run_until_caught_up(requests.writeStream.foreachBatch(
+        lambda batch, batch_id: changes.upsert_delete_flags(batch, path, version=batch_id + 1)),
+        store.join(os.path.dirname(path), "checkpoint"))
+    return monthtable.read(spark, path, changes.FLAGGED_LEDGER).select(*EXPENSE_COLUMNS)
 
 
 # --- ingest ----------------------------------------------------------------------

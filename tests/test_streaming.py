@@ -64,7 +64,7 @@ def test_alerts_match_the_batch_definition(spark, base):
 
 
 def test_replayed_micro_batch_is_written_once(spark, scratch):
-    from spendlens.streaming.io import read_batches, write_batch
+    from spendlens.sources.batches import read_batches, write_batch
     from pyspark.sql import types as T
 
     df = spark.range(5).select(F.col("id").alias("x"))
@@ -78,7 +78,7 @@ def test_replayed_micro_batch_is_written_once(spark, scratch):
 
 def test_changelog_snapshot_keeps_newest_values(spark, scratch):
     from pyspark.sql import types as T
-    from spendlens.streaming.io import compact_changelog, read_latest, write_batch
+    from spendlens.sources.batches import compact_changelog, read_latest, write_batch
 
     schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])
     path = os.path.join(scratch, "log")
@@ -94,7 +94,7 @@ def test_changelog_snapshot_keeps_newest_values(spark, scratch):
 def test_a_replay_ignores_what_a_broken_attempt_left(spark, scratch):
     from pyspark.sql.types import LongType, StructField, StructType
 
-    from spendlens.streaming.io import read_batches, write_batch
+    from spendlens.sources.batches import read_batches, write_batch
     schema = StructType([StructField("x", LongType())])
     rows, path = spark.range(5).select(F.col("id").alias("x")), scratch + "/table"
     broken = path + "/batch_id=0/attempt=broken"
