@@ -8,14 +8,11 @@ the same query definition runs continuously with a processing-time trigger.
 
 from __future__ import annotations
 
-import decimal
 import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from spendlens.functions.dates import as_ts, month_start, next_month_start, ts_lit
 from spendlens.functions.money import MONEY, money_sum
@@ -24,7 +21,7 @@ from spendlens.plans import defaults as D
 from spendlens.session import job_dir
 from spendlens.sources import monthtable
 from spendlens.sources import tablestore as store
-from spendlens.sources.batches import compact_changelog, read_batches, read_latest, write_batch
+from spendlens.sources.batches import committed, compact_changelog, read_batches, read_latest, write_batch
 from spendlens.sources.tables import (DELETE_REQUESTS, EXPENSE, EXPENSE_COLUMNS,
                                       EXPENSE_SUBMISSIONS, read_table, table_path)
 from spendlens.streaming.io import read_stream, run_until_caught_up
@@ -174,8 +171,51 @@ ALERT = T.StructType([
     T.StructField("u_id", T.LongType()), T.StructField("month_start", T.DateType()),
     T.StructField("budget", MONEY), T.StructField("alert_ex_id", T.LongType()),
     T.StructField("spend_at_alert", MONEY)])
-ALERT_STATE = T.StructType([T.StructField("spent_cents", T.LongType()),
-                            T.StructField("alerted", T.BooleanType())])
+SPENT = T.StructType([T.StructField("u_id", T.LongType()), T.StructField("month_start", T.DateType()),
+                      T.StructField("spent", MONEY), T.StructField("alerted", T.BooleanType())])
+USER_MONTH = ["u_id", "month_start"]
+
+
+def _arrivals(expense: DataFrame) -> DataFrame:
+    """Live expenses, once each, with what the running totals need."""
+    return (expense.where(~F.col("deleted")).select("ex_id", "u_id", "addeddatetime", "dateofpurchase", "price")
+            .dropDuplicates(["ex_id"]).withColumn("month_start", month_start(F.col("dateofpurchase"))).drop("dateofpurchase"))
+
+
+def first_overruns(arrivals: DataFrame, intervals: DataFrame, spent: DataFrame | None = None) -> DataFrame:
+    """The arrival with which each user-month's running total first exceeds its budget.
+
+    ``spent`` holds totals of earlier arrivals and whether they exceeded the
+    budget; those that did are left out. Arrivals are cut into entry days, which
+    keep their order. Sums per day tell in which days the total can have crossed
+    the budget for the first time, and only the arrivals of those days are
+    ordered, each day on its own. A user-month with millions of arrivals thus
+    never comes together in one task, and a day too large for memory is sorted on disk.
+    """
+    rows = arrivals.withColumn("day", F.to_date("addeddatetime"))
+    days = (rows.groupBy(*USER_MONTH, "day")
+            .agg(F.sum("price").alias("total"), F.sum(F.greatest("price", F.lit(0).cast(MONEY))).alias("rise")))
+    days = (days.join(intervals, (days.u_id == intervals.u_id) & (days.month_start >= intervals.from_month)
+                      & (intervals.to_month.isNull() | (days.month_start < intervals.to_month)))
+            .select(days.u_id, "month_start", "day", "total", "rise", "budget").withColumn("spent", F.lit(0).cast(MONEY)))
+    if spent is not None:
+        days = (days.drop("spent").join(spent, USER_MONTH, "left").where(~F.coalesce("alerted", F.lit(False)))
+                .withColumn("spent", F.coalesce("spent", F.lit(0).cast(MONEY))))
+    earlier = Window.partitionBy(*USER_MONTH).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumn("offset", F.col("spent") + F.coalesce(F.sum("total").over(earlier), F.lit(0)))
+    crossed = F.coalesce(F.max(F.col("offset") + F.col("total") > F.col("budget")).over(earlier), F.lit(False))
+    wanted = (days.withColumn("crossed", crossed)
+              .where((F.col("offset") + F.col("rise") > F.col("budget")) & ~F.col("crossed"))
+              .select(*USER_MONTH, "day", "offset", "budget"))
+    within = (Window.partitionBy(*USER_MONTH, "day").orderBy("addeddatetime", "ex_id")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (rows.join(wanted, [*USER_MONTH, "day"])
+            .withColumn("spend", F.col("offset") + F.sum("price").over(within))
+            .where(F.col("spend") > F.col("budget"))
+            .groupBy(*USER_MONTH)
+            .agg(F.min_by(F.struct("ex_id", "spend", "budget"), F.struct("addeddatetime", "ex_id")).alias("f"))
+            .select(*USER_MONTH, F.col("f.budget").cast(MONEY).alias("budget"), F.col("f.ex_id").alias("alert_ex_id"),
+                    F.col("f.spend").cast(MONEY).alias("spend_at_alert")))
 
 
 def stream_budget_overrun_alerts(spark: SparkSession, base_dir: str, out_dir: str | None = None,
@@ -183,82 +223,36 @@ def stream_budget_overrun_alerts(spark: SparkSession, base_dir: str, out_dir: st
                                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Alert once per user and month when live spending first exceeds the budget.
 
-    Expenses stream in arrival order; repeats are dropped by ``ex_id``; each
-    is matched to the budget in force for its purchase month (a stream-static
-    join on ``u_id`` with a month range); a stateful operator keyed by
-    (user, month) keeps the running total in exact cents and whether the
-    alert has been sent. Alerts go to a micro-batch-keyed sink, so a replay
-    rewrites rather than repeats them.
+    Expenses stream in arrival order; repeats are dropped by ``ex_id``. Each
+    micro-batch goes on from the stored total of every user-month and stores
+    the new totals of those it touches. Alerts are written before the totals,
+    so a run that stops in between writes no alert twice: the replay finds its
+    alerts committed and only adds the totals.
     """
     root = _root(spark, out_dir, "stream_budget_overrun_alerts")
-
-    # Defined here so that it is shipped to the Python workers by value.
-    def _overrun(key, batches, state):
-        """Per (user, month): add arriving prices in arrival order and emit one
-        alert the first time the running total exceeds the budget."""
-        spent, alerted = state.get if state.exists else (0, False)
-        rows = pd.concat(list(batches)).sort_values(["addeddatetime", "ex_id"], kind="stable")
-        budget = rows["budget"].iloc[0]
-        budget_cents = int(budget.scaleb(2))
-        running = spent + rows["price"].map(lambda d: int(d.scaleb(2))).cumsum()
-        state.update((int(running.iloc[-1]), alerted or bool((running > budget_cents).any())))
-        if not alerted and (running > budget_cents).any():
-            first = int((running > budget_cents).to_numpy().argmax())
-            yield pd.DataFrame({
-                "u_id": [key[0]], "month_start": [key[1]], "budget": [budget],
-                "alert_ex_id": [int(rows["ex_id"].iloc[first])],
-                "spend_at_alert": [decimal.Decimal(int(running.iloc[first])).scaleb(-2)]})
-
+    sink, totals = store.join(root, "alerts"), store.join(root, "totals")
     intervals = budget_in_force_intervals(read_table(spark, base_dir, "budget"))
     rows = read_stream(spark, source or table_path(base_dir, "expense"), EXPENSE, max_files_per_trigger)
-    live = (rows.where(~F.col("deleted"))
-            .select("ex_id", "u_id", "addeddatetime", "dateofpurchase", "price")
-            .dropDuplicates(["ex_id"])
-            .withColumn("month_start", month_start(F.col("dateofpurchase"))))
-    matched = live.join(intervals, (live.u_id == intervals.u_id)
-                        & (live.month_start >= intervals.from_month)
-                        & (intervals.to_month.isNull() | (live.month_start < intervals.to_month))
-                        ).select(live.u_id, "month_start", "ex_id", "addeddatetime", "price", "budget")
-    alerts = matched.groupBy("u_id", "month_start").applyInPandasWithState(
-        _overrun, ALERT, ALERT_STATE, "append", GroupStateTimeout.NoTimeout)
-    sink = store.join(root, "alerts")
-    run_until_caught_up(alerts.writeStream.outputMode("append").foreachBatch(
-        lambda df, bid: write_batch(df, sink, bid)), store.join(root, "checkpoint"))
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        if batch_id in committed(spark, totals):
+            return
+        batch = batch.persist()
+        spent = read_latest(spark, totals, SPENT, USER_MONTH, ["spent", "alerted"])
+        write_batch(first_overruns(batch, intervals, spent), sink, batch_id)
+        new = read_batches(spark, sink, ALERT, before_batch=batch_id + 1, after_batch=batch_id - 1)
+        added = batch.groupBy(*USER_MONTH).agg(F.sum("price").alias("added"))
+        write_batch(added.join(spent, USER_MONTH, "left")
+                    .join(new.select(*USER_MONTH, F.lit(True).alias("new")), USER_MONTH, "left")
+                    .select(*USER_MONTH, (F.col("added") + F.coalesce("spent", F.lit(0))).cast(MONEY).alias("spent"),
+                            F.coalesce("new", "alerted", F.lit(False)).alias("alerted")), totals, batch_id)
+        compact_changelog(spark, totals, SPENT, USER_MONTH, ["spent", "alerted"])
+        batch.unpersist()
+
+    run_until_caught_up(_arrivals(rows).writeStream.foreachBatch(process), store.join(root, "checkpoint"))
     return read_batches(spark, sink, ALERT).drop("batch_id")
 
 
 def budget_overrun_alerts(expense: DataFrame, budget: DataFrame) -> DataFrame:
-    """Batch definition of the alerts: running totals per (user, month) in
-    arrival order, first row whose running total exceeds the budget.
-
-    The running total is a two-level prefix sum so that a (user, month) with
-    a very large share of rows is never ordered in one task: rows are cut
-    into chunks by entry day (contiguous in arrival order); chunk totals are
-    summed by aggregation and given their offsets with a window over the few
-    chunks of each (user, month); a window over each chunk's own rows adds
-    the running total inside the chunk.
-    """
-    intervals = budget_in_force_intervals(budget)
-    live = (expense.where(~F.col("deleted")).select("ex_id", "u_id", "addeddatetime", "dateofpurchase", "price")
-            .dropDuplicates(["ex_id"]).withColumn("month_start", month_start(F.col("dateofpurchase"))))
-    matched = (live.join(intervals, (live.u_id == intervals.u_id)
-                         & (live.month_start >= intervals.from_month)
-                         & (intervals.to_month.isNull() | (live.month_start < intervals.to_month)))
-               .select(live.u_id, "month_start", "ex_id", "addeddatetime", "price", "budget")
-               .withColumn("chunk", F.to_date("addeddatetime")))
-    group = ["u_id", "month_start"]
-    chunk_totals = matched.groupBy(*group, "chunk").agg(F.sum("price").alias("chunk_total"))
-    before = Window.partitionBy(*group).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = chunk_totals.select(*group, "chunk", F.coalesce(F.sum("chunk_total").over(before), F.lit(0))
-                                  .alias("offset"))
-    inside = (Window.partitionBy(*group, "chunk").orderBy("addeddatetime", "ex_id")
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    running = (matched.withColumn("within", F.sum("price").over(inside))
-               .join(offsets, [*group, "chunk"])
-               .withColumn("spend", F.col("offset") + F.col("within")))
-    first = (running.where(F.col("spend") > F.col("budget"))
-             .groupBy(*group).agg(F.min_by(F.struct("ex_id", "spend", "budget"),
-                                           F.struct("addeddatetime", "ex_id")).alias("f")))
-    return first.select("u_id", "month_start", F.col("f.budget").alias("budget"),
-                        F.col("f.ex_id").alias("alert_ex_id"),
-                        F.col("f.spend").cast(MONEY).alias("spend_at_alert"))
+    """Batch definition of the alerts, over all expenses at once."""
+    return first_overruns(_arrivals(expense), budget_in_force_intervals(budget))

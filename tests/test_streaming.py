@@ -1,14 +1,19 @@
 """Streams give the batch answer whatever the micro-batch boundaries, and a
 restart over the same checkpoint resumes without losing or repeating input."""
 
+import datetime as dt
+import glob
 import os
+import random
 import time
 
 import pytest
 from pyspark.sql import functions as F
 
 import oracle
+from ledger_rows import budget, d, expense
 from spendlens.plans import sqlfiles
+from spendlens.sources.batches import read_latest
 from spendlens.sources.tables import read_table
 from spendlens.streaming import jobs
 
@@ -63,6 +68,53 @@ def test_alerts_match_the_batch_definition(spark, base):
     oracle.assert_same(batch, oracle.duck(base), sqlfiles.render("stream_budget_overrun_alerts"))
 
 
+def test_overruns_match_brute_force_in_one_go_and_in_pieces(spark):
+    rng = random.Random(9)
+    start = dt.datetime(2024, 3, 1)
+    rows = []
+    for i in range(600):  # user 1 has most arrivals, refunds included
+        added = start + dt.timedelta(hours=rng.randrange(40 * 24))
+        rows.append((i, 1, rng.choice([1, 1, 1, 2, 3]), start.replace(day=rng.randrange(1, 29)), rng.randrange(-300, 600) / 100,
+                     rng.random() < 0.1, "item", None, added))
+    rows.sort(key=lambda r: (r[8], r[0]))
+    budgets = [(1, 90, start, 1, True), (2, 60, start, 2, True)]
+    total, want = {}, {}
+    for ex_id, _, user, _, price, deleted, *_ in rows:
+        limit = {1: 90, 2: 60}.get(user)
+        if limit and not deleted:
+            total[user] = total.get(user, 0) + d(price)
+            if total[user] > limit:
+                want.setdefault(user, (limit, ex_id, total[user]))
+    assert len(want) == 2
+    answer = lambda df: {r.u_id: (r.budget, r.alert_ex_id, r.spend_at_alert) for r in df.collect()}
+    assert answer(jobs.budget_overrun_alerts(expense(spark, rows + rows[:20]), budget(spark, budgets))) == want
+    intervals, spent, found = jobs.budget_in_force_intervals(budget(spark, budgets)), {}, {}
+    for k in range(0, 600, 150):
+        piece = jobs._arrivals(expense(spark, rows[k:k + 150]))
+        before = spark.createDataFrame([(u, start.date(), s, u in found) for u, s in spent.items()], jobs.SPENT)
+        found |= answer(jobs.first_overruns(piece, intervals, before))
+        for r in piece.groupBy("u_id").agg(F.sum("price").alias("s")).collect():
+            spent[r.u_id] = spent.get(r.u_id, 0) + r.s
+    assert found == want
+
+
+def test_alerts_stopped_between_alert_and_total_come_once(spark, scratch):
+    start = dt.datetime(2024, 3, 1)
+    ledger, source = scratch + "/ledger", scratch + "/source"
+    budget(spark, [(1, 10, start, 1, True)]).write.parquet(ledger + "/budget.parquet")
+    expense(spark, [(1, 1, 1, start, 6, False), (2, 1, 1, start, 5, False)]).coalesce(1).write.parquet(source)
+    run = lambda: jobs.stream_budget_overrun_alerts(spark, ledger, scratch + "/out", source, 1).collect()
+    [alert] = run()
+    assert alert.alert_ex_id == 2
+    # As if the run had stopped before it wrote the totals: their success marker and the stream's commit are gone.
+    for pattern in ("totals/batch_id=0/*/_SUCCESS", "checkpoint/commits/0", "checkpoint/commits/.0.crc"):
+        os.remove(glob.glob(f"{scratch}/out/{pattern}")[0])
+    expense(spark, [(3, 1, 1, start, 50, False)]).coalesce(1).write.mode("append").parquet(source)
+    assert run() == [alert]
+    spent = read_latest(spark, scratch + "/out/totals", jobs.SPENT, jobs.USER_MONTH, ["spent", "alerted"]).collect()
+    assert [(r.spent, r.alerted) for r in spent] == [(61, True)]
+
+
 def test_replayed_micro_batch_is_written_once(spark, scratch):
     from spendlens.sources.batches import read_batches, write_batch
     from pyspark.sql import types as T
