@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spendlens.operators import changes, ingest, privacy, quality, timeseries, users
+from spendlens.operators import changes, ingest, monthtotals, privacy, quality, timeseries, users
 from spendlens.operators.expenses import year_to_date
 from spendlens.plans import defaults as D
 from spendlens.session import job_dir
@@ -260,6 +260,23 @@ def dashboard_summary(spark: SparkSession, base_dir: str, as_of=D.AS_OF,
     return spark.read.parquet(path)
 
 
+def refresh_month_totals(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                         requests: DataFrame | None = None, submissions: DataFrame | None = None) -> DataFrame:
+    """Keep stored month totals right as expenses are added, deleted and restored.
+
+    The first run sums the ledger; every run takes in the given delete requests
+    and submissions (by default all of the folder's) that it has not taken in
+    before and rewrites only the user-months they touch.
+    """
+    path = _out(spark, out_dir, "refresh_month_totals")
+    t = Ledger(spark, base_dir)
+    monthtotals.start_totals(t.expense, path)
+    accepted = ingest.validate_expense_submissions(submissions if submissions is not None else t.expense_submissions,
+                                                   t.users).where("accepted")
+    monthtotals.take_in(t.expense, requests if requests is not None else t.delete_requests, accepted, path)
+    return monthtotals.month_totals(spark, path)
+
+
 def pseudonymized_ledger(spark: SparkSession, base_dir: str, secret: str | None = None,
                          out_dir: str | None = None) -> DataFrame:
     """Copy users, budgets and expenses for analysis, with pseudonyms for users and without personal data.
