@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spendlens.operators import changes, ingest, monthtotals, privacy, quality, timeseries, users
+from spendlens.operators import activity, changes, ingest, monthtotals, privacy, quality, timeseries, users
 from spendlens.operators.expenses import year_to_date
 from spendlens.plans import defaults as D
 from spendlens.session import job_dir
@@ -260,6 +260,18 @@ def dashboard_summary(spark: SparkSession, base_dir: str, as_of=D.AS_OF,
     return spark.read.parquet(path)
 
 
+def active_users_by_period(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                           expense: DataFrame | None = None) -> DataFrame:
+    """Different users active in every period of whole months, from one stored sketch per month.
+
+    Adds ``expense`` (by default the folder's) to the sketches under the output
+    folder, then answers from them.
+    """
+    path = store.join(_out(spark, out_dir, "active_users_by_period"), "sketches")
+    activity.add_to_month_sketches(expense if expense is not None else read_table(spark, base_dir, "expense"), path)
+    return activity.active_users_by_period(spark, path)
+
+
 def refresh_month_totals(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                          requests: DataFrame | None = None, submissions: DataFrame | None = None) -> DataFrame:
     """Keep stored month totals right as expenses are added, deleted and restored.

@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendlens.operators import (aggregates, analytics, budgets, categories, expenses, history,
-                                 ingest, recurring, timeseries, users)
+from spendlens.operators import (activity, aggregates, analytics, baskets, budgets, categories, expenses,
+                                 history, ingest, levels, recurring, timeseries, users)
 from spendlens.plans import defaults as D
 from spendlens.sources.tables import Ledger, read_table
 from spendlens.streaming import jobs as stream_jobs
@@ -403,6 +403,24 @@ def recurring_expenses(spark: SparkSession, base_dir: str, min_months: int = 3,
     return recurring.recurring_expenses(t.expense, min_months, already_unique=t.unique)
 
 
+def spending_level_changes(spark: SparkSession, base_dir: str, ledger_path=None) -> DataFrame:
+    """Months in which a user's monthly spending lastingly moved to another level."""
+    t = Ledger(spark, base_dir, ledger_path)
+    return levels.spending_level_changes(t.expense, already_unique=t.unique)
+
+
+def categories_bought_together(spark: SparkSession, base_dir: str, min_share: float = 0.005) -> DataFrame:
+    """Spending categories that turn up in the same months of the same users, and how much more often than by chance."""
+    t = Ledger(spark, base_dir)
+    return baskets.categories_bought_together(t.expense, t.category, min_share)
+
+
+def entry_sessions(spark: SparkSession, base_dir: str, gap_minutes: int = 30, ledger_path=None) -> DataFrame:
+    """Sessions in which users entered expenses: one by one, or many at once."""
+    t = Ledger(spark, base_dir, ledger_path)
+    return activity.entry_sessions(t.expense, gap_minutes, already_unique=t.unique)
+
+
 def month_end_restatements(spark: SparkSession, base_dir: str, ledger_path=None) -> DataFrame:
     """How entries made after a month's end changed the total each user saw at its close."""
     t = Ledger(spark, base_dir, ledger_path)

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from spendlens.functions.dates import as_ts, month_start, next_month_start, ts_lit
 from spendlens.functions.money import MONEY, money_sum
-from spendlens.operators import changes, ingest
+from spendlens.operators import activity, changes, ingest
 from spendlens.plans import defaults as D
 from spendlens.session import job_dir
 from spendlens.sources import monthtable
@@ -152,6 +152,41 @@ def stream_ingest_submissions(spark: SparkSession, base_dir: str, as_of=D.AS_OF,
     return read_batches(spark, appended_path, APPENDED).select(*EXPENSE_COLUMNS)
 
 
+# --- entry sessions ----------------------------------------------------------------
+
+MERGED_EVERY = 100
+
+
+def _stored_sessions(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
+    """The parts of sessions that stand for all micro-batches (before one): the last merged batch and those after it."""
+    last = max((b for b in committed(spark, path) if before is None or b < before), default=0)
+    return read_batches(spark, path, activity.SESSIONS, before_batch=before, after_batch=last - last % MERGED_EVERY - 1).drop("batch_id")
+
+
+def stream_entry_sessions(spark: SparkSession, base_dir: str, gap_minutes: int = 30, out_dir: str | None = None,
+                          source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Entry sessions from expenses that arrive in any order, late ones included.
+
+    Each micro-batch stores the sessions that its own expenses form. They are
+    parts of the final sessions and are merged when read, so a late expense can
+    still join two sessions, and nothing waits for a watermark. Every hundredth
+    micro-batch stores the merged sessions of all before it, from which readers start.
+    """
+    root = _root(spark, out_dir, "stream_entry_sessions")
+    sink = store.join(root, "sessions")
+    rows = read_stream(spark, source or table_path(base_dir, "expense"), EXPENSE, max_files_per_trigger)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        parts = activity.daily_sessions(batch, gap_minutes, already_unique=True)
+        if batch_id and batch_id % MERGED_EVERY == 0:
+            parts = activity.merge_sessions(parts.unionByName(_stored_sessions(spark, sink, batch_id)), gap_minutes)
+        write_batch(parts, sink, batch_id)
+
+    arrivals = rows.select("ex_id", "u_id", "addeddatetime", "dateofpurchase").dropDuplicates(["ex_id"])
+    run_until_caught_up(arrivals.writeStream.foreachBatch(process), store.join(root, "checkpoint"))
+    return activity.merge_sessions(_stored_sessions(spark, sink), gap_minutes)
+
+
 # --- budget overrun alerts ------------------------------------------------------------
 
 def budget_in_force_intervals(budget: DataFrame) -> DataFrame:
