@@ -21,7 +21,8 @@ def sum_by_category(expense: DataFrame, category: DataFrame, u_id=None, category
     """
     rows = filter_expenses(expense, category, u_id=u_id, category_id=category_id,
                            start_date=start_date, end_date=end_date,
-                           include_deleted=include_deleted, already_unique=already_unique)
+                           include_deleted=include_deleted, already_unique=already_unique,
+                           columns=("ex_id", "u_id", "price", "cat_name"))
     return (rows.where(F.col("cat_name").isNotNull())
             .groupBy("u_id", "cat_name").agg(money_sum(F.col("price")).alias("total")))
 

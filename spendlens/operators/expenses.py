@@ -130,9 +130,13 @@ def expense_view(expense: DataFrame, category: DataFrame,
 def filter_expenses(expense: DataFrame, category: DataFrame, u_id: int | None = None,
                     category_id: int | None = None, start_date=None, end_date=None,
                     include_deleted: bool = False, compat_end: bool = False,
-                    already_unique: bool = False) -> DataFrame:
+                    already_unique: bool = False, columns=VIEW_COLUMNS) -> DataFrame:
     """The history page's selection, for all users or one.
 
+    ``columns`` are those to return. Repeats are removed after all others are
+    dropped, so a total needs no names and descriptions in its shuffle; keep
+    ``ex_id`` among them.
+
     ``start_date`` and ``end_date`` are days; the whole end day counts. With
     ``compat_end`` the end means midnight at the start of the end day
     (inclusive), as the legacy history page did.
@@ -148,7 +152,8 @@ def filter_expenses(expense: DataFrame, category: DataFrame, u_id: int | None =
         hi = None if end_day is None else F.timestamp_add("DAY", F.lit(1), end_day)
         rows = purchased_between(rows, lo, hi)
     rows = in_category(rows, category, category_id)
-    return attach_category(unique_expenses(rows, already_unique), category).select(*VIEW_COLUMNS)
+    rows = rows.select(*dict.fromkeys(["cat_id", *(c for c in columns if c in rows.columns)]))
+    return attach_category(unique_expenses(rows, already_unique), category).select(*columns)
 
 
 def year_to_date(as_of) -> tuple[str, str]:

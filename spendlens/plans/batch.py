@@ -10,6 +10,7 @@ committed.
 from __future__ import annotations
 
 import secrets
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from spendlens.plans import defaults as D
 from spendlens.session import job_dir
 from spendlens.sources import monthtable
 from spendlens.sources import tablestore as store
-from spendlens.sources.batches import write_batch
+from spendlens.sources.batches import write_batch, written_once
 from spendlens.sources.tables import (BUDGET, EXPENSE, EXPENSE_COLUMNS, EXPENSE_SUBMISSIONS,
                                       SCHEMAS, SIGNUPS, USERS, Ledger, read_ledger, read_table)
 
@@ -314,68 +315,50 @@ def nightly_ledger_refresh(spark: SparkSession, base_dir: str, as_of=D.AS_OF,
     4. audit integrity;
     5. write the dashboard and the month comparison over the refreshed ledger.
 
-    Returns one row per step with the table it wrote and its row count.
+    Returns one row per step with the table it wrote and its row count. Every
+    table is written once: after a stop, another run over the same output folder
+    reads what is finished and goes on from there.
     """
     root = _out(spark, out_dir, "nightly_ledger_refresh")
     t = Ledger(spark, base_dir)
-    steps = []
-
-    ledger = merge_expense_extract(spark, base_dir, store.join(root, "merge"))
-    steps.append(("merge_expense_extract", "merge/ledger"))
-    new_rows = ingest_expense_submissions(spark, base_dir, as_of, store.join(root, "ingest"))
-    steps.append(("ingest_expense_submissions", "ingest/expense_appended"))
-    current = ledger.unionByName(new_rows)
-
-    after_deletes, unknown = changes.apply_delete_requests(current, t.delete_requests, already_unique=True)
-    path = store.join(root, "expense")
-    store.write_version(after_deletes, path)
-    expense = store.read(spark, path, EXPENSE)
-    steps.append(("apply_delete_requests", "expense"))
-
-    new_budget, rejected = changes.apply_budget_requests(t.budget, t.budget_requests, t.users)
-    store.write_version(new_budget, store.join(root, "budget"))
-    store.write_version(rejected, store.join(root, "budget_rejected"))
-    budget = store.read(spark, store.join(root, "budget"), BUDGET)
-    steps.append(("apply_budget_requests", "budget"))
-
-    updated_users, theme_rejects = changes.apply_theme_requests(t.users, t.colors, t.theme_requests)
-    store.write_version(updated_users, store.join(root, "users_themed"))
-    store.write_version(theme_rejects, store.join(root, "theme_rejected"))
-    themed = store.read(spark, store.join(root, "users_themed"), USERS)
-    steps.append(("apply_theme_requests", "users_themed"))
-
-    new_users, signup_rejects = changes.register_signups(t.signups, themed, t.userlogin, t.colors, as_of)
-    store.write_version(new_users, store.join(root, "users_registered"))
-    registered = store.read(spark, store.join(root, "users_registered"), USERS)
-    store.write_version(themed.unionByName(registered), store.join(root, "users"))
-    store.write_version(changes.append_logins(t.userlogin, registered), store.join(root, "userlogin"))
-    store.write_version(signup_rejects, store.join(root, "signup_rejected"))
-    all_users = store.read(spark, store.join(root, "users"), USERS)
-    steps.append(("register_signups", "users"))
-
-    tables = dict(_tables(spark, base_dir), expense=expense, budget=budget, users=all_users,
-                  userlogin=store.read(spark, store.join(root, "userlogin"), SCHEMAS["userlogin"]))
-    checks = {
-        "duplicate_keys": quality.duplicate_keys(tables),
-        "orphan_keys": quality.orphan_keys(tables),
-        "missing_required": quality.missing_required(tables),
-        "email_conflicts": quality.email_conflicts(tables["users"], tables["userlogin"]),
-    }
-    for name, df in checks.items():
-        store.write_version(df, store.join(root, "quarantine", name))
-        steps.append(("integrity_audit", f"quarantine/{name}"))
-
-    store.write_version(users.dashboard_summary(all_users, budget, expense, t.colors, as_of,
-                                                already_unique=True),
-                        store.join(root, "dashboard"))
-    steps.append(("dashboard_summary", "dashboard"))
+    counts = []
+
+    def step(job: str, table: str, make: Callable[[], DataFrame]) -> DataFrame:
+        df = written_once(spark, store.join(root, table), make)
+        counts.append((job, table, df.count()))
+        return df
+
+    def merged() -> DataFrame:
+        ledger = merge_expense_extract(spark, base_dir, store.join(root, "merge"))
+        return ledger.unionByName(ingest_expense_submissions(spark, base_dir, as_of, store.join(root, "ingest")))
+
+    current = step("ingest_expense_submissions", "ledger", merged)
+    expense = step("apply_delete_requests", "expense",
+                   lambda: changes.apply_delete_requests(current, t.delete_requests, already_unique=True)[0])
+
+    budgets = changes.apply_budget_requests(t.budget, t.budget_requests, t.users)
+    budget = step("apply_budget_requests", "budget", lambda: budgets[0])
+    step("apply_budget_requests", "budget_rejected", lambda: budgets[1])
+
+    themes = changes.apply_theme_requests(t.users, t.colors, t.theme_requests)
+    themed = step("apply_theme_requests", "users_themed", lambda: themes[0])
+    step("apply_theme_requests", "theme_rejected", lambda: themes[1])
+
+    signups = changes.register_signups(t.signups, themed, t.userlogin, t.colors, as_of)
+    registered = step("register_signups", "users_registered", lambda: signups[0])
+    step("register_signups", "signup_rejected", lambda: signups[1])
+    all_users = step("register_signups", "users", lambda: themed.unionByName(registered))
+    logins = step("append_logins", "userlogin", lambda: changes.append_logins(t.userlogin, registered))
+
+    tables = dict(_tables(spark, base_dir), expense=expense, budget=budget, users=all_users, userlogin=logins)
+    step("integrity_audit", "quarantine/duplicate_keys", lambda: quality.duplicate_keys(tables))
+    step("integrity_audit", "quarantine/orphan_keys", lambda: quality.orphan_keys(tables))
+    step("integrity_audit", "quarantine/missing_required", lambda: quality.missing_required(tables))
+    step("integrity_audit", "quarantine/email_conflicts", lambda: quality.email_conflicts(all_users, logins))
+
+    step("dashboard_summary", "dashboard",
+         lambda: users.dashboard_summary(all_users, budget, expense, t.colors, as_of, already_unique=True))
     start, end = year_to_date(as_of)
-    store.write_version(timeseries.monthly_comparison(all_users, expense, t.category, start, end,
-                                                      already_unique=True),
-                        store.join(root, "monthly_comparison"))
-    steps.append(("monthly_comparison", "monthly_comparison"))
-
-    counts = [(step, table, spark.read.parquet(store.join(root, table)).count())
-              for step, table in steps]
+    step("monthly_comparison", "monthly_comparison",
+         lambda: timeseries.monthly_comparison(all_users, expense, t.category, start, end, already_unique=True))
     return spark.createDataFrame(counts, "step string, table_name string, rows bigint")
-

@@ -7,6 +7,7 @@ batches only, so a job that stops halfway is simply run again.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +45,13 @@ def read_batches(spark: SparkSession, path: str, schema: StructType,
     return spark.read.schema(full).option("basePath", path).parquet(*folders).select(*full.fieldNames())
 
 
+def written_once(spark: SparkSession, path: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """The table at ``path``, made and written on the first finished call and only read by later ones."""
+    if 0 not in committed(spark, path):
+        write_batch(make(), path, 0)
+    return spark.read.parquet(committed(spark, path)[0])
+
+
 def read_latest(spark: SparkSession, path: str, schema: StructType, keys: list[str],
                 values: list[str]) -> DataFrame:
     """The newest row per key of a micro-batch changelog.

@@ -37,9 +37,14 @@ READ_OPTIONS = dict(CSV_OPTIONS, nullValue="\u0000", emptyValue="")
 WRITE_OPTIONS = {k: v for k, v in CSV_OPTIONS.items() if k not in ("multiLine", "mode")}
 
 
-def read_expense_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Typed read of header-first expense CSV files."""
-    return spark.read.schema(EXPENSE).options(**READ_OPTIONS).csv(path)
+def read_expense_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
+    """Typed read of header-first expense CSV files.
+
+    A file whose fields may hold line breaks is read by one task, so such files
+    are best delivered in pieces of 100 to 500 MB. Without ``line_breaks`` Spark
+    splits files of any size.
+    """
+    return spark.read.schema(EXPENSE).options(**READ_OPTIONS).option("multiLine", line_breaks).csv(path)
 
 
 def write_expense_csv(expense: DataFrame, path: str) -> None:
@@ -47,9 +52,11 @@ def write_expense_csv(expense: DataFrame, path: str) -> None:
     expense.select(*EXPENSE_COLUMNS).write.mode("errorifexists").options(**WRITE_OPTIONS).csv(path)
 
 
-def bulk_load_expense_files(spark: SparkSession, csv_path: str, table_path: str) -> DataFrame:
+def bulk_load_expense_files(spark: SparkSession, csv_path: str, table_path: str, line_breaks: bool = True) -> DataFrame:
     """Load CSV files into a Parquet table partitioned by purchase month; return the table."""
-    rows = read_expense_csv(spark, csv_path).withColumn(
+    rows = read_expense_csv(spark, csv_path, line_breaks).withColumn(
         "purchase_month", F.trunc(F.col("dateofpurchase"), "month"))
-    rows.write.mode("errorifexists").partitionBy("purchase_month").parquet(table_path)
+    # Rows of a month come together first, or every task would add a small file to every month.
+    laid_out = rows.repartitionByRange("purchase_month", "u_id").sortWithinPartitions("purchase_month", "u_id")
+    laid_out.write.mode("errorifexists").partitionBy("purchase_month").parquet(table_path)
     return spark.read.parquet(table_path).select(*EXPENSE_COLUMNS, "purchase_month")

@@ -154,3 +154,11 @@ def test_report_jobs_read_a_clean_ledger(spark, scratch):
         fast = job(spark, base, ledger_path=ledger)
         assert "hashpartitioning(ex_id" not in plan_text(fast), name
         assert sorted(map(tuple, fast.collect())) == sorted(map(tuple, job(spark, base).collect())), name
+
+
+def test_category_totals_shuffle_four_columns(spark):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    df = reports.sum_by_category(spark, base)
+    plan = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    assert "ReadSchema: struct<ex_id:bigint,cat_id:int,u_id:bigint,price:decimal(18,2),deleted:boolean>" in plan
+    assert "ex_name" not in plan and "description" not in plan
