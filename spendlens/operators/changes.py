@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from spendlens.functions.dates import as_ts, month_start, ts_lit
+from spendlens.functions.text import normalize_name
 from spendlens.operators.expenses import live_only, unique_expenses
 from spendlens.operators.serial import max_or_zero, with_rank
 from spendlens.operators.users import display_name
@@ -117,6 +118,35 @@ def delete_doubles(expense: DataFrame, doubles: DataFrame, already_unique: bool
         *[flag.alias(c) if c == "deleted" else F.col(c) for c in EXPENSE_COLUMNS])
 
 
+def category_repairs(expense: DataFrame, category: DataFrame, already_unique: bool = False) -> DataFrame:
+    """A known category for each expense whose own doesn't exist: (ex_id, u_id, old_cat_id, new_cat_id).
+
+    It is the one most often given to the item's name, by the same user if they
+    ever filed that name, else by all users; ties go to the lowest id. Names
+    compare without outer white space and letter case. Choices are counted and
+    looked up once for every user and name, not for every expense.
+    """
+    known = category.select("cat_id").distinct().withColumn("known", F.lit(True))
+    rows = (unique_expenses(expense.select("ex_id", "u_id", "cat_id", "ex_name", "deleted"), already_unique)
+            .withColumn("name", normalize_name(F.col("ex_name"))).where(F.col("name") != "").drop("ex_name")
+            .join(known, "cat_id", "left"))
+    unfiled = rows.where(F.col("known").isNull())
+    choice = F.max_by("cat_id", F.struct("n", -F.col("cat_id")))
+    counts = (rows.where(F.col("known") & ~F.col("deleted")).groupBy("u_id", "name", "cat_id").agg(F.count("*").alias("n")))
+    own = counts.groupBy("u_id", "name").agg(choice.alias("own"))
+    common = (counts.groupBy("name", "cat_id").agg(F.sum("n").alias("n")).groupBy("name").agg(choice.alias("common")))
+    found = (unfiled.select("u_id", "name").distinct().join(own, ["u_id", "name"], "left").join(common, "name")
+             .select("u_id", "name", F.coalesce("own", "common").alias("new_cat_id")))
+    return unfiled.join(found, ["u_id", "name"]).select("ex_id", "u_id", F.col("cat_id").alias("old_cat_id"), "new_cat_id")
+
+
+def file_under(expense: DataFrame, repairs: DataFrame, already_unique: bool = False) -> DataFrame:
+    """The ledger, one row per expense, with the categories of ``repairs`` and all else unchanged."""
+    category = F.coalesce("new_cat_id", "cat_id").alias("cat_id")
+    return unique_expenses(expense, already_unique).join(repairs.select("ex_id", "new_cat_id"), "ex_id", "left").select(
+        *[category if c == "cat_id" else F.col(c) for c in EXPENSE_COLUMNS])
+
+
 def _budget_key(ts, compat: bool):
     return F.month(ts) if compat else month_start(ts)
 

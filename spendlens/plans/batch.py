@@ -122,6 +122,17 @@ def double_submission_cleanup(spark: SparkSession, base_dir: str, window_seconds
     return doubles
 
 
+def repair_unknown_categories(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """File expenses whose category doesn't exist under the one usually given to their name; write the updated ledger."""
+    root = _out(spark, out_dir, "repair_unknown_categories")
+    t = Ledger(spark, base_dir)
+    path = store.join(root, "repairs")
+    store.write_version(changes.category_repairs(t.expense, t.category), path)
+    repairs = spark.read.parquet(path)
+    store.write_version(changes.file_under(t.expense, repairs), store.join(root, "expense"))
+    return repairs
+
+
 def _apply_budget_requests(spark, base_dir, out_dir, compat: bool, name: str) -> DataFrame:
     root = _out(spark, out_dir, name)
     t = Ledger(spark, base_dir)
@@ -290,6 +301,21 @@ def refresh_month_totals(spark: SparkSession, base_dir: str, out_dir: str | None
     return monthtotals.month_totals(spark, path)
 
 
+def personal_data_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write for every user a complete copy of what the ledger stores about them; return the table of contents.
+
+    Each user gets a folder of JSON lines (``exports/u_id=17``) that can be
+    handed over as it is. Rows are dealt out by ranges of users and dates, so
+    that a user with very many expenses is written by several tasks.
+    """
+    root = _out(spark, out_dir, "personal_data_export")
+    t = Ledger(spark, base_dir)
+    records = privacy.personal_records(t.users, t.userlogin, t.budget, t.expense, t.category, t.colors)
+    (records.repartitionByRange("u_id", "record").sortWithinPartitions("u_id")
+     .write.partitionBy("u_id").text(store.join(root, "exports")))
+    return privacy.personal_data_contents(t.users, t.userlogin, t.budget, t.expense)
+
+
 def pseudonymized_ledger(spark: SparkSession, base_dir: str, secret: str | None = None,
                          out_dir: str | None = None) -> DataFrame:
     """Copy users, budgets and expenses for analysis, with pseudonyms for users and without personal data.
