@@ -4,8 +4,10 @@ The standard library's streaming parser turns a page into lines, one for each
 block of text. Each line has a ratio of characters to tags. The ratios are
 smoothed with a Gaussian, and lines above one standard deviation are the dense
 cores of the content. The region then grows to the section that encloses the
-cores, so that short paragraphs between long ones stay. Forms and sections with
-a telling class, id or role are left out, unless they hold the article itself.
+cores, so that short paragraphs between long ones stay. Forms and sections whose
+class, id or role names them as surroundings are left out, unless they hold the
+article itself. Where such a word is only part of another name, as in
+"related-work", the density of the section's text decides.
 """
 
 from __future__ import annotations
@@ -38,6 +40,26 @@ MARKS = {"ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrum
          "consent", "cookie", "cookies", "disqus", "footer", "masthead", "menu", "nav", "navbar", "navigation", "newsletter",
          "notice", "notices", "popup", "promo", "related", "replies", "share", "sidebar", "social", "sponsor", "sponsored",
          "subscribe"}
+#: Words that say nothing about a section's content when they stand beside a mark.
+PLAIN_PARTS = {"area", "article", "articles", "aside", "bar", "block", "body", "bottom", "box", "button", "buttons", "card", "cards",
+               "container", "content", "element", "form", "global", "group", "head", "header", "icons", "inner", "item", "items",
+               "layout", "left", "link", "links", "list", "main", "module", "outer", "page", "panel", "post", "posts", "primary",
+               "reader", "right", "row", "secondary", "section", "site", "slot", "stories", "story", "text", "thread", "title", "tools",
+               "top", "unit", "user", "widget", "wrap", "wrapper", "zone"}
+#: A button or list of choices that was never closed ends where one of these begins.
+NEVER_INSIDE = {"article", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "main", "ol", "p", "section", "table", "ul"}
+
+
+def mark_of(value: str) -> str | None:
+    """What a class, id or role says: "surrounding", "perhaps" where a mark is part of another name, or None."""
+    found = None
+    for name in value.lower().split():
+        words = {w for w in re.split(r"[\W_\d]+", name) if w}
+        if words & MARKS:
+            if words <= MARKS | PLAIN_PARTS:
+                return "surrounding"
+            found = "perhaps"
+    return found
 
 
 class PageLines(HTMLParser):
@@ -52,6 +74,7 @@ class PageLines(HTMLParser):
         self.depth = self.tags = self.count = 0
         self.articles: set[int] = set()
         self.marked: set[int] = set()
+        self.perhaps: set[int] = set()
         self.holders: set[int] = set()
         self.parts_of_text: set[int] = set()
         self.headline = False
@@ -65,6 +88,8 @@ class PageLines(HTMLParser):
         self.parts = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.silent in ("button", "select") and tag in NEVER_INSIDE:
+            self.silent = None
         if self.silent:
             self.depth += tag == self.silent
             return
@@ -77,11 +102,13 @@ class PageLines(HTMLParser):
             if tag in SECTIONS:
                 self.count += 1
                 inside = any(t in ("article", "main") for t, _, _ in self.open)
-                words = {w for k, v in attrs if k in ("class", "id", "role") for w in re.split(r"[\W_]+", (v or "").lower())}
+                marks = {mark_of(v) for k, v in attrs if k in ("class", "id", "role") and v}
                 around = tag in AROUND or tag == "header" and not inside
                 self.open.append((tag, self.count, around))
-                if tag == "form" or words & MARKS:
+                if tag == "form" or "surrounding" in marks:
                     self.marked.add(self.count)
+                elif "perhaps" in marks:
+                    self.perhaps.add(self.count)
                 if tag in PARTS:
                     self.parts_of_text.add(self.count)
                 if tag in ("article", "main"):
@@ -135,6 +162,12 @@ def dense_lines(lines: list[tuple[str, int, tuple[int, ...], bool, bool]]) -> li
     return cores or [line for line in lines if not line[3]]
 
 
+def dense_sections(lines: list[tuple[str, int, tuple[int, ...], bool, bool]]) -> set[int]:
+    """Sections with a line as dense as running text: the cores' lower bound, or one sentence to three tags."""
+    bound = min(smoothed(lines).std(), SENTENCE / 3)
+    return {section for text, tags, path, _, _ in lines if len(text) / max(1, tags) >= bound for section in path}
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks, one per line; empty for null, empty and textless pages."""
     page = PageLines()
@@ -144,6 +177,8 @@ def main_text(html: str | None) -> str:
     lines = page.lines
     if all(line[3] for line in lines):
         return ""
+    if page.perhaps:
+        page.marked |= page.perhaps - dense_sections(lines)
     if page.marked:
         cores = dense_lines(lines)
         half, weight = sum(len(c[0]) for c in cores) / 2, section_weights(cores)

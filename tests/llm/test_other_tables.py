@@ -57,6 +57,42 @@ def test_a_mark_or_form_around_the_article_does_not_exclude_it(start, end):
     assert html_text.main_text(page) == html_text.main_text(PAGE) != ""
 
 
+NAMES = ["related-work", "social-impact", "share-price", "notice-period"]
+
+
+def page_with(inner):
+    prose = "<p>" + "The bees gather pollen and nectar on every warm day of the year. " * 6 + "</p>"
+    return f"<body><nav>Home</nav><article><h1>Bees</h1>{prose * 3}{inner}{prose * 2}</article><footer>Imprint</footer></body>"
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_text_density_decides_on_sections_with_ambiguous_names(monkeypatch, name):
+    prose = "Earlier studies counted the visits of single bees over many summers."
+    links = "".join(f"<li><a href='/{i}'><b>Go</b></a></li>" for i in range(5))
+    kept = page_with(f"<section id='{name}'><h2>Part</h2><p>{prose}</p></section>")
+    left_out = page_with(f"<section id='{name}'><ul>{links}</ul></section>")
+    assert prose in html_text.main_text(kept) and "Part" in html_text.main_text(kept)
+    assert "Go" not in html_text.main_text(left_out)
+    monkeypatch.setattr(html_text, "dense_sections", lambda lines: set())  # without the density step the text is lost
+    assert prose not in html_text.main_text(kept)
+
+
+@pytest.mark.parametrize("name", ["comments", "comment-list", "reader_comments", "ad", "ad-slot-3", "related-posts", "share social-bar"])
+def test_comments_and_adverts_go_however_dense(name):
+    text = html_text.main_text(page_with(f"<div class='{name}'><p>{'I have kept bees for years and can only agree with that. ' * 4}</p></div>"))
+    assert "I have kept" not in text and text.startswith("Bees") and text.count("pollen") == 30
+
+
+def test_an_unclosed_button_loses_no_text():
+    text = html_text.main_text(page_with("<button>Play<p>After the button.</p>"))
+    assert "After the button." in text and "Play" not in text and text.count("pollen") == 30
+
+
+def test_long_pages_keep_all_their_text():
+    long = "".join(f"<p>Paragraph {i} tells of bees, flowers and the weather of that day.</p>" for i in range(20_000))
+    assert html_text.main_text(page_with(long)).count("Paragraph") == 20_000
+
+
 def test_pages_without_article_element_keep_all_their_text():
     long = "<p>" + "The bees gather pollen and nectar on every warm day of the year. " * 20 + "</p>"
     intro, close = "This is how a colony lives through the year.", "With that, the year of the bees comes to its end."
