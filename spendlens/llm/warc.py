@@ -26,6 +26,8 @@ from spendlens.session import job_dir
 
 #: Ranges closer than this are fetched together, up to the size of one read.
 GAP, READ = 64 << 10, 8 << 20
+#: Compressed bytes of records that one task reads back.
+TASK_BYTES = 16 << 20
 #: Shorter payloads are stored again rather than referred to.
 SMALLEST_REVISIT = 100
 INDEX = "page_id long, url string, payload_digest string, archive string, offset long, length long"
@@ -38,11 +40,11 @@ def storage(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(os.path.normpath("/" + folder.lstrip("/")) if folder.startswith("/") else folder)
 
 
-def encode_record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
+def encode_record(page_id: str | None, url: str | None, payload: bytes, digest: str, refers_to: str | None, date: str) -> bytes:
     """One record as a gzip member. A revisit holds the HTTP head without the body."""
     head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = head + (payload if refers_to is None else b"")
-    fields = {"WARC-Type": "response" if refers_to is None else "revisit", "WARC-Record-ID": f"<urn:page:{page_id}>",
+    fields = {"WARC-Type": "response" if refers_to is None else "revisit", "WARC-Record-ID": f"<urn:page:{page_id or ''}>",
               "WARC-Date": date, "WARC-Payload-Digest": f"sha256:{digest}",
               "Content-Type": "application/http; msgtype=response", "Content-Length": str(len(block))}
     if url is not None:
@@ -62,7 +64,11 @@ def decode_record(member: bytes) -> dict:
     digest, response = fields["WARC-Payload-Digest"].removeprefix("sha256:"), fields["WARC-Type"] == "response"
     if response and hashlib.sha256(body).hexdigest() != digest:
         raise ValueError(f"damaged record {fields['WARC-Record-ID']}")
-    page = lambda key: int(fields[key].strip("<>").rpartition(":")[2]) if key in fields else None
+
+    def page(key: str) -> int | None:
+        number = fields.get(key, "").strip("<>").rpartition(":")[2]
+        return int(number) if number else None
+
     return {"page_id": page("WARC-Record-ID"), "url": fields.get("WARC-Target-URI"), "record_type": fields["WARC-Type"],
             "refers_to": page("WARC-Refers-To"), "payload_digest": digest,
             "payload_bytes": int(http.rpartition(b"Content-Length: ")[2]), "payload": body if response else None}
@@ -72,7 +78,8 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """Write a record for every row of (page_id, url, html) and return the index.
 
     A null html is an empty payload. Of equal payloads of 100 bytes or more
-    the one with the smallest page id is stored, the others revisit it. Only
+    the one with the smallest page id is stored, the others revisit it; pages
+    without an id are always stored, and so are repeated rows. Only
     ids and digests are shuffled to find them, then pages meet their reference
     by page id and digest, so that a payload shared by many pages loads no task.
     """
@@ -92,21 +99,26 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
             out = out or disk.open_output_stream(f"{root}/{archive}", compression=None)
             index = []
             for page, url, html, digest, refers in batch.itertuples(index=False):
-                record = encode_record(page, url, html.encode(), digest, None if pd.isna(refers) else int(refers), date)
+                record = encode_record(page, url, html.encode(), digest, refers, date)
                 out.write(record)
-                index.append((page, url, digest, archive, offset, len(record)))
+                index.append((page and int(page), url, digest, archive, offset, len(record)))
                 offset += len(record)
-            yield pd.DataFrame(index, columns=[c.split()[0] for c in INDEX.split(", ")])
+            yield pd.DataFrame(index, columns=[c.split()[0] for c in INDEX.split(", ")], dtype=object)
         if out:
             out.close()
 
-    rows.join(revisits, ["page_id", "digest"], "left").select("page_id", "url", "html", "digest", "refers_to").mapInPandas(
+    # Ids travel as text, and results as objects: next to a null, pandas would turn numbers into floats.
+    text = [F.col(c).cast("string") for c in ("page_id", "url", "html", "digest", "refers_to")]
+    rows.join(revisits, ["page_id", "digest"], "left").select(*text).mapInPandas(
         write, INDEX).write.parquet(f"{folder}/index")
     return pages.sparkSession.read.parquet(f"{folder}/index")
 
 
 def read_archives(selected: DataFrame, folder: str) -> DataFrame:
-    """The records that ``selected`` rows of the index point at; a revisit has a null payload."""
+    """The records that ``selected`` rows of the index point at; a revisit has a null payload.
+
+    The records' total length decides into how many tasks the reading is cut.
+    """
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         disk, root = storage(folder)
@@ -119,10 +131,11 @@ def read_archives(selected: DataFrame, folder: str) -> DataFrame:
                 start = int(near["offset"].iloc[0])
                 with disk.open_input_file(f"{root}/{near['archive'].iloc[0]}") as file:
                     data = file.read_at(int(near["offset"].iloc[-1] + near["length"].iloc[-1]) - start, start)
-                yield pd.DataFrame([decode_record(data[o - start:o - start + n]) for o, n in zip(near["offset"], near["length"], strict=True)]).astype(
-                    {"refers_to": "Int64"})
+                yield pd.DataFrame([decode_record(data[o - start:o - start + n]) for o, n in zip(near["offset"], near["length"], strict=True)],
+                                   dtype=object)
 
-    return (selected.select("archive", "offset", "length").repartitionByRange("archive", "offset")
+    tasks = 1 + (selected.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES
+    return (selected.select("archive", "offset", "length").repartitionByRange(tasks, "archive", "offset")
             .sortWithinPartitions("archive", "offset").mapInPandas(read, RECORD))
 
 

@@ -183,3 +183,16 @@ def test_archives_keep_both_payloads_of_a_repeated_page_id(spark, scratch):
     pages = spark.createDataFrame([(1, "u", "a" * 200), (2, "u", "a" * 200), (2, "u", "b" * 200)], "page_id long, url string, html string")
     records = warc.read_archives(warc.write_archives(pages, scratch + "/warc"), scratch + "/warc").collect()
     assert sorted((r.page_id, r.refers_to or 0, bytes(r.payload or b"")[:1]) for r in records) == [(1, 0, b"a"), (2, 0, b"b"), (2, 1, b"")]
+
+
+@pytest.mark.parametrize("task_bytes", [200, 1 << 20])
+def test_archives_keep_large_ids_next_to_null_ones(spark, scratch, monkeypatch, task_bytes):
+    monkeypatch.setattr(warc, "TASK_BYTES", task_bytes)
+    big, html = 2**60, "a" * 200
+    rows = [(big + 2, "u", html), (big + 1, "u", html), (None, "u", html), (None, None, None), (big + 3, "u", "b" * 200), (-7, "u", "c")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    records = warc.read_archives(warc.write_archives(pages, scratch + "/warc"), scratch + "/warc")
+    assert (records.rdd.getNumPartitions() > 1) == (task_bytes == 200)
+    found = sorted(((r.page_id or 0, r.record_type, r.refers_to, r.payload_bytes) for r in records.collect()), key=str)
+    assert found == sorted([(big + 1, "response", None, 200), (big + 2, "revisit", big + 1, 200), (0, "response", None, 200),
+                            (0, "response", None, 0), (big + 3, "response", None, 200), (-7, "response", None, 1)], key=str)
