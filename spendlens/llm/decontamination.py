@@ -4,6 +4,8 @@ An edit destroys at most q of a passage's q-grams, so a copy with k edits still
 shares ``length - q + 1 - k * q`` of them, and they lie on neighbouring
 diagonals (text position minus passage position). Shared q-grams are counted
 in overlapping diagonal bands; only bands that reach the bound are aligned.
+Passages too short for that bound are looked for by shorter q-grams. Runs of one
+blank or sign count as a single one, and q-grams that a passage repeats don't count.
 
 The benchmark is the query set: it goes to the tasks in blocks of bounded size,
 one pass over the documents for each block, and no document is shuffled.
@@ -20,9 +22,10 @@ from pyspark.sql import functions as F
 
 from spendlens.llm.corpus import fresh_name, read_corpus
 
-Q = 12
+Q, SHORT_Q = 12, 8
 BLOCK_BYTES = 4_000_000
 _BLANKS = bytes.maketrans(b"\t\n\r\v\f", b"     ")
+_SIGNS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _FOUND = "array<struct<item_id:long,start:int,end:int,edits:int>>"
 
 
@@ -32,13 +35,20 @@ def plain_bytes(text: str | None) -> bytes:
     return (text or "").replace("\u0130", "i").lower().encode("utf-8", "replace").translate(_BLANKS)
 
 
-def gram_hashes(raw: bytes) -> np.ndarray:
-    """A 64-bit hash of every run of 12 bytes, from two overlapping 8-byte words."""
-    n = len(raw) - Q + 1
+def without_runs(plain: bytes) -> tuple[bytes, np.ndarray]:
+    """The text with every run of one ASCII blank or sign cut to its first, and where the remaining bytes stood."""
+    raw = np.frombuffer(plain, dtype=np.uint8)
+    kept = np.flatnonzero(~(_SIGNS[raw] & (np.diff(raw, prepend=np.uint8(0)) == 0)))
+    return raw[kept].tobytes(), kept
+
+
+def gram_hashes(raw: bytes, q: int = Q) -> np.ndarray:
+    """A 64-bit hash of every run of ``q`` bytes (8 to 16), from two overlapping 8-byte words."""
+    n = len(raw) - q + 1
     if n <= 0:
         return np.empty(0, dtype=np.uint64)
     words = np.ndarray((len(raw) - 7,), np.uint64, raw, strides=(1,))
-    return words[:n] * np.uint64(0x9E3779B97F4A7C15) ^ words[Q - 8:] * np.uint64(0xBF58476D1CE4E5B9)
+    return words[:n] * np.uint64(0x9E3779B97F4A7C15) ^ words[q - 8:] * np.uint64(0xBF58476D1CE4E5B9)
 
 
 def banded_edits(passage: bytes, text: bytes, band: int) -> tuple[int, int]:
@@ -64,32 +74,39 @@ def banded_edits(passage: bytes, text: bytes, band: int) -> tuple[int, int]:
 class PassageIndex:
     """The q-grams of one block of benchmark items; built where it is used."""
 
-    def __init__(self, ids: list[int], passages: list[bytes], edit_rate: float):
-        self.ids, self.passages = ids, passages
-        self.budget = np.array([int(len(p) * edit_rate) for p in passages], dtype=np.int64)
-        self.bound = np.array([len(p) for p in passages], dtype=np.int64) - Q + 1 - Q * self.budget
+    def __init__(self, ids: list[int], passages: list[bytes], edit_rate: float, q: int = Q):
+        self.ids, self.passages, self.q = ids, [without_runs(p)[0] for p in passages], q
+        self.budget = np.array([int(len(p) * edit_rate) for p in self.passages], dtype=np.int64)
 
     def __getstate__(self) -> dict:
         return {k: v for k, v in self.__dict__.items() if k != "grams"}
 
+    def counted(self, hashes: np.ndarray, budget: int) -> np.ndarray:
+        """Places of a passage's q-grams that occur in it once; of all, if too few do to stand the edits."""
+        _, place, times = np.unique(hashes, return_index=True, return_counts=True)
+        once = np.sort(place[times == 1])
+        return once if len(once) > self.q * budget else np.arange(len(hashes))
+
     @cached_property
     def grams(self) -> tuple[np.ndarray, ...]:
-        """Distinct hashes, their first row and row count, the rows' item and position, and a bitmap of hashes."""
-        hashes = [gram_hashes(p) for p in self.passages]
-        flat = np.concatenate(hashes)
+        """Distinct hashes, their first row and row count, the rows' item and position, a bitmap of hashes, and least hits per item."""
+        hashes = [gram_hashes(p, self.q) for p in self.passages]
+        places = [self.counted(h, b) for h, b in zip(hashes, self.budget, strict=True)]
+        flat = np.concatenate([h[at] for h, at in zip(hashes, places, strict=True)])
         order = np.argsort(flat, kind="stable")
-        item = np.repeat(np.arange(len(hashes)), [len(h) for h in hashes])[order]
-        place = np.concatenate([np.arange(len(h)) for h in hashes])[order]
+        item = np.repeat(np.arange(len(hashes)), [len(at) for at in places])[order]
+        place = np.concatenate(places)[order]
         distinct, first, count = np.unique(flat[order], return_index=True, return_counts=True)
         seen = np.zeros(1 << 22, dtype=bool)
         seen[distinct >> np.uint64(42)] = True
-        return distinct, first, count, item, place, seen
+        return distinct, first, count, item, place, seen, np.array([len(at) for at in places]) - self.q * self.budget
 
     def find(self, text: str | None) -> list[tuple[int, int, int, int]]:
         """(item id, start, end, edits) in characters for every benchmark item that the text holds."""
-        raw = plain_bytes(text)
-        distinct, first, count, item, place, seen = self.grams
-        hashes = gram_hashes(raw)
+        plain = plain_bytes(text)
+        raw, kept = without_runs(plain)
+        distinct, first, count, item, place, seen, bound = self.grams
+        hashes = gram_hashes(raw, self.q)
         at = np.flatnonzero(seen.take((hashes >> np.uint64(42)).astype(np.intp), mode="clip")) if len(hashes) else []
         if not len(at):
             return []
@@ -105,7 +122,7 @@ class PassageIndex:
         keys = np.concatenate([np.stack([items, band], 1), np.stack([items, band - 1], 1)])
         bands, hits = np.unique(keys, axis=0, return_counts=True)
         found: dict[tuple[int, int], tuple[int, int, int, int]] = {}
-        for i, b in bands[hits >= self.bound[bands[:, 0]]]:
+        for i, b in bands[hits >= bound[bands[:, 0]]]:
             passage, width = self.passages[i], int(self.budget[i]) + 1
             begin = int(b) * width
             # A copy may lack the passage's first bytes; fillers before the text stand in for them.
@@ -115,8 +132,8 @@ class PassageIndex:
                 stop = begin + end
                 near = next((k for k in found if k[0] == i and abs(k[1] - stop) <= width), (i, stop))
                 if near not in found or edits < found[near][3]:
-                    start = len(raw[:max(0, stop - len(passage))].decode("utf-8", "ignore"))
-                    found[near] = (self.ids[i], start, len(raw[:stop].decode("utf-8", "ignore")), edits)
+                    begins, ends = kept[max(0, stop - len(passage))], kept[stop - 1] + 1
+                    found[near] = (self.ids[i], *(len(plain[:at].decode("utf-8", "ignore")) for at in (begins, ends)), edits)
         return sorted(found.values())
 
 
@@ -124,7 +141,7 @@ def passage_blocks(benchmark: DataFrame, item_id: str = "item_id", text: str = "
                    edit_rate: float = 0.06, block_bytes: int = BLOCK_BYTES) -> list[PassageIndex]:
     """The benchmark in indexes of about ``block_bytes`` text each.
 
-    Items of under 12 bytes, null ones included, can't be told from chance and
+    Items of under 12 bytes without runs, null ones included, can't be told from chance and
     are left out. ``edit_rate`` is the share of edited bytes that still counts
     as a copy; the lemma needs it to stay below 1/12.
     """
@@ -134,8 +151,11 @@ def passage_blocks(benchmark: DataFrame, item_id: str = "item_id", text: str = "
     found = []
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).orderBy("id", "text").collect()
-        if rows:
-            found.append(PassageIndex([r["id"] for r in rows], [plain_bytes(r["text"]) for r in rows], edit_rate))
+        passages = [(r["id"], p) for r in rows if len(p := without_runs(plain_bytes(r["text"]))[0]) >= Q]
+        needs = [SHORT_Q if len(p) - Q + 1 <= Q * int(len(p) * edit_rate) else Q for _, p in passages]
+        for q in (Q, SHORT_Q):
+            if own := [x for x, need in zip(passages, needs, strict=True) if need == q]:
+                found.append(PassageIndex(*map(list, zip(*own, strict=True)), edit_rate, q))
     return found
 
 

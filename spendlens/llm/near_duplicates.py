@@ -104,9 +104,9 @@ def signatures(docs: DataFrame, doc_id: str, text: str, size: int) -> DataFrame:
                 "set_key": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets],
                 "bands": [band_keys(s) if len(s) else None for s in sets]})
 
-    kind = dict(docs.dtypes)[doc_id]
-    return docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).mapInPandas(
-        sign, f"id {kind}, n_shingles long, set_key binary, bands array<long>")
+    # Ids travel as text: next to a null, pandas would turn numbers into floats.
+    return docs.select(F.col(doc_id).cast("string").alias("id"), F.col(text).alias("text")).mapInPandas(
+        sign, "id string, n_shingles long, set_key binary, bands array<long>").withColumn("id", F.col("id").cast(dict(docs.dtypes)[doc_id]))
 
 
 def crowded_buckets(signed: DataFrame) -> DataFrame:
