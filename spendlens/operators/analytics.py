@@ -15,6 +15,7 @@ from spendlens.functions.dates import as_ts, month_start, ts_lit
 from spendlens.functions.money import MONEY, money_sum, or_zero
 from spendlens.functions.text import normalize_name
 from spendlens.operators.expenses import live_only, unique_expenses
+from spendlens.operators.hotkeys import splittable
 
 
 def approx_active_spenders_by_month(expense: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -208,7 +209,7 @@ def unusual_expense_flags(expense: DataFrame, factor: float = 100.0, category_we
     blended = (F.col("own") * F.col("n") + F.col("usual") * category_weight) / (F.col("n") + category_weight)
     typical = per_user.join(per_cat, "cat_id").select("u_id", "cat_id", F.exp(blended).alias("typical"))
     ratio = F.col("price").cast("double") / F.col("typical")
-    return (rows.join(typical, ["u_id", "cat_id"]).where(ratio > factor)
+    return (rows.join(splittable(typical), ["u_id", "cat_id"]).where(ratio > factor)
             .select("ex_id", "u_id", "cat_id", "price", F.col("typical").cast(MONEY).alias("typical_price"),
                     F.round(ratio, 2).alias("ratio")))
 

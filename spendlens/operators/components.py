@@ -3,8 +3,8 @@
 Each round points every node's larger neighbours at the smallest node it can
 see (large star), then does the same among smaller neighbours (small star).
 Paths shrink geometrically, so a few rounds suffice, and the number of edges
-never grows. Minima are pre-aggregated before each shuffle and hubs sit on
-the side of a join that adaptive execution can split.
+never grows. Minima are pre-aggregated before each shuffle, and the joins that
+hand them out let adaptive execution split a hub's links among tasks.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendlens.operators.hotkeys import splittable
+
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """(node, component) for every node that ``links`` names; a component is its smallest node.
@@ -35,12 +37,12 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.union(edges.select(F.col("low").alias("node"), F.col("node").alias("low"))).toDF("node", "other")
     lowest = both.groupBy("node").agg(F.min(F.least("node", "other")).alias("lowest"))
-    return (both.where(F.col("other") >= F.col("node")).join(lowest, "node")
+    return (both.where(F.col("other") >= F.col("node")).join(splittable(lowest), "node")
             .select(F.col("other").alias("node"), F.col("lowest").alias("low")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     lowest = edges.groupBy("node").agg(F.min("low").alias("lowest"))
-    pointed = edges.join(lowest, "node")
+    pointed = edges.join(splittable(lowest), "node")
     return (pointed.select(F.col("low").alias("node"), F.col("lowest").alias("low"))
             .union(lowest.select("node", F.col("lowest").alias("low"))).distinct())

@@ -14,6 +14,7 @@ from spendlens.functions.text import INTEGER_TEXT
 from spendlens.operators.aggregates import month_spend_by_user
 from spendlens.operators.budgets import dashboard_budget
 from spendlens.operators.components import connected_components
+from spendlens.operators.hotkeys import splittable
 
 # The theme shown when a user has none or names one that does not exist.
 DEFAULT_THEME = (0, "default", "orange.css")
@@ -118,7 +119,7 @@ def linked_accounts(users: DataFrame, userlogin: DataFrame) -> DataFrame:
     logins = userlogin.join(users.select("u_id"), "u_id", "left_semi").select("u_id", F.col("u_email").alias("email"))
     held = users.select("u_id", F.col("u_primaryemail").alias("email")).union(logins).where(F.col("email").isNotNull()).distinct()
     owner = held.groupBy("email").agg(F.min("u_id").alias("owner"))
-    links = held.join(owner, "email").where(F.col("u_id") != F.col("owner")).select("u_id", "owner")
+    links = held.join(splittable(owner), "email").where(F.col("u_id") != F.col("owner")).select("u_id", "owner")
     groups = connected_components(links, "u_id", "owner")
     sizes = groups.groupBy("component").agg(F.count("*").alias("accounts"))
-    return groups.join(sizes, "component").select(F.col("node").alias("u_id"), F.col("component").alias("group_id"), "accounts")
+    return groups.join(splittable(sizes), "component").select(F.col("node").alias("u_id"), F.col("component").alias("group_id"), "accounts")
