@@ -7,8 +7,10 @@ Bands of entries are bucket keys. Documents with equal shingle sets first
 collapse to one, then each bucket proposes a star, every member against one
 centre, so a bucket of n costs n - 1 pairs. Pairs are confirmed on the full
 shingle sets. Members that a star leaves apart are compared with other centres
-in further turns. Where a bucket then still holds several components, all its
-members of different components are compared, so that no pair is left out.
+in further turns. Where a bucket then still holds several components, its
+members outside the largest are compared with all others, so that no pair is
+left out. Distinct sets carry numbers of their own meanwhile, so that texts
+that share a document id stay apart.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 
 from spendlens.llm.corpus import fresh_name, read_corpus
 from spendlens.operators.components import connected_components
+from spendlens.operators.hotkeys import splittable
 
 BANDS, BAND_SIZE = 28, 5
 BINS = BANDS * BAND_SIZE
@@ -93,32 +96,43 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def set_key(shingles: np.ndarray) -> bytes:
+    return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
+
+
 def signatures(docs: DataFrame, doc_id: str, text: str, size: int) -> DataFrame:
-    """(id, n_shingles, set_key, bands) per document; key and bands are null for an empty set."""
+    """(id, text_hash, n_shingles, set_key, bands) per document; key and bands are null for an empty set."""
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [shingle_set(t, size) for t in batch["text"]]
             yield pd.DataFrame({
-                "id": batch["id"], "n_shingles": [len(s) for s in sets],
-                "set_key": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets],
+                "id": batch["id"], "text_hash": batch["text_hash"], "n_shingles": [len(s) for s in sets],
+                "set_key": [set_key(s) if len(s) else None for s in sets],
                 "bands": [band_keys(s) if len(s) else None for s in sets]})
 
     # Ids travel as text: next to a null, pandas would turn numbers into floats.
-    return docs.select(F.col(doc_id).cast("string").alias("id"), F.col(text).alias("text")).mapInPandas(
-        sign, "id string, n_shingles long, set_key binary, bands array<long>").withColumn("id", F.col("id").cast(dict(docs.dtypes)[doc_id]))
+    return docs.select(F.col(doc_id).cast("string").alias("id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text")).mapInPandas(
+        sign, "id string, text_hash long, n_shingles long, set_key binary, bands array<long>"
+    ).withColumn("id", F.col("id").cast(dict(docs.dtypes)[doc_id]))
+
+
+def distinct_sets(signed: DataFrame) -> DataFrame:
+    """(set_key, id, bands, rep): each distinct shingle set, the smallest id that has it and a number ``rep`` for the set."""
+    sets = signed.where(F.col("set_key").isNotNull() & F.col("id").isNotNull()).groupBy("set_key").agg(
+        F.min("id").alias("id"), F.first("bands").alias("bands"))
+    return sets.withColumn("rep", F.monotonically_increasing_id()).checkpoint()
 
 
-def crowded_buckets(signed: DataFrame) -> DataFrame:
-    """(bucket, rep, weight) of every bucket with several distinct shingle sets.
+def crowded_buckets(reps: DataFrame) -> DataFrame:
+    """(bucket, rep, weight) of every bucket with several of the ``distinct_sets``.
 
-    ``rep`` is the smallest id among documents with one set. Its weight is the
-    total size of its buckets; the text that others were copied from has most.
+    The weight of a set is the total size of its buckets; the text that others
+    were copied from has most.
     """
-    reps = signed.where(F.col("set_key").isNotNull()).groupBy("set_key").agg(F.min("id").alias("rep"), F.first("bands").alias("bands"))
     members = reps.select("rep", F.explode("bands").alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
-    found = members.join(sizes, "bucket").checkpoint()
+    found = members.join(splittable(sizes), "bucket").checkpoint()
     weights = found.groupBy("rep").agg(F.sum("members").alias("weight"))
     return found.drop("members").join(weights, "rep").checkpoint()
 
@@ -136,7 +150,7 @@ def stars(members: DataFrame, turn: int) -> DataFrame:
     centres = (members.groupBy("bucket").agg(
         F.max(F.struct(lot.alias("lot"), "rep", "star")).alias("centre"), F.count("*").alias("size"),
         F.min("star").alias("least"), F.max("star").alias("most")).where("least < most"))
-    return (members.join(centres, "bucket").where(F.col("rep") != F.col("centre")["rep"])
+    return (members.join(splittable(centres), "bucket").where(F.col("rep") != F.col("centre")["rep"])
             .select("bucket", "rep", "weight", F.col("centre")["rep"].alias("centre"),
                     (F.col("star") != F.col("centre")["star"]).alias("apart"), (F.col("size") > 2).alias("more")))
 
@@ -153,10 +167,9 @@ def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 same.append(100 * shared >= percent * (len(a) + len(b) - shared))
             yield batch.loc[same, ["low", "high"]]
 
-    low = sets.select(F.col("id").alias("low"), F.col("shingles").alias("low_set"))
-    high = sets.select(F.col("id").alias("high"), F.col("shingles").alias("high_set"))
-    kind = dict(pairs.dtypes)["low"]
-    return pairs.join(high, "high").join(low, "low").mapInPandas(compare, f"low {kind}, high {kind}")
+    low = sets.select(F.col("rep").alias("low"), F.col("shingles").alias("low_set"))
+    high = sets.select(F.col("rep").alias("high"), F.col("shingles").alias("high_set"))
+    return pairs.join(high, "high").join(low, "low").mapInPandas(compare, "low long, high long")
 
 
 def joining_pairs(sets: list[np.ndarray], labels: np.ndarray, parts: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -185,18 +198,27 @@ def joining_pairs(sets: list[np.ndarray], labels: np.ndarray, parts: np.ndarray,
 def remaining_links(members: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(low, high) links that join the components which still meet in a bucket.
 
-    ``members`` holds (bucket, rep), ``groups`` (rep, component). Every two
-    parts of a large bucket meet in a group of their own.
+    ``members`` holds (bucket, rep), ``groups`` (rep, component). A bucket
+    beyond ``PART_SHINGLES`` is dealt into parts; two parts meet in a group of
+    their own. Parts of its largest component, the bulk, don't meet each
+    other, so a few stragglers in a large bucket cost one pass over it.
     """
     placed = members.join(groups, "rep", "left").select("bucket", "rep", F.coalesce("component", "rep").alias("component"))
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
-    placed = placed.join(mixed.select("bucket"), "bucket").checkpoint()
-    sets = sets.withColumnRenamed("id", "rep")
-    sizes = placed.join(sets.select("rep", (F.octet_length("shingles") / 8).alias("size")), "rep").groupBy("bucket").agg(
-        F.ceil(F.sum("size") / PART_SHINGLES).cast("int").alias("parts"))
-    every = F.sequence(F.lit(0), F.col("parts") - 1)
-    dealt = (placed.join(sizes, "bucket").withColumn("part", F.pmod(F.xxhash64("rep"), "parts").cast("int"))
-             .select("bucket", "rep", "component", "part", F.explode(every).alias("other"))
+    sizes = sets.select("rep", (F.octet_length("shingles") / 8).alias("size")).distinct()
+    placed = placed.join(splittable(mixed.select("bucket")), "bucket").join(sizes, "rep").checkpoint()
+    shares = placed.groupBy("bucket", "component").agg(F.sum("size").alias("size"))
+    bulks = shares.groupBy("bucket").agg(F.sum("size").alias("total"), F.max(F.struct("size", "component")).alias("bulk"))
+    large = F.col("total") > PART_SHINGLES
+    bulks = bulks.select(
+        "bucket", F.when(large, F.col("bulk.component")).alias("bulk"),
+        F.when(large, F.ceil(F.col("bulk.size") / PART_SHINGLES)).otherwise(0).cast("int").alias("bulk_parts"),
+        F.when(large, F.greatest(F.lit(1), F.ceil((F.col("total") - F.col("bulk.size")) / PART_SHINGLES))).otherwise(1).cast("int").alias("rest_parts"))
+    in_bulk, lot = F.col("component").eqNullSafe(F.col("bulk")), F.xxhash64("rep")
+    dealt = (placed.join(splittable(bulks), "bucket")
+             .withColumn("part", F.when(in_bulk, F.pmod(lot, F.greatest("bulk_parts", F.lit(1))))
+                         .otherwise(F.col("bulk_parts") + F.pmod(lot, "rest_parts")).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.when(in_bulk, F.col("bulk_parts")).otherwise(0), F.col("bulk_parts") + F.col("rest_parts") - 1)))
              .select("bucket", "rep", "component", "part", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two")))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
@@ -206,31 +228,33 @@ def remaining_links(members: DataFrame, groups: DataFrame, sets: DataFrame, perc
             pairs = joining_pairs([np.frombuffer(s, np.uint64) for s in group["shingles"]], pd.factorize(group["component"])[0], parts, percent)
         return pd.DataFrame([sorted((ids[i], ids[j])) for i, j in pairs], columns=["low", "high"])
 
-    kind = dict(members.dtypes)["rep"]
-    return dealt.join(sets, "rep").groupBy("bucket", "one", "two").applyInPandas(compare, f"low {kind}, high {kind}")
+    return dealt.join(sets, "rep").groupBy("bucket", "one", "two").applyInPandas(compare, "low long, high long")
 
 
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                           shingle_words: int = 5, percent: int = 80, turns: int = 3) -> DataFrame:
-    """(id, n_shingles, component, kept) per document.
+    """(id, text_hash, n_shingles, component, kept) per document.
 
     Two documents are linked when their shingle sets share ``percent`` of
     their union at least; a component is the smallest id that links lead to,
     and only that document is ``kept``. Texts without words link to nothing.
-    Rows without an id keep a null component and are kept. A pair at exactly
+    Rows without an id keep a null component and are kept. Rows that share an
+    id are judged by their own texts, which ``text_hash`` tells apart. A pair at exactly
     80 % misses every bucket with a probability of 0.00002. After ``turns``
     centres, what a bucket has left is compared pair by pair.
     """
     signed = signatures(docs, doc_id, text, shingle_words).checkpoint()
-    members = crowded_buckets(signed)
+    reps = distinct_sets(signed)
+    members = crowded_buckets(reps)
 
     @F.pandas_udf("binary")
-    def shingles(texts: pd.Series) -> pd.Series:
-        return pd.Series([shingle_set(t, shingle_words).tobytes() for t in texts])
+    def shingles(texts: pd.Series, keys: pd.Series) -> pd.Series:
+        found = (shingle_set(t, shingle_words) for t in texts)
+        return pd.Series([s.tobytes() if set_key(s) == bytes(key) else None for s, key in zip(found, keys, strict=True)], dtype=object)
 
-    wanted = members.select(F.col("rep").alias("id")).distinct()
-    sets = (docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(wanted, "id", "left_semi")
-            .select("id", shingles("text").alias("shingles")).checkpoint())
+    wanted = reps.select("id", "set_key", "rep").join(members.select("rep").distinct(), "rep", "left_semi")
+    sets = (docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(wanted, "id")
+            .select("rep", shingles("text", "set_key").alias("shingles")).where("shingles IS NOT NULL").checkpoint())
     placed, links = members.withColumn("star", F.col("rep")), None
     for turn in range(turns):
         met = stars(placed, turn).checkpoint()
@@ -246,10 +270,11 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     more = remaining_links(met.where("more").select("bucket", "rep"), groups, sets, percent).checkpoint()
     if not more.isEmpty():
         groups = connected_components(groups.toDF("low", "high").union(more), "low", "high").select(F.col("node").alias("rep"), "component")
-    reps = (signed.where(F.col("set_key").isNotNull()).groupBy("set_key").agg(F.min("id").alias("rep"))
-            .join(groups, "rep", "left").select("set_key", F.coalesce("component", "rep").alias("component")))
-    return (signed.drop("bands").join(reps, "set_key", "left")
-            .select("id", "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component"))
+    grouped = reps.select("set_key", "id", "rep").join(groups, "rep", "left").withColumn("component", F.coalesce("component", "rep"))
+    smallest = grouped.groupBy("component").agg(F.min("id").alias("first_id"))
+    named = grouped.join(splittable(smallest), "component").select("set_key", F.col("first_id").alias("component"))
+    return (signed.drop("bands").join(named, "set_key", "left")
+            .select("id", "text_hash", "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component"))
             .withColumn("kept", F.coalesce(F.col("id") == F.col("component"), F.lit(True))))
 
 
@@ -257,12 +282,16 @@ def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
                      shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` without near duplicates; of each group the smallest id stays.
 
-    Rows repeated with their id and text count once; they meet in the
-    partitions that the join on ids has made, so texts are shuffled once.
+    Rows repeated with their id and text count once. Of rows that share an id
+    only those go whose own text is a copy; texts of one group that share its
+    smallest id all stay.
     """
-    dropped = fresh_name(docs, "dropped_id")
-    gone = near_duplicate_groups(docs, doc_id, text, shingle_words, percent).where(~F.col("kept")).select(F.col("id").alias(dropped))
-    return docs.join(gone, F.col(doc_id) == F.col(dropped), "left_anti").dropDuplicates([doc_id, text])
+    gone_id, gone_hash = fresh_name(docs, "dropped_id"), fresh_name(docs, "dropped_hash")
+    gone = near_duplicate_groups(docs, doc_id, text, shingle_words, percent).where(~F.col("kept")).select(
+        F.col("id").alias(gone_id), F.col("text_hash").alias(gone_hash))
+    # A range of one value is no key of the join: rows stay laid out by id alone, as the last step needs them.
+    same = (F.col(doc_id) == F.col(gone_id)) & F.xxhash64(text).between(F.col(gone_hash), F.col(gone_hash))
+    return docs.join(gone, same, "left_anti").dropDuplicates([doc_id, text])
 
 
 def document_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

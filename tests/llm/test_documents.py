@@ -73,6 +73,39 @@ def test_repeated_rows_stay_once(spark):
     assert sorted((r.doc_id or 0, r.text or "") for r in kept) == [(0, "d e f"), (1, "a b c"), (1, "other words"), (2, "")]
 
 
+def test_texts_that_share_an_id_are_judged_apart(spark):
+    rng = random.Random(12)
+    copied, other, third = words(rng, 60), words(rng, 60), words(rng, 60)
+    rows = [(1, copied), (2, copied + " end"), (2, other), (3, third), (4, other + " end"), (4, third + " end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, near_duplicates.keep_one_of_each(docs).collect())) == sorted([rows[0], rows[2], rows[3]])
+
+
+def test_stragglers_of_a_large_bucket_are_linked(spark, monkeypatch):
+    # One large component, and sets that link only with each other or with a late member of it.
+    rng = random.Random(13)
+    base = [f"w{i}" for i in range(200)]
+    texts = [base[:190] + [f"a{i}"] for i in range(150)] + [base[:150] + [f"b{k}x{j}" for j in range(k % 3, 20)] for k in (1, 1, 2, 3)]
+    rng.shuffle(texts)
+    sets = [set(t) for t in texts]
+    near = np.array([[100 * len(a & b) >= 80 * len(a | b) for b in sets] for a in sets])
+    group = np.arange(len(sets))
+    while (group != (lowest := np.where(near, group, len(sets)).min(axis=1))).any():
+        group = lowest
+    members = spark.createDataFrame([(9, i) for i in range(len(texts))], "bucket long, rep long")
+    names = sorted(set().union(*sets))
+    table = spark.createDataFrame([(i, bytearray(np.array(sorted(names.index(w) for w in s), np.uint64).tobytes())) for i, s in enumerate(sets)],
+                                  "rep long, shingles binary")
+    most = np.bincount(group).argmax()
+    known = spark.createDataFrame([(int(i), int(most)) for i in np.flatnonzero(group == most)[5:]], "rep long, component long")
+    for part in (near_duplicates.PART_SHINGLES, 4000):
+        monkeypatch.setattr(near_duplicates, "PART_SHINGLES", part)
+        more = near_duplicates.remaining_links(members, known, table, 80)
+        links = known.toDF("low", "high").union(more)
+        found = {r.node: r.component for r in near_duplicates.connected_components(links, "low", "high").collect()}
+        assert [found.get(i, i) for i in range(len(texts))] == group.tolist()
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert near_duplicates.near_duplicate_groups(spark.createDataFrame([], SCHEMA)).count() == 0
 
