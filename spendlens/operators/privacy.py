@@ -27,35 +27,37 @@ def pseudonymized_tables(users: DataFrame, budget: DataFrame, expense: DataFrame
 
 def personal_records(users: DataFrame, userlogin: DataFrame, budget: DataFrame, expense: DataFrame, category: DataFrame,
                      colors: DataFrame) -> DataFrame:
-    """Everything stored about each user as (u_id, record), a record being one row of a table in JSON.
+    """Everything stored about each user as (u_id, table, record), a record being one row of that table in JSON.
 
     A record begins with the table's name and holds all of the row's columns,
     nulls included, with the theme's or category's name added. Equal rows give
-    one record; rows without a user belong to nobody.
+    one record; rows without a user belong to nobody. Rows are dealt out by
+    ranges of users before copies are dropped, so one shuffle serves both and a
+    user with very many expenses is spread over several partitions.
     """
+    def once(df: DataFrame, *keys: str) -> DataFrame:
+        return df.where(F.col("u_id").isNotNull()).repartitionByRange("u_id", *keys).distinct()
+
+    def names(df: DataFrame, key: str, name: str) -> DataFrame:
+        return df.groupBy(key).agg(F.min(name).alias(name))
+
     tables = {
-        "users": users.join(colors.select("col_id", "col_name"), "col_id", "left"),
-        "userlogin": userlogin,
-        "budget": budget,
-        "expense": unique_expenses(expense).join(category.select("cat_id", "cat_name"), "cat_id", "left"),
+        "users": once(users).join(names(colors, "col_id", "col_name"), "col_id", "left"),
+        "userlogin": once(userlogin),
+        "budget": once(budget),
+        "expense": once(expense, "ex_id").join(names(category, "cat_id", "cat_name"), "cat_id", "left"),
     }
     options = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
     records = None
     for name, df in tables.items():
-        record = F.to_json(F.struct(F.lit(name).alias("table"), *df.columns), options).alias("record")
-        rows = df.where(F.col("u_id").isNotNull()).select("u_id", record)
-        rows = rows if name == "expense" else rows.distinct()
+        table = F.lit(name).alias("table")
+        rows = df.select("u_id", table, F.to_json(F.struct(table, *df.columns), options).alias("record"))
         records = rows if records is None else records.unionByName(rows)
     return records
 
 
-def personal_data_contents(users: DataFrame, userlogin: DataFrame, budget: DataFrame, expense: DataFrame) -> DataFrame:
-    """For every user id that any table names: whether it has a profile, and its number of logins, budgets and expenses."""
-    held = (users.select("u_id", F.lit("users").alias("kind"), F.lit("").alias("row"))
-            .union(userlogin.select("u_id", F.lit("logins"), "u_email"))
-            .union(budget.select("u_id", F.lit("budgets"), F.col("b_id").cast("string")))
-            .union(expense.select("u_id", F.lit("expenses"), F.col("ex_id").cast("string")))
-            .where(F.col("u_id").isNotNull()).distinct())
-    count = lambda kind: F.count_if(F.col("kind") == kind).alias(kind)
-    return held.groupBy("u_id").agg(F.bool_or(F.col("kind") == "users").alias("has_profile"),
-                                    count("logins"), count("budgets"), count("expenses"))
+def personal_data_contents(records: DataFrame) -> DataFrame:
+    """For every user with a record: whether one is a profile, and the number of logins, budgets and expenses."""
+    count = lambda table, name: F.count_if(F.col("table") == table).alias(name)
+    return records.groupBy("u_id").agg(F.bool_or(F.col("table") == "users").alias("has_profile"),
+                                       count("userlogin", "logins"), count("budget", "budgets"), count("expense", "expenses"))

@@ -2,6 +2,7 @@
 
 import glob
 import json
+from collections import defaultdict
 
 import oracle
 import pytest
@@ -36,13 +37,14 @@ def test_a_repaired_ledger_needs_no_repair(spark, scratch):
 def test_exports_hold_exactly_what_is_counted(spark, scratch, scale):
     base = oracle.data_dir(scale)
     contents = {r.u_id: r for r in batch.personal_data_export(spark, base, scratch + "/out").collect()}
-    folders = glob.glob(scratch + "/out/exports/u_id=*")
-    assert {int(f.rpartition("=")[2]) for f in folders} == set(contents)
+    exports = defaultdict(list)
+    for r in spark.read.parquet(scratch + "/out/exports").collect():
+        exports[r.u_id].append(r.record)
+    assert set(exports) == set(contents)
     expenses = {r.ex_id: r for r in Ledger(spark, base).expense.collect()}
     seen = 0
-    for folder in folders:
-        u_id = int(folder.rpartition("=")[2])
-        records = [json.loads(line) for file in glob.glob(folder + "/part-*") for line in open(file, encoding="utf-8")]
+    for u_id, lines in exports.items():
+        records = [json.loads(line) for line in lines]
         assert all(r["u_id"] == u_id for r in records)
         n = lambda name: sum(r["table"] == name for r in records)
         held = contents[u_id]
@@ -53,3 +55,14 @@ def test_exports_hold_exactly_what_is_counted(spark, scratch, scale):
                 assert (r["ex_name"], r["description"], r["deleted"]) == (row.ex_name, row.description, row.deleted)
                 assert r["addeddatetime"] == row.addeddatetime.isoformat(timespec="microseconds") and "cat_name" in r
     assert seen == len(expenses)
+    for u_id in sorted(exports)[:2] + sorted(exports)[-1:]:
+        batch.hand_over_export(spark, scratch + "/out/exports", u_id, f"{scratch}/{u_id}")
+        handed = [line.rstrip("\n") for file in glob.glob(f"{scratch}/{u_id}/part-*") for line in open(file, encoding="utf-8", newline="\n")]
+        assert sorted(handed) == sorted(exports[u_id])
+
+
+def test_the_number_of_export_files_does_not_grow_with_the_users(spark, scratch):
+    base = oracle.data_dir("sf0.01")
+    users = batch.personal_data_export(spark, base, scratch + "/out").count()
+    files = glob.glob(scratch + "/out/exports/**/part-*", recursive=True)
+    assert users > 300 and len(files) < 50
