@@ -47,9 +47,14 @@ def read_expense_csv(spark: SparkSession, path: str, line_breaks: bool = True) -
     return spark.read.schema(EXPENSE).options(**READ_OPTIONS).option("multiLine", line_breaks).csv(path)
 
 
-def write_expense_csv(expense: DataFrame, path: str) -> None:
-    """Write expense rows as header-first CSV files in the format the loader reads."""
-    expense.select(*EXPENSE_COLUMNS).write.mode("errorifexists").options(**WRITE_OPTIONS).csv(path)
+def write_expense_csv(expense: DataFrame, path: str, rows_per_file: int = 500_000) -> None:
+    """Write expense rows as header-first CSV files in the format the loader reads.
+
+    No file has more than ``rows_per_file`` rows, about 100 MB, since the loader
+    reads a file whose fields may hold line breaks in one task.
+    """
+    (expense.select(*EXPENSE_COLUMNS).write.mode("errorifexists")
+     .options(**WRITE_OPTIONS, maxRecordsPerFile=rows_per_file).csv(path))
 
 
 def bulk_load_expense_files(spark: SparkSession, csv_path: str, table_path: str, line_breaks: bool = True) -> DataFrame:

@@ -162,3 +162,12 @@ def test_category_totals_shuffle_four_columns(spark):
     plan = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
     assert "ReadSchema: struct<ex_id:bigint,cat_id:int,u_id:bigint,price:decimal(18,2),deleted:boolean>" in plan
     assert "ex_name" not in plan and "description" not in plan
+
+
+def test_csv_files_are_written_in_pieces(spark, scratch):
+    rows = [(i, 1, 1, T(2022, 1, 1 + i), i, False, "two\nlines") for i in range(10)]
+    e = expense(spark, rows).coalesce(1)
+    delimited.write_expense_csv(e, os.path.join(scratch, "csv"), rows_per_file=4)
+    assert len([f for f in os.listdir(os.path.join(scratch, "csv")) if f.endswith(".csv")]) == 3
+    loaded = delimited.read_expense_csv(spark, os.path.join(scratch, "csv"))
+    assert sorted(map(tuple, loaded.collect())) == sorted(map(tuple, e.collect()))
