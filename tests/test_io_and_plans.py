@@ -171,3 +171,8 @@ def test_csv_files_are_written_in_pieces(spark, scratch):
     assert len([f for f in os.listdir(os.path.join(scratch, "csv")) if f.endswith(".csv")]) == 3
     loaded = delimited.read_expense_csv(spark, os.path.join(scratch, "csv"))
     assert sorted(map(tuple, loaded.collect())) == sorted(map(tuple, e.collect()))
+
+
+def test_tasks_are_planned_for_small_pieces_of_shuffled_rows(spark):
+    """A task needs some 20 times the size of its shuffled rows, so Spark's default of 64 MB takes over a gigabyte."""
+    assert spark._jsparkSession.sessionState().conf().getConfString("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "16m"
