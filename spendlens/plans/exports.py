@@ -16,9 +16,13 @@ def _path(spark: SparkSession, out_dir: str | None, name: str) -> str:
 
 def expense_history_export(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                            **params) -> DataFrame:
-    """The filtered history as JSON records of twelve text fields."""
+    """The filtered history as JSON records of twelve text fields.
+
+    The files are compressed with gzip, as the field names repeated in every
+    record make up much of them.
+    """
     history = reports.history_rows(spark, base_dir, **params)
-    return exports.export(exports.history_records(history), _path(spark, out_dir, "expense_history_export"))
+    return exports.export(exports.history_records(history), _path(spark, out_dir, "expense_history_export"), "gzip")
 
 
 def category_totals_export(spark: SparkSession, base_dir: str, out_dir: str | None = None,

@@ -64,8 +64,9 @@ def comparison_records(comparison: DataFrame) -> DataFrame:
         two_places(F.col("difference")).alias("difference"))
 
 
-def write_json_lines(records: DataFrame, path: str) -> None:
-    records.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
+def write_json_lines(records: DataFrame, path: str, compression: str = "none") -> None:
+    (records.write.mode("errorifexists").option("ignoreNullFields", "false")
+     .option("zlib.compress.level", "BEST_SPEED").json(path, compression=compression))
 
 
 def read_json_lines(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
@@ -73,7 +74,7 @@ def read_json_lines(spark: SparkSession, path: str, columns: list[str]) -> DataF
     return spark.read.schema(schema).json(path).select(*columns)
 
 
-def export(records: DataFrame, path: str) -> DataFrame:
+def export(records: DataFrame, path: str, compression: str = "none") -> DataFrame:
     """Write records as JSON lines and return them as read back from the files."""
-    write_json_lines(records, path)
+    write_json_lines(records, path, compression)
     return read_json_lines(records.sparkSession, path, records.columns)

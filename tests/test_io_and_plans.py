@@ -173,6 +173,20 @@ def test_csv_files_are_written_in_pieces(spark, scratch):
     assert sorted(map(tuple, loaded.collect())) == sorted(map(tuple, e.collect()))
 
 
+def test_history_is_shuffled_once_and_exported_compressed(spark, scratch):
+    from spendlens.plans.exports import expense_history_export
+
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    history = reports.expense_history(spark, base)
+    exchanges = re.findall(r"^Arguments: (\w+partitioning)\(", plan_text(history), re.M)
+    assert exchanges == ["rangepartitioning"]
+    listed = [(r.u_id, r.dateofpurchase, r.ex_id) for r in history.collect()]
+    assert listed == sorted(set(listed))
+    assert expense_history_export(spark, base, os.path.join(scratch, "json")).count() == len(listed)
+    files = [f for f in os.listdir(os.path.join(scratch, "json")) if f.startswith("part-")]
+    assert files and all(f.endswith(".json.gz") for f in files)
+
+
 def test_tasks_are_planned_for_small_pieces_of_shuffled_rows(spark):
     """A task needs some 20 times the size of its shuffled rows, so Spark's default of 64 MB takes over a gigabyte."""
     assert spark._jsparkSession.sessionState().conf().getConfString("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "16m"
