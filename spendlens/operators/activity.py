@@ -50,16 +50,21 @@ def active_users_by_period(spark: SparkSession, path: str) -> DataFrame:
 # --- entry sessions -----------------------------------------------------------------
 
 def _join_sessions(parts: DataFrame, gap_minutes: int, within: list[str]) -> DataFrame:
-    """Join what lies at most the gap apart, among parts that agree in the columns ``within``."""
+    """Join what lies at most the gap apart, among parts that agree in the columns ``within``.
+
+    Most sessions are a single part. Grouping by session would thus hold nearly all
+    rows of a task in hash tables; windows only sort them.
+    """
     gap = F.make_dt_interval(mins=F.lit(gap_minutes))
     order = Window.partitionBy(*within).orderBy("session_start", "session_end")
     reached = F.max("session_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
     new = F.coalesce(F.col("session_start") > reached + gap, F.lit(True)).cast("int")
+    session = Window.partitionBy(*within, "session")
     return (parts.withColumn("new", new)
             .withColumn("session", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-            .groupBy(*within, "session")
-            .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
-                 F.sum("entries").alias("entries"), F.min("oldest_purchase").alias("oldest_purchase")))
+            .withColumns({"session_start": F.min("session_start").over(session), "session_end": F.max("session_end").over(session),
+                          "entries": F.sum("entries").over(session), "oldest_purchase": F.min("oldest_purchase").over(session)})
+            .where(F.col("new") == 1))
 
 
 def merge_sessions(parts: DataFrame, gap_minutes: int = 30) -> DataFrame:

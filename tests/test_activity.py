@@ -73,6 +73,13 @@ def test_sessions_match_brute_force(spark, gap):
     assert {tuple(r) for r in found.collect()} == brute_force(rows, gap)
 
 
+def test_sessions_are_joined_without_hash_tables(spark):
+    """Nearly every part is a session of its own, so hash tables of sessions would hold all rows of a task."""
+    parts = spark.createDataFrame([(1, T(2024, 1, 1), T(2024, 1, 1), 2, T(2023, 12, 31))], activity.SESSIONS)
+    plan = activity.merge_sessions(parts)._jdf.queryExecution().executedPlan().toString()
+    assert "Window" in plan and "Aggregate" not in plan
+
+
 def test_streamed_sessions_do_not_depend_on_arrival(spark, scratch, monkeypatch):
     monkeypatch.setattr(jobs, "MERGED_EVERY", 2)
     rows = entries(8, 200)
