@@ -89,3 +89,12 @@ def test_streamed_sessions_do_not_depend_on_arrival(spark, scratch, monkeypatch)
         if k in (2, 4):  # stopped and started again in between
             found = jobs.stream_entry_sessions(spark, "unused", 30, scratch + "/out", scratch + "/source", 1)
     assert {tuple(r) for r in found.collect()} == brute_force(rows, 30)
+
+
+def test_streamed_sessions_are_read_without_hash_tables(spark, scratch):
+    """Reading merges what all micro-batches stored, nearly as many rows as there are expenses."""
+    expense(spark, entries(3, 20)).coalesce(1).write.parquet(scratch + "/source")
+    found = jobs.stream_entry_sessions(spark, "unused", 30, scratch + "/out", scratch + "/source")
+    assert {tuple(r) for r in found.collect()} == brute_force(entries(3, 20), 30)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Window" in plan and "Aggregate" not in plan
