@@ -49,12 +49,25 @@ def active_users_by_period(spark: SparkSession, path: str) -> DataFrame:
 
 # --- entry sessions -----------------------------------------------------------------
 
-def _join_sessions(parts: DataFrame, gap_minutes: int, within: list[str]) -> DataFrame:
+#: A task that orders so many entries takes some 270 MB of memory.
+ROWS_PER_TASK = 1_000_000
+
+
+def partitions_for(spark: SparkSession, rows: int) -> int:
+    """The session's number of shuffle partitions, or more where a task would get over ``ROWS_PER_TASK`` rows."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // ROWS_PER_TASK))
+
+
+def _join_sessions(parts: DataFrame, gap_minutes: int, within: list[str], rows: int) -> DataFrame:
     """Join what lies at most the gap apart, among parts that agree in the columns ``within``.
 
     Most sessions are a single part. Grouping by session would thus hold nearly all
-    rows of a task in hash tables; windows only sort them.
+    rows of a task in hash tables; windows only sort them. Adaptive execution makes
+    partitions fewer but never more, so many ``rows`` are dealt to more partitions here.
     """
+    partitions = partitions_for(parts.sparkSession, rows)
+    if partitions > partitions_for(parts.sparkSession, 0):
+        parts = parts.repartition(partitions, *within)
     gap = F.make_dt_interval(mins=F.lit(gap_minutes))
     order = Window.partitionBy(*within).orderBy("session_start", "session_end")
     reached = F.max("session_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
@@ -67,25 +80,29 @@ def _join_sessions(parts: DataFrame, gap_minutes: int, within: list[str]) -> Dat
             .where(F.col("new") == 1))
 
 
-def merge_sessions(parts: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Whole sessions from parts of them, which may overlap and come from different batches."""
-    return _join_sessions(parts, gap_minutes, ["u_id"]).select(*SESSIONS.fieldNames())
+def merge_sessions(parts: DataFrame, gap_minutes: int = 30, rows: int = 0) -> DataFrame:
+    """Whole sessions from parts of them, which may overlap and come from different batches.
+
+    ``rows`` is about the number of parts, if known; many are spread over more tasks.
+    """
+    return _join_sessions(parts, gap_minutes, ["u_id"], rows).select(*SESSIONS.fieldNames())
 
 
-def daily_sessions(expense: DataFrame, gap_minutes: int = 30, already_unique: bool = False) -> DataFrame:
+def daily_sessions(expense: DataFrame, gap_minutes: int = 30, already_unique: bool = False, rows: int = 0) -> DataFrame:
     """Sessions within each user's days of entry, to be merged by :func:`merge_sessions`.
 
     Entries of one moment are summed first and days are ordered separately, so a
     user who holds much of the ledger is spread over many tasks. What remains to
     be ordered per user are sessions, of which a day has few.
     """
-    rows = unique_expenses(expense.select("ex_id", "u_id", "addeddatetime", "dateofpurchase"), already_unique)
-    moments = (rows.groupBy("u_id", F.col("addeddatetime").alias("session_start"))
+    entries = unique_expenses(expense.select("ex_id", "u_id", "addeddatetime", "dateofpurchase"), already_unique)
+    moments = (entries.groupBy("u_id", F.col("addeddatetime").alias("session_start"))
                .agg(F.count("*").alias("entries"), F.min("dateofpurchase").alias("oldest_purchase"))
                .withColumn("session_end", F.col("session_start")).withColumn("day", F.to_date("session_start")))
-    return _join_sessions(moments, gap_minutes, ["u_id", "day"]).select(*SESSIONS.fieldNames())
+    return _join_sessions(moments, gap_minutes, ["u_id", "day"], rows).select(*SESSIONS.fieldNames())
 
 
 def entry_sessions(expense: DataFrame, gap_minutes: int = 30, already_unique: bool = False) -> DataFrame:
     """Stretches in which a user entered expenses at most ``gap_minutes`` apart, deleted ones included."""
-    return merge_sessions(daily_sessions(expense, gap_minutes, already_unique), gap_minutes)
+    rows = expense.count()
+    return merge_sessions(daily_sessions(expense, gap_minutes, already_unique, rows), gap_minutes, rows)

@@ -6,6 +6,8 @@ What streams write goes through :mod:`spendlens.sources.batches`.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -30,6 +32,18 @@ def read_stream(spark: SparkSession, path: str, schema: StructType,
     return reader.parquet(path)
 
 
+@contextmanager
+def shuffle_partitions(spark: SparkSession, number: int) -> Iterator[None]:
+    """Streams first started within deal their rows and state to so many partitions, and keep that number when restarted."""
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, number)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def run_until_caught_up(query_builder, checkpoint: str) -> None:
     """Start a query that processes everything available, then stops."""
     q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -24,7 +24,7 @@ from spendlens.sources import tablestore as store
 from spendlens.sources.batches import committed, compact_changelog, read_batches, read_latest, write_batch
 from spendlens.sources.tables import (DELETE_REQUESTS, EXPENSE, EXPENSE_COLUMNS,
                                       EXPENSE_SUBMISSIONS, read_table, table_path)
-from spendlens.streaming.io import read_stream, run_until_caught_up
+from spendlens.streaming.io import read_stream, run_until_caught_up, shuffle_partitions
 
 
 def _root(spark: SparkSession, out_dir: str | None, name: str) -> str:
@@ -171,20 +171,28 @@ def stream_entry_sessions(spark: SparkSession, base_dir: str, gap_minutes: int =
     parts of the final sessions and are merged when read, so a late expense can
     still join two sessions, and nothing waits for a watermark. Every hundredth
     micro-batch stores the merged sessions of all before it, from which readers start.
+
+    A stream's partitions are neither split nor joined while it runs, so their
+    number follows from the expenses that wait when it first starts.
     """
     root = _root(spark, out_dir, "stream_entry_sessions")
     sink = store.join(root, "sessions")
-    rows = read_stream(spark, source or table_path(base_dir, "expense"), EXPENSE, max_files_per_trigger)
+    source = source or table_path(base_dir, "expense")
+    rows = read_stream(spark, source, EXPENSE, max_files_per_trigger)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         parts = activity.daily_sessions(batch, gap_minutes, already_unique=True)
         if batch_id and batch_id % MERGED_EVERY == 0:
-            parts = activity.merge_sessions(parts.unionByName(_stored_sessions(spark, sink, batch_id)), gap_minutes)
+            stored = _stored_sessions(spark, sink, batch_id)
+            parts = activity.merge_sessions(parts.unionByName(stored), gap_minutes, stored.count())
         write_batch(parts, sink, batch_id)
 
     arrivals = rows.select("ex_id", "u_id", "addeddatetime", "dateofpurchase").dropDuplicates(["ex_id"])
-    run_until_caught_up(arrivals.writeStream.foreachBatch(process), store.join(root, "checkpoint"))
-    return activity.merge_sessions(_stored_sessions(spark, sink), gap_minutes)
+    waiting = spark.read.schema(EXPENSE).parquet(source).count()
+    with shuffle_partitions(spark, activity.partitions_for(spark, waiting)):
+        run_until_caught_up(arrivals.writeStream.foreachBatch(process), store.join(root, "checkpoint"))
+    stored = _stored_sessions(spark, sink)
+    return activity.merge_sessions(stored, gap_minutes, stored.count())
 
 
 # --- budget overrun alerts ------------------------------------------------------------

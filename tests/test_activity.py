@@ -98,3 +98,18 @@ def test_streamed_sessions_are_read_without_hash_tables(spark, scratch):
     assert {tuple(r) for r in found.collect()} == brute_force(entries(3, 20), 30)
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "Window" in plan and "Aggregate" not in plan
+
+
+def test_many_entries_are_spread_over_more_tasks(spark, scratch, monkeypatch):
+    """A task gets no more rows as a ledger grows, whatever the session's number of shuffle partitions (8 here)."""
+    monkeypatch.setattr(activity, "ROWS_PER_TASK", 20)
+    rows = entries(5, 400)
+    expense(spark, rows).coalesce(1).write.parquet(scratch + "/source")
+    streamed = jobs.stream_entry_sessions(spark, "unused", 30, scratch + "/out", scratch + "/source")
+    assert len([f for f in os.listdir(scratch + "/out/checkpoint/state/0") if f.isdigit()]) == 20
+    stored = spark.read.parquet(scratch + "/out/sessions").count()
+    assert streamed.rdd.getNumPartitions() == max(8, -(-stored // 20))
+    found = activity.entry_sessions(expense(spark, rows), 30)
+    assert found.rdd.getNumPartitions() == 20
+    assert {tuple(r) for r in streamed.collect()} == {tuple(r) for r in found.collect()} == brute_force(rows, 30)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
